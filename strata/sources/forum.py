@@ -136,6 +136,17 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(spark: SparkSession, root: str, name: str) -> str:
+    """A path a file stream can read for a dump table: its folder, or a glob naming its one file
+    (a stream source lists a folder; the one-character class makes the file name a pattern)."""
+    path = table_path(root, name)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory():
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A dump table as stored: one Parquet file or folder per table below ``root``."""
     return spark.read.parquet(table_path(root, name))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import labelled_counts, ntz
 from strata.operators import erasure
-from strata.session import new_run_dir
+from strata.session import new_run_dir, run_concurrently
 from strata.sources import FORUM_FKS, read_tables
 
 ERASE_TABLES = ("users", "posts", "comments", "votes", "badges", "postlinks", "tags")
@@ -80,8 +80,8 @@ def retention_delete(spark: SparkSession, root: str) -> DataFrame:
         .select(F.col("id").alias("k")).distinct()
     steps = erasure.explicit_steps(expired, RETENTION_ORDER)
     out = new_run_dir(spark, "retention_delete")
-    for t, df in erasure.survivors(tables, steps).items():
-        df.write.parquet(f"{out}/{t}")
+    run_concurrently([(lambda t=t, df=df: df.write.parquet(f"{out}/{t}"))
+                      for t, df in erasure.survivors(tables, steps).items()])
     counts = erasure.dry_run(tables, steps)
     return counts.select("step", "table_name", "column_name", F.col("rows").alias("rows_removed"))
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from strata.operators import integrity
-from strata.session import new_run_dir
+from strata.session import new_run_dir, run_concurrently
 from strata.sources import FORUM_FKS, FORUM_TABLES, KEYED_TABLES, read_table, read_tables
-from pyspark.sql import functions as F
 
 FK_TABLES = ("users", "posts", "comments", "votes", "badges", "postlinks", "tags")
 
@@ -38,10 +39,13 @@ def column_violations(spark: SparkSession, root: str) -> DataFrame:
 def forum_typed_load(spark: SparkSession, root: str) -> DataFrame:
     """Loads the eight tables with declared types into clean tables and a quarantine."""
     out_dir = new_run_dir(spark, "typed_load")
-    out = None
-    for t in KEYED_TABLES:
-        r = integrity.typed_load(spark, read_table(spark, root, t), FORUM_TABLES[t], out_dir)
-        out = r if out is None else out.unionByName(r)
+    loads = run_concurrently([
+        (lambda t=t: integrity.typed_load(spark, read_table(spark, root, t), FORUM_TABLES[t], out_dir))
+        for t in KEYED_TABLES
+    ])
+    out = loads[0]
+    for r in loads[1:]:
+        out = out.unionByName(r)
     return out
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.columns import Era, era_label
+from strata.session import run_concurrently
 
 
 class ArchiveError(ValueError):
@@ -97,10 +98,11 @@ def write_archive(
     """
     check_dates(tables[parent], ts, eras)
     staged = stage_archive(tables, eras, ts, parent, children)
-    for name, df in staged.items():
-        df.hint("rebalance", "era").write.partitionBy("era").parquet(f"{path}/{name}")
-    for name in copies:
-        tables[name].write.parquet(f"{path}/{name}")
+    writes = [
+        (lambda n=name, d=df: d.hint("rebalance", "era").write.partitionBy("era").parquet(f"{path}/{n}"))
+        for name, df in staged.items()
+    ] + [(lambda n=name: tables[n].write.parquet(f"{path}/{n}")) for name in copies]
+    run_concurrently(writes)
     archive = read_archive(spark, path, {n: staged[n].drop("era").schema for n in staged})
     for name in copies:
         archive[name] = spark.read.parquet(f"{path}/{name}")

@@ -19,6 +19,7 @@ from typing import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.session import run_concurrently
 from strata.sources.forum import ForeignKey
 
 
@@ -144,9 +145,10 @@ def write_survivors(
     Counts come from the input and from the written tables read back, so the report
     describes what was stored.
     """
+    kept = survivors(tables, steps)
+    run_concurrently([(lambda t=t, df=df: df.write.parquet(f"{out}/{t}")) for t, df in kept.items()])
     report = None
-    for t, df in survivors(tables, steps).items():
-        df.write.parquet(f"{out}/{t}")
+    for t in kept:
         before = tables[t].agg(F.count(F.lit(1)).alias("rows_before"))
         after = spark.read.parquet(f"{out}/{t}").agg(F.count(F.lit(1)).alias("rows_after"))
         row = before.crossJoin(after).select(

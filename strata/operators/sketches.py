@@ -1,6 +1,6 @@
 """Estimates for planning: distinct families, heavy users, and percentile cuts of large cohorts.
 
-All three are single aggregations with small mergeable partial states (a HyperLogLog++
+All three are single aggregations with small mergeable partial states (a HyperLogLog
 sketch, per-key counts, a quantile summary), so they cost one pass and a tiny final merge.
 """
 
@@ -16,9 +16,15 @@ from strata.functions.columns import family_key
 from strata.operators.segments import TIERINGS, Tiering, _pct_name
 
 
-def distinct_families_estimate(posts: DataFrame, rsd: float = 0.002) -> DataFrame:
-    """families: HyperLogLog++ estimate of the distinct family keys (relative std. dev. ``rsd``)."""
-    return posts.agg(F.approx_count_distinct(family_key("parentid", "id"), rsd).cast("double").alias("families"))
+def distinct_families_estimate(posts: DataFrame, lg_k: int = 18) -> DataFrame:
+    """families: HyperLogLog estimate of the distinct family keys.
+
+    Each task builds a DataSketches HLL sketch with 2^``lg_k`` slots (relative standard error
+    about 1.04 / 2^(lg_k/2), 0.2% at 18) and only the sketches are merged; small counts are
+    held exactly until the sketch fills.
+    """
+    sketch = F.hll_sketch_agg(family_key("parentid", "id"), lg_k)
+    return posts.agg(F.hll_sketch_estimate(sketch).cast("double").alias("families"))
 
 
 def heavy_hitters(df: DataFrame, col: str, min_share: float = 0.01) -> DataFrame:

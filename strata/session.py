@@ -9,9 +9,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from typing import Callable, Sequence, TypeVar
 
 from pyspark.sql import SparkSession
 
+R = TypeVar("R")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; sets a temporary one only for local sessions."""
@@ -33,3 +37,17 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A folder path no earlier run has used, below the shared root."""
     return f"{shared_root(spark)}/strata-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(actions: Sequence[Callable[[], R]], max_workers: int | None = None) -> list[R]:
+    """Runs independent Spark actions (such as writes of different tables) from driver threads.
+
+    Their jobs are scheduled side by side, so small stages of one table do not leave the
+    cluster idle while another table waits its turn. Results come back in order; the first
+    failure is raised.
+    """
+    if not actions:
+        return []
+    with ThreadPoolExecutor(max_workers=max_workers or min(8, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]

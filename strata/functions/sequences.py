@@ -33,3 +33,25 @@ def global_row_number(df: DataFrame, order: Sequence[Column | str], name: str =
         .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_pos") + 1).cast("bigint"))
         .drop("_pid", "_pos", "_off")
     )
+
+
+def dense_rank_within(df: DataFrame, keys: Sequence[str], ts: str, name: str = "rwn") -> DataFrame:
+    """``df`` with ``name``: dense rank of ``ts`` within ``keys`` (1 for the earliest, nulls last).
+
+    The distinct (keys, ts) pairs are numbered globally in (keys, ts) order; a pair's rank is
+    its number minus the first number of its key, plus one. Numbering runs on balanced range
+    partitions, so a key holding a large share of the rows is ranked by many tasks, and rows
+    find their rank through an equi-join on (keys, ts), which spreads a hot key over its times.
+    """
+    order = [F.col(k) for k in keys] + [F.col(ts).asc_nulls_last()]
+    pairs = df.select(*keys, ts).distinct()
+    numbered = global_row_number(pairs, order, "_rn")
+    firsts = numbered.groupBy(*keys).agg(F.min("_rn").alias("_first"))
+    ranked = numbered.join(firsts, list(keys)).select(
+        *[F.col(k).alias(f"_r_{k}") for k in keys], F.col(ts).alias("_r_ts"),
+        (F.col("_rn") - F.col("_first") + 1).alias(name),
+    )
+    cond = F.col(ts).eqNullSafe(F.col("_r_ts"))
+    for k in keys:
+        cond = cond & (F.col(k) == F.col(f"_r_{k}"))
+    return df.join(ranked, cond).drop("_r_ts", *[f"_r_{k}" for k in keys])

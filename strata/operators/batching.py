@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.columns import family_key
-from strata.functions.sequences import global_row_number
+from strata.functions.sequences import dense_rank_within, global_row_number
 
 # Batch levels and their bucket counts (divisors): G1 deals the keys into 300000 buckets, G5 into 150.
 LEVELS: tuple[tuple[str, int], ...] = (("G1", 300000), ("G2", 30000), ("G3", 3000), ("G4", 300), ("G5", 150))
@@ -85,9 +85,15 @@ def batch_history(history: DataFrame, posts: DataFrame, members: DataFrame) -> D
 
 
 def ranked_history(rows: DataFrame) -> DataFrame:
-    """Adds rwn: dense rank of creationdate within (grouping, family), nulls after all dates."""
-    w = Window.partitionBy("grouping", "parentid").orderBy(F.col("creationdate").asc_nulls_last())
-    return rows.withColumn("rwn", F.dense_rank().over(w).cast("bigint"))
+    """Adds rwn: dense rank of creationdate within (grouping, family), nulls after all dates.
+
+    Ranked without a per-family window (see ``dense_rank_within``), so the one family that
+    draws answers from everywhere does not have to fit one task.
+    """
+    return dense_rank_within(rows, ["grouping", "parentid"], "creationdate", "rwn").select(
+        "grouping", "parentid", "creationdate", "posthistorytypeid", "posttypeid", "title", "body",
+        F.col("rwn").cast("bigint").alias("rwn"),
+    )
 
 
 def sort_footprint(

@@ -10,8 +10,8 @@ Per window [ts1, ts2):
    per member; the active-day set is bounded by the window's length, not by the member's
    activity, so a very active member costs no more than a quiet one here.
 3. Running score: a recurrence (idle counter reset by activity, -5 on every 30th idle day in
-   a row, total floored at 0) that has a closed form as running max, sum and min over one
-   per-member window ordered by time, so it needs neither recursion nor a Python UDF:
+   a row, total floored at 0) that has a closed form as running max, sum and min per member
+   in time order, so it needs neither recursion nor a Python UDF:
 
    * k (idle days in a row) = rwn - coalesce(running max of rwn over active rows, -seed_k)
    * S = seed_tot + running sum of (score - penalty), penalty 5 on idle rows with k mod 30 = 0
@@ -149,26 +149,55 @@ def idle_rows(events: DataFrame, prior: DataFrame | None) -> DataFrame:
 
 
 def running_score(rows: DataFrame, prior: DataFrame | None, rules: ScoreRules = ScoreRules()) -> DataFrame:
-    """Adds rwn, tot, idle_score, tot_idle_score per member (see the module docstring)."""
+    """Adds rwn, tot, idle_score, tot_idle_score per member (see the module docstring).
+
+    The running aggregates are segmented scans over balanced range partitions of
+    (member, time): each partition scans its slice of a member locally, and a member that
+    spans several partitions gets the counts, sums and extremes of its earlier slices from a
+    small per-(partition, member) summary. So a member with a large share of all rows is
+    scored by many tasks, not one.
+    """
     if prior is not None:
         rows = rows.join(prior.select("user_id", "seed_tot", "seed_k"), "user_id", "left")
     else:
         rows = rows.withColumn("seed_tot", F.lit(0).cast("bigint")).withColumn("seed_k", F.lit(0).cast("bigint"))
     rows = rows.fillna({"seed_tot": 0, "seed_k": 0})
-    w = Window.partitionBy("user_id").orderBy(F.col("creationdate").asc(), F.col("postid").asc_nulls_last(), F.col("action").asc())
-    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    order = [F.col("creationdate").asc(), F.col("postid").asc_nulls_last(), F.col("action").asc()]
     is_idle = F.col("action") == IDLE
-    numbered = rows.withColumn("rwn", F.row_number().over(w).cast("bigint"))
-    last_active = F.coalesce(F.max(F.when(~is_idle, F.col("rwn"))).over(run), -F.col("seed_k"))
-    with_k = numbered.withColumn("_k", F.col("rwn") - last_active)
-    penalty = F.when(is_idle & (F.col("_k") > 0) & (F.pmod(F.col("_k"), F.lit(rules.idle_days)) == 0), rules.penalty).otherwise(0)
-    with_s = with_k.withColumn("_s", F.col("seed_tot") + F.sum(F.col("score") - penalty).over(run))
-    scored = with_s.withColumn("tot", (F.col("_s") - F.least(F.lit(0), F.min("_s").over(run))).cast("bigint"))
-    return scored.select(
-        "user_id", "creationdate", "postid", "action", "score", "tot",
+    slices = rows.repartitionByRange(F.col("user_id"), *order).withColumn("_pid", F.spark_partition_id())
+    local = Window.partitionBy("_pid", "user_id").orderBy(*order)
+    run = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy("user_id").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+
+    # Pass 1: row numbers, and the number of the last active row, across slices.
+    p1 = slices.withColumn("_lc", F.row_number().over(local)) \
+        .withColumn("_la", F.max(F.when(~is_idle, F.col("_lc"))).over(run))
+    s1 = p1.groupBy("_pid", "user_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.max(F.when(~is_idle, F.col("_lc"))).alias("_a")
+    )
+    s1 = s1.withColumn("_on", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    s1 = s1.withColumn("_ca", F.max(F.col("_on") + F.col("_a")).over(before))
+    j1 = p1.join(s1.select("_pid", "user_id", "_on", "_ca"), ["_pid", "user_id"])
+    rwn = F.col("_on") + F.col("_lc")
+    last_active = F.coalesce(F.col("_on") + F.col("_la"), F.col("_ca"), -F.col("seed_k"))
+    k = rwn - last_active
+    penalty = F.when(is_idle & (k > 0) & (F.pmod(k, F.lit(rules.idle_days)) == 0), rules.penalty).otherwise(0)
+    stepped = j1.select("*", rwn.alias("rwn"), k.alias("_k"), (F.col("score") - penalty).alias("_v"))
+
+    # Pass 2: running sum of score less penalties, and the running minimum of that sum.
+    p2 = stepped.withColumn("_ls", F.sum("_v").over(run)).withColumn("_lm", F.min("_ls").over(run))
+    s2 = p2.groupBy("_pid", "user_id").agg(F.sum("_v").alias("_t"), F.min("_ls").alias("_m"))
+    s2 = s2.withColumn("_os", F.coalesce(F.sum("_t").over(before), F.lit(0)))
+    s2 = s2.withColumn("_cm", F.min(F.col("_os") + F.col("_m")).over(before))
+    j2 = p2.join(s2.select("_pid", "user_id", "_os", "_cm"), ["_pid", "user_id"])
+    total = F.col("seed_tot") + F.col("_os") + F.col("_ls")
+    lowest = F.col("seed_tot") + F.least(F.col("_cm"), F.col("_os") + F.col("_lm"))
+    return j2.select(
+        "user_id", "creationdate", "postid", "action", "score",
+        (total - F.least(F.lit(0), lowest)).cast("bigint").alias("tot"),
         F.when(is_idle, -1).otherwise(0).cast("int").alias("idle_score"),
         (-F.pmod(F.col("_k"), F.lit(rules.idle_days))).cast("int").alias("tot_idle_score"),
-        "rwn",
+        F.col("rwn").cast("bigint").alias("rwn"),
     )
 
 

@@ -166,3 +166,40 @@ def test_incremental_windows_match_row_by_row_model(spark, scale):
         if r["user_id"] not in newest or (r["creationdate"], r["rwn"]) > newest[r["user_id"]][0]:
             newest[r["user_id"]] = ((r["creationdate"], r["rwn"]), r["tot"])
     assert latest == {u: (k[0], tot) for u, (k, tot) in newest.items()}
+
+
+def test_hot_member_split_over_many_slices_matches_loop(spark):
+    # One member with most of the rows, spread over many range partitions (made-up events).
+    start = dt.datetime(2020, 1, 1, 10)
+    rows = []
+    for i in range(3000):
+        day = start + dt.timedelta(days=(i * 7) % 400, minutes=i)
+        if i % 5:
+            rows.append((7, day, i, "commented" if i % 3 else "asked", 2 if i % 3 else 3))
+    rows += [(8, start, 1, "voted", 1), (8, start + dt.timedelta(days=399), 2, "voted", 1)]
+    events = spark.createDataFrame(rows, EVENT_SCHEMA).repartition(16)
+    spark.conf.set("spark.sql.shuffle.partitions", "32")
+    try:
+        got = _score(spark, events, ts1="2020-01-01").filter("user_id = 7").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    got = sorted((r["rwn"], r["action"], r["tot"], r["tot_idle_score"]) for r in got)
+    active_days = {r[1].date() for r in rows if r[0] == 7}
+    idle = [(7, dt.datetime.combine(d, dt.time()), None, "idle", 0)
+            for d in (start.date() + dt.timedelta(days=n) for n in range(400))
+            if d > min(active_days) and d not in active_days]
+    mine = sorted([r for r in rows if r[0] == 7] + idle,
+                  key=lambda r: (r[1], r[2] is None, r[2] or 0, r[3]))
+    tot = k = 0
+    expected = []
+    for i, r in enumerate(mine, start=1):
+        pen = 0
+        if r[3] == "idle":
+            k += 1
+            if k == 30:
+                pen, k = 5, 0
+        else:
+            k = 0
+        tot = max(0, tot + r[4] - pen)
+        expected.append((i, r[3], tot, -k))
+    assert got == expected

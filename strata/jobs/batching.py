@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.operators import batching
 from strata.sources import read_tables
 
 
+def distinct_families(spark: SparkSession, root: str) -> DataFrame:
+    """The exact number of distinct question families (a question with its answers)."""
+    posts = read_tables(spark, root, ["posts"])["posts"]
+    return batching.distinct_families(posts).agg(F.count(F.lit(1)).alias("families"))
+
+
 def family_batches(spark: SparkSession, root: str) -> DataFrame:
     """Sorted family keys dealt round-robin into buckets at five levels; size and members of each."""
     posts = read_tables(spark, root, ["posts"])["posts"]
@@ -55,6 +62,8 @@ rows AS (
 )
 """
 
+DISTINCT_FAMILIES_SQL = "SELECT count(DISTINCT CASE WHEN parentid > 0 THEN parentid ELSE id END) AS families FROM posts"
+
 FAMILY_BATCHES_SQL = f"WITH {_BATCHES} SELECT grouping, bucket, parent_count, parents FROM b"
 
 LARGEST_BATCH_PER_LEVEL_SQL = f"WITH {_BATCHES} SELECT grouping, bucket, parent_count, parents FROM best"

@@ -44,6 +44,16 @@ def segment_matrix_intersect(spark: SparkSession, root: str) -> DataFrame:
     return seg.matrix_intersect(seg.segment_pairs(_tiers(spark, root)))
 
 
+def segment_matrix_union(spark: SparkSession, root: str) -> DataFrame:
+    """The 12 x 12 union matrix in display form (answers in A or B)."""
+    return seg.matrix_union(seg.segment_pairs(_tiers(spark, root)))
+
+
+def segment_matrix_minus(spark: SparkSession, root: str) -> DataFrame:
+    """The 12 x 12 difference matrix in display form (answers in the row's segment and not the column's)."""
+    return seg.matrix_minus(seg.segment_pairs(_tiers(spark, root)))
+
+
 def segment_pair_checks(spark: SparkSession, root: str) -> DataFrame:
     """Set identities and relation class of each ordered segment pair."""
     tiers = _tiers(spark, root)
@@ -130,16 +140,15 @@ UNION ALL SELECT 'union', a, b, n_or FROM pairs
 UNION ALL SELECT 'minus', a, b, n_minus FROM pairs
 """
 
-SEGMENT_MATRIX_INTERSECT_SQL = f"""WITH {_TIERS_CTE}
-SELECT a AS segment,
-  max(CASE WHEN b = 'seg1' THEN n_and END) AS seg1, max(CASE WHEN b = 'seg2' THEN n_and END) AS seg2,
-  max(CASE WHEN b = 'seg3' THEN n_and END) AS seg3, max(CASE WHEN b = 'seg4' THEN n_and END) AS seg4,
-  max(CASE WHEN b = 'seg5' THEN n_and END) AS seg5, max(CASE WHEN b = 'seg6' THEN n_and END) AS seg6,
-  max(CASE WHEN b = 'seg7' THEN n_and END) AS seg7, max(CASE WHEN b = 'seg8' THEN n_and END) AS seg8,
-  max(CASE WHEN b = 'seg9' THEN n_and END) AS seg9, max(CASE WHEN b = 'seg10' THEN n_and END) AS seg10,
-  max(CASE WHEN b = 'seg11' THEN n_and END) AS seg11, max(CASE WHEN b = 'seg12' THEN n_and END) AS seg12
-FROM pairs GROUP BY a
-"""
+
+def _display_sql(value: str) -> str:
+    cells = ",\n  ".join(f"max(CASE WHEN b = 'seg{i}' THEN {value} END) AS seg{i}" for i in range(1, 13))
+    return f"WITH {_TIERS_CTE} SELECT a AS segment,\n  {cells}\nFROM pairs GROUP BY a"
+
+
+SEGMENT_MATRIX_INTERSECT_SQL = _display_sql("n_and")
+SEGMENT_MATRIX_UNION_SQL = _display_sql("n_or")
+SEGMENT_MATRIX_MINUS_SQL = _display_sql("n_minus")
 
 SEGMENT_PAIR_CHECKS_SQL = f"""WITH {_TIERS_CTE},
 sizes AS (

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strata.functions.columns import ntz
 from strata.operators import scoring
-from strata.operators.archive import delete_path
 from strata.session import new_run_dir
 from strata.sources import read_tables
 

@@ -69,14 +69,16 @@ def stage_archive(
 ) -> dict[str, DataFrame]:
     """The archive's tables as DataFrames with an ``era`` column, exact repeated rows once.
 
-    Children are inner-joined to their parent, so orphans and null keys are left out.
+    Children are inner-joined to their parent, so orphans and null keys are left out. Copies
+    are removed after the join: exact copies share their key, so the join's partitioning on
+    the key already brings them together and the de-duplication needs no shuffle of its own.
     """
     posts = tables[parent].dropDuplicates()
     out = {parent: posts.withColumn("era", era_label(ts, eras))}
     dates = posts.select(F.col("id").alias("_pid"), F.col(ts).alias(PARENT_DATE)).distinct()
     for c in children:
-        child = tables[c.table].dropDuplicates()
-        joined = child.join(dates, child[c.column] == dates["_pid"]).drop("_pid")
+        child = tables[c.table]
+        joined = child.join(dates, child[c.column] == dates["_pid"]).drop("_pid").dropDuplicates()
         out[c.table] = joined.withColumn("era", era_label(PARENT_DATE, eras))
     return out
 

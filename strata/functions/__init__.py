@@ -9,6 +9,7 @@ from strata.functions.columns import (
     ntz,
     five_year_eras,
     rows_equal_key,
+    with_one_row,
 )
 
 __all__ = [
@@ -20,4 +21,5 @@ __all__ = [
     "ntz",
     "five_year_eras",
     "rows_equal_key",
+    "with_one_row",
 ]

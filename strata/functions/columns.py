@@ -17,6 +17,16 @@ def ntz(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+def with_one_row(df: DataFrame, one: DataFrame) -> DataFrame:
+    """``df`` with the columns of the one-row frame ``one`` added.
+
+    ``one`` is evaluated once, as a scalar subquery, and its values are inlined into every row;
+    no join or exchange is planned for it. ``one`` must hold exactly one row.
+    """
+    value = one.select(F.struct(*one.columns).alias("_one")).scalar()
+    return df.withColumn("_one", value).select(*df.columns, "_one.*")
+
+
 def family_key(parent: str = "parentid", post_id: str = "id") -> Column:
     """Key shared by a question and its answers: the parent when it is above 0, else the post itself."""
     return F.when(F.col(parent) > 0, F.col(parent)).otherwise(F.col(post_id))

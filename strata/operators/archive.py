@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.columns import Era, era_label
+from strata.functions.columns import Era, era_label, with_one_row
 from strata.session import run_concurrently
 
 
@@ -173,7 +173,7 @@ def archive_check(
             placed, (child[c.column] == placed["_pid"]) & (child["era"] == placed["_pera"]), "left_anti"
         ).agg(F.count(F.lit(1)).alias("misplaced_rows"))
         out = out.unionByName(
-            repeated(child).crossJoin(misplaced).select(
+            with_one_row(repeated(child), misplaced).select(
                 F.lit(c.table).alias("table_name"), "repeated_ids", "misplaced_rows"
             )
         )

@@ -19,6 +19,7 @@ from typing import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.columns import with_one_row
 from strata.session import run_concurrently
 from strata.sources.forum import ForeignKey
 
@@ -151,7 +152,7 @@ def write_survivors(
     for t in kept:
         before = tables[t].agg(F.count(F.lit(1)).alias("rows_before"))
         after = spark.read.parquet(f"{out}/{t}").agg(F.count(F.lit(1)).alias("rows_after"))
-        row = before.crossJoin(after).select(
+        row = with_one_row(before, after).select(
             F.lit(t).alias("table_name"),
             "rows_before",
             (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"),

@@ -12,6 +12,7 @@ from typing import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.columns import with_one_row
 from strata.functions.sequences import global_row_number
 from strata.sources.forum import ForeignKey, TableSpec, typed_scan
 
@@ -116,7 +117,7 @@ def typed_load(spark: SparkSession, raw: DataFrame, spec: TableSpec, out: str) -
     read = raw.agg(F.count(F.lit(1)).alias("rows_read"))
     loaded = spark.read.parquet(clean_path).agg(F.count(F.lit(1)).alias("rows_loaded"))
     quarantined = spark.read.parquet(quarantine_path).agg(F.count(F.lit(1)).alias("rows_quarantined"))
-    return read.crossJoin(loaded).crossJoin(quarantined).select(
+    return with_one_row(with_one_row(read, loaded), quarantined).select(
         F.lit(spec.name).alias("table_name"), "rows_read", "rows_loaded", "rows_quarantined",
         (F.col("rows_read") - F.col("rows_loaded") - F.col("rows_quarantined")).alias("rows_repeated"),
     )
@@ -138,7 +139,7 @@ def append_unique(spark: SparkSession, target_path: str, batch: DataFrame, key:
     existing = per_key.filter(F.col(key).isNotNull()).join(target.select(key), key, "left_semi").agg(
         F.count(F.lit(1)).alias("existing_ids")
     )
-    s = stats.crossJoin(existing).first()
+    s = with_one_row(stats, existing).first()
     accepted = s["repeated_ids"] == 0 and s["existing_ids"] == 0
     if accepted:
         batch.write.mode("append").parquet(target_path)

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.columns import ntz
+from strata.functions.columns import ntz, with_one_row
 
 
 @dataclass(frozen=True)
@@ -142,7 +142,7 @@ def idle_rows(events: DataFrame, prior: DataFrame | None) -> DataFrame:
     start = F.greatest(F.col("_d0"), F.date_add(F.to_date(first), 1))
     days = F.when(start <= F.col("_d1"), F.sequence(start, F.col("_d1"))).otherwise(F.array().cast("array<date>"))
     empty = F.array_except(days, F.coalesce(F.col("_days"), F.array().cast("array<date>")))
-    return users.crossJoin(F.broadcast(bounds)).select("user_id", F.explode(empty).alias("_day")).select(
+    return with_one_row(users, bounds).select("user_id", F.explode(empty).alias("_day")).select(
         "user_id", F.col("_day").cast("timestamp_ntz").alias("creationdate"),
         F.lit(None).cast("bigint").alias("postid"), F.lit(IDLE).alias("action"), F.lit(0).alias("score"),
     )

@@ -17,6 +17,8 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.functions.columns import with_one_row
+
 
 @dataclass(frozen=True)
 class Tiering:
@@ -180,11 +182,11 @@ def percentile_cut_rows(cuts: DataFrame, tierings: Sequence[Tiering] = TIERINGS)
 def tier_labels(counts: DataFrame, cuts: DataFrame | None = None, tierings: Sequence[Tiering] = TIERINGS) -> DataFrame:
     """Adds one tier label column per metric: low below the lower cut, middle below the upper, else high.
 
-    The cuts are one row, so the cross join broadcasts a single row.
+    The cuts are one row, inlined into every row as a scalar subquery.
     """
     if cuts is None:
         cuts = percentile_cuts(counts, tierings)
-    joined = counts.crossJoin(F.broadcast(cuts))
+    joined = with_one_row(counts, cuts)
     labels = []
     for t in tierings:
         v = F.col(t.column)

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.functions.columns import with_one_row
+
 WORK_MEM_BYTES = 64 * 1024 * 1024
 SORT_NODES = ("Sort", "Incremental Sort")
 
@@ -97,7 +99,7 @@ def spill_threshold_fit(sorts: DataFrame) -> DataFrame:
     cand = hist.unionByName(zero).groupBy("t").agg(F.sum("d").alias("d"), F.sum("o").alias("o"))
     cum = global_cumulative_sums(cand, "t", ["d", "o"])
     totals = hist.agg(F.coalesce(F.sum("d"), F.lit(0)).alias("td"), F.coalesce(F.sum("o"), F.lit(0)).alias("to"))
-    errors = cum.crossJoin(F.broadcast(totals)).select(
+    errors = with_one_row(cum, totals).select(
         "t", "td", "to", (F.col("cum_d") + (F.col("to") - F.col("cum_o"))).alias("errors")
     )
     best = errors.agg(F.min(F.struct("errors", "t")).alias("b"), F.first("td").alias("td"), F.first("to").alias("to"))

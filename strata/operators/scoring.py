@@ -128,76 +128,128 @@ def prior_state(history: DataFrame | None, ts1: str) -> DataFrame | None:
     )
 
 
-def idle_rows(events: DataFrame, prior: DataFrame | None) -> DataFrame:
-    """user_id, creationdate, postid, action, score: idle rows on each member's empty calendar days."""
+def idle_stretches(events: DataFrame, prior: DataFrame | None) -> DataFrame:
+    """user_id, creationdate, _len, _k0: one row per run of consecutive idle days of a member.
+
+    Idle days are the calendar days (first to last event day of the window) after the member
+    first appears and without an event of theirs. The runs lie before the member's first active
+    day, between two active days, and after the last one; they come from the sorted set of
+    active days with array functions, so no idle day is materialised here. ``creationdate`` is
+    midnight of the run's first day, ``_len`` its number of days and ``_k0`` the idle streak it
+    continues (the stored streak for a leading run, otherwise 0, as an event precedes it).
+    """
     day = F.to_date("creationdate")
     bounds = events.agg(F.min(day).alias("_d0"), F.max(day).alias("_d1"))
-    per_user = events.groupBy("user_id").agg(F.collect_set(day).alias("_days"), F.min("creationdate").alias("_first_new"))
+    per_user = events.groupBy("user_id").agg(
+        F.sort_array(F.collect_set(day)).alias("_days"), F.min("creationdate").alias("_first_new")
+    )
     if prior is not None:
-        users = per_user.join(prior.select("user_id", "first_ts"), "user_id", "full")
+        users = per_user.join(prior.select("user_id", "first_ts", "seed_k"), "user_id", "full")
         first = F.least(F.col("_first_new"), F.col("first_ts"))
+        seed_k = F.coalesce(F.col("seed_k"), F.lit(0))
     else:
         users = per_user
         first = F.col("_first_new")
+        seed_k = F.lit(0)
+    days = F.coalesce(F.col("_days"), F.array().cast("array<date>"))
     start = F.greatest(F.col("_d0"), F.date_add(F.to_date(first), 1))
-    days = F.when(start <= F.col("_d1"), F.sequence(start, F.col("_d1"))).otherwise(F.array().cast("array<date>"))
-    empty = F.array_except(days, F.coalesce(F.col("_days"), F.array().cast("array<date>")))
-    return with_one_row(users, bounds).select("user_id", F.explode(empty).alias("_day")).select(
-        "user_id", F.col("_day").cast("timestamp_ntz").alias("creationdate"),
-        F.lit(None).cast("bigint").alias("postid"), F.lit(IDLE).alias("action"), F.lit(0).alias("score"),
+    n = F.size(days)
+
+    # Run i lies after active day i - 1 and before active day i (i = 0 .. n).
+    def run(i: Column) -> Column:
+        lo = F.when(i == 0, start).otherwise(F.greatest(start, F.date_add(F.get(days, i - 1), 1)))
+        hi = F.when(i == n, F.col("_d1")).otherwise(F.date_sub(F.get(days, i), 1))
+        return F.struct(lo.alias("lo"), hi.alias("hi"), F.when(i == 0, seed_k).otherwise(0).alias("k0"))
+
+    runs = F.filter(F.transform(F.sequence(F.lit(0), n), run), lambda r: r["lo"] <= r["hi"])
+    return with_one_row(users, bounds).select("user_id", F.explode(runs).alias("_r")).select(
+        "user_id", F.col("_r.lo").cast("timestamp_ntz").alias("creationdate"),
+        (F.datediff(F.col("_r.hi"), F.col("_r.lo")) + 1).cast("bigint").alias("_len"),
+        F.col("_r.k0").cast("bigint").alias("_k0"),
     )
 
 
-def running_score(rows: DataFrame, prior: DataFrame | None, rules: ScoreRules = ScoreRules()) -> DataFrame:
-    """Adds rwn, tot, idle_score, tot_idle_score per member (see the module docstring).
+SEED_TIME = "0001-01-01 00:00:00"
+
 
-    The running aggregates are segmented scans over balanced range partitions of
-    (member, time): each partition scans its slice of a member locally, and a member that
-    spans several partitions gets the counts, sums and extremes of its earlier slices from a
-    small per-(partition, member) summary. So a member with a large share of all rows is
-    scored by many tasks, not one.
+def running_score(
+    events: DataFrame, stretches: DataFrame, prior: DataFrame | None, rules: ScoreRules = ScoreRules()
+) -> DataFrame:
+    """The scored rows: events and idle days with rwn, tot, idle_score, tot_idle_score per member.
+
+    The scan runs over a compressed sequence per member: one row per event (width 1), one row
+    per idle run (width = its days, value = minus its penalties, which depend only on the run's
+    length and the streak it continues) and a leading zero-width row holding the stored total.
+    Running sums of width and value and the running minimum of the total are segmented scans
+    over balanced range partitions of (member, time): each partition scans its slice of a member
+    locally, and a member that spans several partitions takes the sums and minimum of its earlier
+    slices from a carry table with at most one row per partition. So a member with a large share
+    of the rows is scored by many tasks, and the carry table is broadcast with a proven bound.
+
+    Idle days are only expanded in the last, narrow step, from closed forms within a run:
+    day i of a run continuing streak k0 has streak k0 + i, loses ``penalty`` each time the
+    streak passes a multiple of ``idle_days``, and its running minimum is the lower of the
+    minimum before the run and its own total (totals only fall inside a run).
     """
+    idle_days, penalty = F.lit(rules.idle_days), F.lit(rules.penalty)
+    pen_count = ((F.col("_k0") + F.col("_len")) / idle_days).cast("bigint") - (F.col("_k0") / idle_days).cast("bigint")
+    parts = [
+        events.select("user_id", "creationdate", "postid", "action", "score",
+                      F.lit(1).cast("bigint").alias("_w"), F.col("score").cast("bigint").alias("_v"),
+                      F.lit(0).cast("bigint").alias("_k0")),
+        stretches.select("user_id", "creationdate", F.lit(None).cast("bigint").alias("postid"),
+                         F.lit(IDLE).alias("action"), F.lit(0).alias("score"), F.col("_len").alias("_w"),
+                         (-penalty * pen_count).cast("bigint").alias("_v"), "_k0"),
+    ]
     if prior is not None:
-        rows = rows.join(prior.select("user_id", "seed_tot", "seed_k"), "user_id", "left")
-    else:
-        rows = rows.withColumn("seed_tot", F.lit(0).cast("bigint")).withColumn("seed_k", F.lit(0).cast("bigint"))
-    rows = rows.fillna({"seed_tot": 0, "seed_k": 0})
+        parts.append(prior.filter(F.col("seed_tot") > 0).select(
+            "user_id", ntz(SEED_TIME).alias("creationdate"), F.lit(None).cast("bigint").alias("postid"),
+            F.lit(None).cast("string").alias("action"), F.lit(0).alias("score"), F.lit(0).cast("bigint").alias("_w"),
+            F.col("seed_tot").cast("bigint").alias("_v"), F.lit(0).cast("bigint").alias("_k0"),
+        ))
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+
     order = [F.col("creationdate").asc(), F.col("postid").asc_nulls_last(), F.col("action").asc()]
-    is_idle = F.col("action") == IDLE
     slices = rows.repartitionByRange(F.col("user_id"), *order).withColumn("_pid", F.spark_partition_id())
     local = Window.partitionBy("_pid", "user_id").orderBy(*order)
-    run = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = Window.partitionBy("user_id").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-
-    # Pass 1: row numbers, and the number of the last active row, across slices.
-    p1 = slices.withColumn("_lc", F.row_number().over(local)) \
-        .withColumn("_la", F.max(F.when(~is_idle, F.col("_lc"))).over(run))
-    s1 = p1.groupBy("_pid", "user_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.max(F.when(~is_idle, F.col("_lc"))).alias("_a")
+    upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = local.rowsBetween(Window.unboundedPreceding, -1)
+    scanned = slices.withColumn("_lw", F.sum("_w").over(upto)).withColumn("_ls", F.sum("_v").over(upto)) \
+        .withColumn("_lm", F.min("_ls").over(before))
+
+    earlier = Window.partitionBy("user_id").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    summary = scanned.groupBy("_pid", "user_id").agg(
+        F.sum("_w").alias("_tw"), F.sum("_v").alias("_tv"), F.min("_ls").alias("_mn")
     )
-    s1 = s1.withColumn("_on", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    s1 = s1.withColumn("_ca", F.max(F.col("_on") + F.col("_a")).over(before))
-    j1 = p1.join(s1.select("_pid", "user_id", "_on", "_ca"), ["_pid", "user_id"])
-    rwn = F.col("_on") + F.col("_lc")
-    last_active = F.coalesce(F.col("_on") + F.col("_la"), F.col("_ca"), -F.col("seed_k"))
-    k = rwn - last_active
-    penalty = F.when(is_idle & (k > 0) & (F.pmod(k, F.lit(rules.idle_days)) == 0), rules.penalty).otherwise(0)
-    stepped = j1.select("*", rwn.alias("rwn"), k.alias("_k"), (F.col("score") - penalty).alias("_v"))
-
-    # Pass 2: running sum of score less penalties, and the running minimum of that sum.
-    p2 = stepped.withColumn("_ls", F.sum("_v").over(run)).withColumn("_lm", F.min("_ls").over(run))
-    s2 = p2.groupBy("_pid", "user_id").agg(F.sum("_v").alias("_t"), F.min("_ls").alias("_m"))
-    s2 = s2.withColumn("_os", F.coalesce(F.sum("_t").over(before), F.lit(0)))
-    s2 = s2.withColumn("_cm", F.min(F.col("_os") + F.col("_m")).over(before))
-    j2 = p2.join(s2.select("_pid", "user_id", "_os", "_cm"), ["_pid", "user_id"])
-    total = F.col("seed_tot") + F.col("_os") + F.col("_ls")
-    lowest = F.col("seed_tot") + F.least(F.col("_cm"), F.col("_os") + F.col("_lm"))
-    return j2.select(
-        "user_id", "creationdate", "postid", "action", "score",
-        (total - F.least(F.lit(0), lowest)).cast("bigint").alias("tot"),
+    summary = summary.withColumn("_ow", F.sum("_tw").over(earlier)).withColumn("_os", F.sum("_tv").over(earlier))
+    carry = summary.withColumn("_cm", F.min(F.coalesce(F.col("_os"), F.lit(0)) + F.col("_mn")).over(earlier)) \
+        .filter(F.col("_ow").isNotNull()).select("_pid", "user_id", "_ow", "_os", "_cm")
+    joined = scanned.join(F.broadcast(carry), ["_pid", "user_id"], "left").filter(F.col("_w") > 0)
+
+    offset = F.coalesce(F.col("_os"), F.lit(0))
+    width = F.coalesce(F.col("_ow"), F.lit(0)) + F.col("_lw")
+    total = offset + F.col("_ls")
+    low_before = F.least(F.col("_cm"), offset + F.col("_lm"))
+    is_idle = F.col("action") == IDLE
+    i = F.col("_i")
+    streak = F.col("_k0") + i
+    idle_total = total - F.col("_v") - penalty * (
+        (streak / idle_days).cast("bigint") - (F.col("_k0") / idle_days).cast("bigint")
+    )
+    tot = F.when(is_idle, idle_total).otherwise(total)
+    return joined.select(
+        "*", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_w"))).alias("_i")
+    ).select(
+        "user_id",
+        F.when(is_idle, F.date_add(F.to_date("creationdate"), (i - 1).cast("int")).cast("timestamp_ntz"))
+        .otherwise(F.col("creationdate")).alias("creationdate"),
+        "postid", "action", "score",
+        (tot - F.least(F.lit(0), F.least(low_before, tot))).cast("bigint").alias("tot"),
         F.when(is_idle, -1).otherwise(0).cast("int").alias("idle_score"),
-        (-F.pmod(F.col("_k"), F.lit(rules.idle_days))).cast("int").alias("tot_idle_score"),
-        F.col("rwn").cast("bigint").alias("rwn"),
+        F.when(is_idle, -F.pmod(streak, idle_days)).otherwise(0).cast("int").alias("tot_idle_score"),
+        (width - F.col("_w") + i).cast("bigint").alias("rwn"),
     )
 
 
@@ -212,7 +264,7 @@ def score_window_rows(
         horizon = F.coalesce(history.agg(F.min("creationdate")).scalar(), ntz(ts1))
     events = score_events(posts, votes, comments, ts1, ts2, horizon, rules)
     prior = prior_state(history, ts1)
-    return running_score(events.unionByName(idle_rows(events, prior)), prior, rules)
+    return running_score(events, idle_stretches(events, prior), prior, rules)
 
 
 def _month(col: str = "creationdate") -> Column:
@@ -236,9 +288,14 @@ def read_history(spark: SparkSession, path: str) -> DataFrame | None:
 def append_new_days(spark: SparkSession, path: str, scored: DataFrame) -> None:
     """Appends the rows whose member-day is not stored yet, so a rerun appends nothing.
 
-    ``scored`` is first written to a staging folder beside the history, which cuts its lineage
-    (it reads the history it is about to extend) and lets a lost executor recompute from there.
+    With nothing stored, the rows are written straight into the history (the write commits
+    all of them or none). Otherwise ``scored`` is first written to a staging folder beside the
+    history, which cuts its lineage (it reads the history it is about to extend) and lets a lost
+    executor recompute from there, and only member-days absent from the stored months are added.
     """
+    if not path_exists(spark, path):
+        scored.select(*HISTORY_COLUMNS).withColumn("month", _month()).write.partitionBy("month").parquet(path)
+        return
     staged_path = f"{path}_staging/{uuid.uuid4().hex[:12]}"
     scored.select(*HISTORY_COLUMNS).write.parquet(staged_path)
     new = spark.read.schema(HISTORY_SCHEMA).parquet(staged_path)

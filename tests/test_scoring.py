@@ -39,7 +39,7 @@ EXAMPLE_CHECKS = [(1, 740, 0), (25, 743, 0), (34, 761, 0), (69, 774, 0), (99, 76
 
 def _score(spark, events, history=None, ts1="2022-01-01 00:00:00"):
     prior = scoring.prior_state(history, ts1)
-    return scoring.running_score(events.unionByName(scoring.idle_rows(events, prior)), prior)
+    return scoring.running_score(events, scoring.idle_stretches(events, prior), prior)
 
 
 def test_published_worked_example(spark):
@@ -203,3 +203,46 @@ def test_hot_member_split_over_many_slices_matches_loop(spark):
         tot = max(0, tot + r[4] - pen)
         expected.append((i, r[3], tot, -k))
     assert got == expected
+
+
+def test_seeded_member_with_long_idle_runs_over_many_slices_matches_loop(spark):
+    # Made-up events: member 5 continues a stored total of 12 and a 25-day idle streak; its
+    # events come in bursts with idle runs of up to 95 days, spread over many range partitions.
+    start = dt.datetime(2021, 3, 1, 9)
+    rows, day = [], 0
+    for burst in range(40):
+        for j in range(burst % 4 + 1):
+            rows.append((5, start + dt.timedelta(days=day, minutes=j), burst * 10 + j, "voted" if j % 2 else "asked",
+                         1 if j % 2 else 3))
+        day += (burst * 37) % 96 + 1
+    last = start + dt.timedelta(days=day)
+    rows += [(6, start, 1, "voted", 1), (6, last, 2, "voted", 1)]
+    events = spark.createDataFrame(rows, EVENT_SCHEMA).repartition(8)
+    seed = spark.createDataFrame(
+        [(5, ts("2021-02-20 00:00:00"), None, "idle", 0, 12, -1, -25, 3)], scoring.HISTORY_SCHEMA
+    )
+    spark.conf.set("spark.sql.shuffle.partitions", "24")
+    try:
+        got = _score(spark, events, seed, ts1="2021-03-01").filter("user_id = 5").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    got = sorted((r["rwn"], r["creationdate"], r["action"], r["tot"], r["tot_idle_score"]) for r in got)
+    active_days = {r[1].date() for r in rows if r[0] == 5}
+    idle = [(5, dt.datetime.combine(d, dt.time()), None, "idle", 0)
+            for d in (start.date() + dt.timedelta(days=n) for n in range((last - start).days + 1))
+            if d not in active_days]
+    mine = sorted([r for r in rows if r[0] == 5] + idle, key=lambda r: (r[1], r[2] is None, r[2] or 0, r[3]))
+    tot, k = 12, 25
+    expected = []
+    for i, r in enumerate(mine, start=1):
+        pen = 0
+        if r[3] == "idle":
+            k += 1
+            if k == 30:
+                pen, k = 5, 0
+        else:
+            k = 0
+        tot = max(0, tot + r[4] - pen)
+        expected.append((i, r[1], r[3], tot, -k))
+    assert got == expected
+    assert any(r[3] == 0 for r in expected) and any(r[4] == -29 for r in expected)

@@ -4,20 +4,22 @@ Per window [ts1, ts2):
 
 1. Events: questions, answers (accepted or not), votes and comments, one filter and
    projection each, unioned.
-2. Idle rows: for every current or past member, one row at midnight of each calendar day
-   (first to last event day of the window) after the member first appears and without an
-   event of theirs. The missing days are ``array_except(sequence(start, end), active days)``
-   per member; the active-day set is bounded by the window's length, not by the member's
-   activity, so a very active member costs no more than a quiet one here.
+2. Idle runs: for every current or past member, the days of the calendar (first to last event
+   day of the window) after the member first appears and without an event of theirs. They are
+   kept as runs of consecutive days (one row each), found from the member's sorted active days
+   with array functions; the set is bounded by the window's length, not by the activity.
 3. Running score: a recurrence (idle counter reset by activity, -5 on every 30th idle day in
-   a row, total floored at 0) that has a closed form as running max, sum and min per member
-   in time order, so it needs neither recursion nor a Python UDF:
+   a row, total floored at 0) that has a closed form as running sums and a running minimum per
+   member in time order, so it needs neither recursion nor a Python UDF:
 
-   * k (idle days in a row) = rwn - coalesce(running max of rwn over active rows, -seed_k)
-   * S = seed_tot + running sum of (score - penalty), penalty 5 on idle rows with k mod 30 = 0
+   * S = seed_tot + running sum of (score - penalty), penalty 5 on idle days whose streak
+     k is a multiple of 30, where k counts idle days since the last event (or the stored streak)
    * tot = S - least(0, running min of S), tot_idle_score = -(k mod 30)
 
-   The closed form needs non-negative scores and seed totals.
+   The scan runs over events and idle runs, not idle days: within a run the streak, penalties,
+   total and minimum follow from the run's length and the state before it, so each run is
+   expanded into its days only in the final, narrow projection. The closed form needs
+   non-negative scores and seed totals.
 4. Append: only member-days not stored yet are appended, so a rerun adds nothing. The
    history is partitioned by month, so the check reads only the months the window touches.
 """

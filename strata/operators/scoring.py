@@ -26,6 +26,8 @@ Per window [ts1, ts2):
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
 import uuid
 from dataclasses import dataclass
 
@@ -130,6 +132,41 @@ def prior_state(history: DataFrame | None, ts1: str) -> DataFrame | None:
     )
 
 
+STATE_SCHEMA = T.StructType([
+    T.StructField("user_id", T.LongType()),
+    T.StructField("first_ts", T.TimestampNTZType()),
+    T.StructField("last_ts", T.TimestampNTZType()),
+    T.StructField("last_rwn", T.LongType()),
+    T.StructField("tot", T.LongType()),
+    T.StructField("tot_idle_score", T.IntegerType()),
+])
+
+
+def fold_states(states: DataFrame) -> DataFrame:
+    """Per member: the earliest first_ts and the latest row by (last_ts, last_rwn) of ``states``."""
+    last = F.max(F.struct("last_ts", "last_rwn", "tot", "tot_idle_score"))
+    return states.groupBy("user_id").agg(F.min("first_ts").alias("first_ts"), last.alias("_l")).select(
+        "user_id", "first_ts", "_l.last_ts", "_l.last_rwn", "_l.tot", "_l.tot_idle_score"
+    )
+
+
+def member_state(history: DataFrame) -> DataFrame:
+    """user_id, first_ts, last_ts, last_rwn, tot, tot_idle_score: first time and latest row per member."""
+    return fold_states(history.select(
+        "user_id", F.col("creationdate").alias("first_ts"), F.col("creationdate").alias("last_ts"),
+        F.col("rwn").alias("last_rwn"), "tot", "tot_idle_score",
+    ))
+
+
+def prior_from_state(state: DataFrame) -> DataFrame:
+    """The seeds of ``prior_state`` from a member state whose rows all precede the window."""
+    return state.select(
+        "user_id", "first_ts",
+        F.coalesce(F.col("tot"), F.lit(0)).cast("bigint").alias("seed_tot"),
+        F.coalesce(-F.col("tot_idle_score"), F.lit(0)).cast("bigint").alias("seed_k"),
+    )
+
+
 def idle_stretches(events: DataFrame, prior: DataFrame | None) -> DataFrame:
     """user_id, creationdate, _len, _k0: one row per run of consecutive idle days of a member.
 
@@ -257,15 +294,23 @@ def running_score(
 
 def score_window_rows(
     posts: DataFrame, votes: DataFrame, comments: DataFrame, ts1: str, ts2: str,
-    history: DataFrame | None = None, rules: ScoreRules = ScoreRules(),
+    history: DataFrame | None = None, rules: ScoreRules = ScoreRules(), state: DataFrame | None = None,
 ) -> DataFrame:
-    """The scored rows of one window, continuing from ``history`` (None when nothing is stored)."""
+    """The scored rows of one window, continuing from ``history`` (None when nothing is stored).
+
+    ``state``, the member state of ``history`` (see ``member_state``), may be given when every
+    stored row precedes ``ts1``; seeds and horizon then come from it instead of the history.
+    """
     if history is None:
         horizon = ntz(ts1)
+        prior = None
+    elif state is not None:
+        horizon = F.coalesce(state.agg(F.min("first_ts")).scalar(), ntz(ts1))
+        prior = prior_from_state(state)
     else:
         horizon = F.coalesce(history.agg(F.min("creationdate")).scalar(), ntz(ts1))
+        prior = prior_state(history, ts1)
     events = score_events(posts, votes, comments, ts1, ts2, horizon, rules)
-    prior = prior_state(history, ts1)
     return running_score(events, idle_stretches(events, prior), prior, rules)
 
 
@@ -287,9 +332,18 @@ def read_history(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.schema(full).parquet(path).select(*HISTORY_COLUMNS)
 
 
-def append_new_days(spark: SparkSession, path: str, scored: DataFrame) -> None:
+def read_history_months(spark: SparkSession, path: str, first: str, last: str) -> DataFrame:
+    """The stored rows of months ``first`` to ``last`` (yyyy-MM); only those folders are read."""
+    full = T.StructType(list(HISTORY_SCHEMA.fields) + [T.StructField("month", T.StringType())])
+    return spark.read.schema(full).parquet(path).filter(F.col("month").between(first, last)).select(*HISTORY_COLUMNS)
+
+
+def append_new_days(spark: SparkSession, path: str, scored: DataFrame) -> tuple[str, str] | None:
     """Appends the rows whose member-day is not stored yet, so a rerun appends nothing.
 
+    Returns the first and last month an existing history may have gained rows in, or None when
+    the history was written whole or nothing could be appended.
+
     With nothing stored, the rows are written straight into the history (the write commits
     all of them or none). Otherwise ``scored`` is first written to a staging folder beside the
     history, which cuts its lineage (it reads the history it is about to extend) and lets a lost
@@ -297,7 +351,7 @@ def append_new_days(spark: SparkSession, path: str, scored: DataFrame) -> None:
     """
     if not path_exists(spark, path):
         scored.select(*HISTORY_COLUMNS).withColumn("month", _month()).write.partitionBy("month").parquet(path)
-        return
+        return None
     staged_path = f"{path}_staging/{uuid.uuid4().hex[:12]}"
     scored.select(*HISTORY_COLUMNS).write.parquet(staged_path)
     new = spark.read.schema(HISTORY_SCHEMA).parquet(staged_path)
@@ -306,24 +360,89 @@ def append_new_days(spark: SparkSession, path: str, scored: DataFrame) -> None:
     if stored is not None:
         span = keyed.agg(F.min("_day").alias("lo"), F.max("_day").alias("hi")).first()
         if span["lo"] is None:
-            return
-        months = F.col("month").between(span["lo"].strftime("%Y-%m"), span["hi"].strftime("%Y-%m"))
+            return None
+        touched = (span["lo"].strftime("%Y-%m"), span["hi"].strftime("%Y-%m"))
+        months = F.col("month").between(*touched)
         full = T.StructType(list(HISTORY_SCHEMA.fields) + [T.StructField("month", T.StringType())])
         have = spark.read.schema(full).parquet(path).filter(months).select(
             "user_id", F.to_date("creationdate").alias("_day")
         ).distinct()
         keyed = keyed.join(have, ["user_id", "_day"], "left_anti")
+    else:
+        touched = None
     keyed.drop("_day").withColumn("month", _month()).write.mode("append").partitionBy("month").parquet(path)
+    return touched
+
+
+def _history_fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the history's file list; any append adds files, so it changes the digest."""
+    full = T.StructType(list(HISTORY_SCHEMA.fields) + [T.StructField("month", T.StringType())])
+    files = sorted(spark.read.schema(full).parquet(path).inputFiles())
+    return hashlib.sha1("\n".join(files).encode()).hexdigest()[:20]
+
+
+def _stored_state(spark: SparkSession, path: str, fingerprint: str) -> DataFrame | None:
+    """The committed member state written for the history with ``fingerprint``, if any."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}_state/{fingerprint}-*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    if not found:
+        return None
+    return spark.read.schema(STATE_SCHEMA).parquet(str(found[0].getPath().getParent().toString()))
+
+
+def _store_state(spark: SparkSession, path: str, fingerprint: str, state: DataFrame) -> DataFrame:
+    where = f"{path}_state/{fingerprint}-{uuid.uuid4().hex[:8]}"
+    state.write.parquet(where)
+    return spark.read.schema(STATE_SCHEMA).parquet(where)
+
+
+def history_state(spark: SparkSession, path: str) -> DataFrame | None:
+    """The member state of the stored history: read from its state folder, or built and stored.
+
+    A state folder is named by the history's fingerprint and only read once committed, so a
+    state left behind by an interrupted run never stands for a history it does not describe.
+    """
+    if not path_exists(spark, path):
+        return None
+    fingerprint = _history_fingerprint(spark, path)
+    state = _stored_state(spark, path, fingerprint)
+    if state is None:
+        state = _store_state(spark, path, fingerprint, member_state(read_history(spark, path)))
+    return state
 
 
 def score_window(
     spark: SparkSession, posts: DataFrame, votes: DataFrame, comments: DataFrame,
     ts1: str, ts2: str, history_path: str, rules: ScoreRules = ScoreRules(),
 ) -> None:
-    """Scores one window from the history at ``history_path`` and appends its new member-days."""
+    """Scores one window from the history at ``history_path`` and appends its new member-days.
+
+    Beside the history a member state (first time and latest row per member) is kept, one
+    version per history fingerprint. When every stored row precedes the window, seeds and
+    horizon come from that state, so a window costs its own size plus the member count, not
+    the whole history; otherwise they come from the history. After an append the state is
+    folded with the months the window touched, the only ones that can have gained rows.
+    """
     history = read_history(spark, history_path)
-    rows = score_window_rows(posts, votes, comments, ts1, ts2, history, rules)
-    append_new_days(spark, history_path, rows)
+    state = history_state(spark, history_path)
+    usable = None
+    if state is not None:
+        latest = state.agg(F.max("last_ts")).first()[0]
+        if latest is None or latest < dt.datetime.fromisoformat(ts1):
+            usable = state
+    rows = score_window_rows(posts, votes, comments, ts1, ts2, history, rules, state=usable)
+    touched = append_new_days(spark, history_path, rows)
+    if not path_exists(spark, history_path):
+        return
+    fingerprint = _history_fingerprint(spark, history_path)
+    if _stored_state(spark, history_path, fingerprint) is not None:
+        return
+    if state is None or touched is None:
+        _store_state(spark, history_path, fingerprint, member_state(read_history(spark, history_path)))
+        return
+    gained = read_history_months(spark, history_path, *touched)
+    _store_state(spark, history_path, fingerprint, fold_states(state.unionByName(member_state(gained))))
 
 
 def latest_scores(history: DataFrame) -> DataFrame:

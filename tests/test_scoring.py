@@ -246,3 +246,24 @@ def test_seeded_member_with_long_idle_runs_over_many_slices_matches_loop(spark):
         expected.append((i, r[1], r[3], tot, -k))
     assert got == expected
     assert any(r[3] == 0 for r in expected) and any(r[4] == -29 for r in expected)
+
+
+def test_member_state_rebuilt_after_an_append_that_stored_none(spark):
+    from strata.sources import read_tables
+
+    root = data_dir("sf0.001")
+    t = read_tables(spark, root, ("posts", "votes", "comments"))
+    posts, votes, comments = t["posts"], t["votes"], t["comments"]
+    path = new_run_dir(spark, "score_history")
+    first, second, third = scoring_jobs.MONTHLY_WINDOWS
+    scoring.score_window(spark, posts, votes, comments, *first, path)
+    # The second month is appended without its member state, as when a run stops between the two.
+    history = scoring.read_history(spark, path)
+    scoring.append_new_days(spark, path, scoring.score_window_rows(posts, votes, comments, *second, history))
+    scoring.score_window(spark, posts, votes, comments, *third, path)
+    stored = scoring.read_history(spark, path)
+    got = sorted((r["user_id"], r["creationdate"], r["action"], r["score"], r["tot"], r["tot_idle_score"])
+                 for r in stored.collect())
+    assert got == model_windows(root, scoring_jobs.MONTHLY_WINDOWS)
+    state = scoring.history_state(spark, path)
+    assert sorted(state.collect()) == sorted(scoring.member_state(stored).collect())

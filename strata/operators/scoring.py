@@ -22,6 +22,9 @@ Per window [ts1, ts2):
    non-negative scores and seed totals.
 4. Append: only member-days not stored yet are appended, so a rerun adds nothing. The
    history is partitioned by month, so the check reads only the months the window touches.
+5. Member state: each member's first time and latest stored row, kept beside the history and
+   versioned by the history's file fingerprint. A window that follows everything stored takes
+   its seeds from it, so the cost of a window does not grow with the stored history.
 """
 
 from __future__ import annotations

@@ -12,6 +12,7 @@ their target. Exactly-once thus holds for the stored tables, not only for the st
 
 from __future__ import annotations
 
+import uuid
 from datetime import timedelta
 from typing import Sequence
 
@@ -133,9 +134,38 @@ def _as_events(df: DataFrame, kind: str) -> DataFrame:
                      F.lit(None).cast("bigint").alias("acceptedanswerid"), "userid", "postid", "creationdate")
 
 
+def _committed_attempts(spark: SparkSession, pattern: str) -> list:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [st.getPath().getParent() for st in (found or [])]
+
+
+def landed_events(spark: SparkSession, landed: str) -> DataFrame:
+    """The landed events: one committed attempt per micro-batch epoch, so a replayed batch counts once."""
+    chosen: dict[str, str] = {}
+    for attempt in _committed_attempts(spark, f"{landed}/epoch-*/*"):
+        epoch, where = attempt.getParent().getName(), attempt.toString()
+        chosen[epoch] = min(chosen.get(epoch, where), where)
+    if not chosen:
+        return spark.createDataFrame([], SCORE_EVENT_SCHEMA)
+    return spark.read.schema(SCORE_EVENT_SCHEMA).parquet(*[chosen[e] for e in sorted(chosen)])
+
+
+def land_batch(spark: SparkSession, batch: DataFrame, landed: str, epoch: int) -> None:
+    """Writes a micro-batch's events below its epoch, unless an attempt of that epoch is committed.
+
+    Each attempt writes its own folder, so a replay after a failure never appends to, or
+    removes, what an earlier attempt wrote; readers take one committed attempt per epoch.
+    """
+    folder = f"{landed}/epoch-{epoch:012d}"
+    if not _committed_attempts(spark, f"{folder}/*"):
+        batch.write.parquet(f"{folder}/{uuid.uuid4().hex[:12]}")
+
+
 def landed_tables(spark: SparkSession, landed: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """posts, votes and comments as scoring reads them, from the landed events."""
-    ev = spark.read.schema(SCORE_EVENT_SCHEMA).parquet(landed)
+    ev = landed_events(spark, landed)
     posts = ev.filter(F.col("kind") == "post").select(
         "id", "parentid", "acceptedanswerid", F.col("userid").alias("owneruserid"), "creationdate")
     votes = ev.filter(F.col("kind") == "vote").select("id", "userid", "postid", "creationdate")
@@ -168,7 +198,7 @@ def score_stream(
     def score_until(end_day) -> None:
         done = scored_through()
         if done is None:
-            first = spark.read.schema(SCORE_EVENT_SCHEMA).parquet(landed).agg(F.min(F.to_date("creationdate"))).first()[0]
+            first = landed_events(spark, landed).agg(F.min(F.to_date("creationdate"))).first()[0]
             if first is None:
                 return
             done = first.isoformat()
@@ -180,14 +210,16 @@ def score_stream(
         spark.createDataFrame([(end,)], "through string").write.mode("append").json(marker)
 
     def land(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("append").partitionBy("kind").parquet(landed)
-        latest = spark.read.schema(SCORE_EVENT_SCHEMA).parquet(landed).agg(F.max(F.to_date("creationdate"))).first()[0]
+        land_batch(spark, batch, landed, epoch)
+        # Only days before this batch's latest day can have become complete; a range already
+        # scored is skipped, so the batch's own maximum suffices and no landed history is read.
+        latest = batch.agg(F.max(F.to_date("creationdate"))).first()[0]
         if latest is not None:
             score_until(latest)
 
     _run(streams, land, checkpoint)
-    if flush and _exists(spark, landed):
-        latest = spark.read.schema(SCORE_EVENT_SCHEMA).parquet(landed).agg(F.max(F.to_date("creationdate"))).first()[0]
+    if flush:
+        latest = landed_events(spark, landed).agg(F.max(F.to_date("creationdate"))).first()[0]
         if latest is not None:
             score_until(latest + timedelta(days=1))
     out = scoring.read_history(spark, history)

@@ -267,3 +267,29 @@ def test_member_state_rebuilt_after_an_append_that_stored_none(spark):
     assert got == model_windows(root, scoring_jobs.MONTHLY_WINDOWS)
     state = scoring.history_state(spark, path)
     assert sorted(state.collect()) == sorted(scoring.member_state(stored).collect())
+
+
+def test_score_stream_equals_the_same_days_scored_as_windows(spark):
+    from strata.sources import read_table
+    from strata.sources.forum import stream_path
+    from strata.streaming import ingest
+
+    root = data_dir("sf0.001")
+    tables = {"post": "posts", "vote": "votes", "comment": "comments"}
+    sources = {k: (stream_path(spark, root, t), read_table(spark, root, t).schema) for k, t in tables.items()}
+    run = new_run_dir(spark, "score_stream_test")
+    streamed = ingest.score_stream(spark, sources, f"{run}/history", f"{run}/landed", f"{run}/checkpoint")
+    days = None
+    for t in tables.values():
+        d = read_table(spark, root, t).select(F.to_date("creationdate").alias("d"))
+        days = d if days is None else days.unionByName(d)
+    first, last = days.agg(F.min("d"), F.max("d")).first()
+    windows = [(f"{first} 00:00:00", f"{last} 00:00:00"),
+               (f"{last} 00:00:00", f"{last + dt.timedelta(days=1)} 00:00:00")]
+    batch = scoring_jobs.score_windows(spark, root, windows, f"{run}/batch")
+
+    def key(r):
+        return (r["user_id"], r["creationdate"], r["action"], r["postid"] or 0, r["tot"], r["tot_idle_score"], r["rwn"])
+
+    got = sorted(map(key, streamed.collect()))
+    assert got and got == sorted(map(key, batch.collect()))

@@ -12,7 +12,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from typing import Callable, Sequence, TypeVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 R = TypeVar("R")
 
@@ -51,3 +51,14 @@ def run_concurrently(actions: Sequence[Callable[[], R]], max_workers: int | None
     with ThreadPoolExecutor(max_workers=max_workers or min(8, len(actions))) as pool:
         futures = [pool.submit(a) for a in actions]
         return [f.result() for f in futures]
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` below the shared root and reads it back: cuts its lineage and computes it once.
+
+    A lost executor then costs a re-read instead of a recomputation, and the planner knows the
+    true size of the table when it chooses a join.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

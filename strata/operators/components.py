@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from strata.session import written
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", rows: int | None = None) -> DataFrame:
     """Component of every node that has an edge to another node.
 
     Returns ``node`` and ``component``, the smallest node reachable from it. Null ends, loops
-    and repeated edges are ignored; an empty edge table gives an empty result.
+    and repeated edges are ignored; an empty edge table gives an empty result. ``rows`` is about how many
+    edges there are, if known.
 
     Every round hooks each node's larger neighbours, then the node itself, to the smallest node
     in its neighbourhood, until only stars remain. A round holds at most as many edges as the
@@ -23,10 +24,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     links = written(
         edges.filter(a != b).select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).distinct(),
         "component-edges",
+        rows,
     )
     state = _fingerprint(links)
     while state[0]:
-        links = written(_hook_self(_hook_larger(links)), "component-edges")
+        links = written(_hook_self(_hook_larger(links)), "component-edges", state[0])
         state, before = _fingerprint(links), state
         if state == before:
             break
@@ -44,7 +46,7 @@ def _hook_larger(links: DataFrame) -> DataFrame:
         links.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
     )
     smallest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    return both.filter("v > u").join(smallest, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
+    return both.filter("v > u").join(smallest, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo"))
 
 
 def _hook_self(links: DataFrame) -> DataFrame:

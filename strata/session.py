@@ -53,12 +53,19 @@ def run_concurrently(actions: Sequence[Callable[[], R]], max_workers: int | None
         return [f.result() for f in futures]
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+#: Rows that a file of a small intermediate table holds.
+ROWS_PER_FILE = 50_000
+
+
+def written(df: DataFrame, name: str, rows: int | None = None) -> DataFrame:
     """Writes ``df`` below the shared root and reads it back: cuts its lineage and computes it once.
 
     A lost executor then costs a re-read instead of a recomputation, and the planner knows the
-    true size of the table when it chooses a join.
+    true size of the table when it chooses a join. ``rows`` is about how many rows a table behind a
+    shuffle can have: a small one then goes to few files, not to one per shuffle partition.
     """
+    if rows is not None:
+        df = df.coalesce(max(1, -(-rows // ROWS_PER_FILE)))
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -109,6 +109,7 @@ def schedule(
         {"__size": F.coalesce(size, F.lit(0)).cast("bigint"), "__order": F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))}
     )
     slim = written(sized.select(F.col(source_col).alias("source"), "__size", "__order"), "mix-sizes")
+    count = slim.count()
     totals = slim.groupBy("source").agg(F.sum("__size").alias("words"), F.count(F.lit(1)).alias("rows"))
     if weights is None:
         totals = totals.withColumn("weight", cyclic_weights(totals))
@@ -117,7 +118,7 @@ def schedule(
         totals = totals.join(weights, same).select(totals["*"], weights["weight"].cast("double")).filter("weight > 0")
     if budget is None:
         budget = slim.agg(F.sum("__size")).first()[0] or 0
-    sources = written(source_targets(totals, budget, max_copies), "mix-sources")
+    sources = written(source_targets(totals, budget, max_copies), "mix-sources", totals.count())
 
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = written(
@@ -126,6 +127,7 @@ def schedule(
         .agg(F.sum("__size").alias("size"))
         .select("source", "part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("earlier")),
         "mix-slices",
+        count // SLICE_ROWS,
     )
 
     def queue(rows: DataFrame, source: str) -> DataFrame:
@@ -140,7 +142,8 @@ def schedule(
             slices, F.col("__source").eqNullSafe(F.col("__s")) & (F.col("__part") == F.col("__p"))
         ).withColumn("__queued", F.col("__earlier") + F.sum("__size").over(here))
 
-    last = _last_finish(queue(slim, "source"), budget, max_copies)
+    queued = queue(slim, "source").select("__size", "__words", "__weight", "__queued")
+    last = _last_finish(written(queued, "mix-queue", count), budget, max_copies)
     times = F.filter(F.array(*(_finish(i) for i in range(max_copies))), lambda t: t <= last)
     return (
         queue(sized, source_col)

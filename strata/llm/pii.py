@@ -93,8 +93,9 @@ def learn_patterns(numbers: DataFrame, rounds: int = 3, min_seeds: int = 5, min_
     ``min_seeds`` different known numbers follow it and they are at least ``min_share`` of all
     different numbers that do. After each round, numbers that follow a trusted pattern are known.
     """
+    count = numbers.count()
     graph = written(
-        numbers.filter("trim(words) != ''").groupBy("words", "value").agg(F.max("known").alias("known")), "pii-graph"
+        numbers.filter("trim(words) != ''").groupBy("words", "value").agg(F.max("known").alias("known")), "pii-graph", count
     )
     known = graph.groupBy("value").agg(F.max("known").alias("known"))
     for _ in range(rounds):
@@ -103,10 +104,11 @@ def learn_patterns(numbers: DataFrame, rounds: int = 3, min_seeds: int = 5, min_
         trusted = written(
             scores.filter((F.col("seeds") >= min_seeds) & (F.col("seeds") >= min_share * F.col("all"))).select("words"),
             "pii-patterns",
+            count,
         )
         reached = linked.join(trusted.withColumn("hit", F.lit(True)), "words", "left")
         known = written(
-            reached.groupBy("value").agg(F.max(F.col("known") | F.coalesce("hit", F.lit(False))).alias("known")), "pii-known"
+            reached.groupBy("value").agg(F.max(F.col("known") | F.coalesce("hit", F.lit(False))).alias("known")), "pii-known", count
         )
     return trusted
 
@@ -123,7 +125,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     numbers = written(_numbers(spotted, id_col, text_col), "pii-numbers")
     fresh = numbers.filter(~F.col("known")).join(learn_patterns(numbers), "words", "left_semi")
     found = fresh.groupBy(F.col("__key").alias("__found")).agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("__id"))
-    found = written(found, "pii-found")
+    found = written(found, "pii-found", numbers.count())
     none = F.array().cast("array<struct<start: int, end: int>>")
     return spotted.drop("__id").join(found, F.col("__key") == F.col("__found"), "left").select(
         *docs.columns, *(f"__{k}" for k in KINDS), F.coalesce("__id", none).alias("__id")

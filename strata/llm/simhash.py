@@ -67,16 +67,16 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4, id_col: str = "doc_id"
 
 
 def _forest(group: np.ndarray, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Links (from, to) that span the components of one group of distinct fingerprints."""
+    """Links (from, to) from one member of each component of a group of distinct fingerprints to the others."""
     rest = group
     while len(rest) > 1:
-        todo, rest = [rest[0]], rest[1:]
+        start, rest = rest[0], rest[1:]
+        todo = [start]
         while todo and len(rest):
-            node = todo.pop()
-            near = np.bitwise_count(rest ^ node) <= distance
+            near = np.bitwise_count(rest ^ todo.pop()) <= distance
             if near.any():
                 found, rest = rest[near], rest[~near]
-                yield np.full(len(found), node), found
+                yield np.full(len(found), start), found
                 todo.extend(found)
 
 
@@ -146,8 +146,9 @@ def near_duplicates(
     empty table gives an empty result; columns beyond the two named are ignored.
     """
     prints = written(fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
-    classes = written(prints.groupBy("print").agg(F.min("id").alias("first")), "fingerprint-classes")
-    roots = connected_components(close_links(classes.select("print"), max_distance))
+    count = prints.count()
+    classes = written(prints.groupBy("print").agg(F.min("id").alias("first")), "fingerprint-classes", count)
+    roots = connected_components(close_links(classes.select("print"), max_distance), rows=count)
     rooted = classes.join(roots.withColumnRenamed("node", "print"), "print", "left").select(
         "print", "first", F.coalesce("component", "print").alias("root")
     )

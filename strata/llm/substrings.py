@@ -131,12 +131,14 @@ def repeated_starts(pieces: DataFrame, depth: int, windows: tuple[int, ...] = WI
     found = []
     for window in windows:
         runs = written(_scan(pieces, window, depth), "substring-runs")
+        count = runs.count()
         classes = written(
             runs.groupBy("bucket", "whole").agg(
                 F.count(F.lit(1)).alias("n"), F.max("repeats").alias("repeats"),
                 F.min(F.struct("doc", "size", "piece", "first", "last")).alias("one"),
             ),
             "substring-classes",
+            count,
         )
         twice = classes.filter("n > 1").select("bucket", "whole")
         found.append(runs.join(twice, ["bucket", "whole"], "left_semi").select("doc", "size", "first", "last"))
@@ -145,7 +147,7 @@ def repeated_starts(pieces: DataFrame, depth: int, windows: tuple[int, ...] = WI
             break
         mixed = classes.groupBy("bucket").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1").select("bucket")
         still = classes.join(mixed, "bucket", "left_semi").unionByName(classes.filter("n = 1 and repeats")).select("one.*")
-        pieces = written(_cut(pieces, still, depth), "substring-pieces")
+        pieces = written(_cut(pieces, still, depth), "substring-pieces", count)
     return reduce(DataFrame.unionByName, found)
 
 
@@ -166,6 +168,7 @@ def remove_repeats(docs: DataFrame, depth: int = 400, id_col: str = "doc_id", te
     spans = written(
         starts.groupBy(F.col("doc").alias("d"), F.col("size").alias("s")).agg(F.collect_set(F.struct("first", "last")).alias("runs")),
         "substring-spans",
+        texts.count(),
     )
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

@@ -122,7 +122,7 @@ def top_k(
         block = F.pmod(F.xxhash64("id", "weights"), F.lit(-(-count // size) or 1))
         return df.select(block.alias("block"), "id", "weights")
 
-    stored = written(_blocks(dealt(rows, total, CANDIDATE_BLOCK), CANDIDATE_BLOCK), "vector-blocks")
+    stored = written(_blocks(dealt(rows, total, CANDIDATE_BLOCK), CANDIDATE_BLOCK), "vector-blocks", total)
     queries = rows.filter("asks").groupBy("id").agg(F.min("weights").alias("weights"))
     asked = _blocks(dealt(queries, asking, QUERY_BLOCK), QUERY_BLOCK)
     blocks = F.sequence(F.lit(0).cast("bigint"), F.lit((-(-total // CANDIDATE_BLOCK) or 1) - 1).cast("bigint"))

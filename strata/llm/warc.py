@@ -90,6 +90,7 @@ def write_archives(
         slim.filter(F.col("size") >= min_revisit_bytes).groupBy("digest").agg(F.min("page").alias("first"), F.count(F.lit(1)).alias("n"))
         .filter("n > 1").select(F.col("digest").alias("same"), "first"),
         "warc-repeated",
+        pages.count(),
     )
     date = datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 

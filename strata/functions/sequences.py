@@ -5,6 +5,8 @@ range-partitioned on the order (balanced by sampling, so a hot key cannot take o
 sorted within each partition, and numbered there by ``monotonically_increasing_id``, whose
 low 33 bits are the position within the partition. Per-partition row counts (one row per
 partition, so their size is bounded by the partition count) give each partition its offset.
+The ranges are sampled, and sampling twice can cut them differently, so they are stored once
+and both the rows and the counts are read from there.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.session import written
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -21,8 +25,11 @@ def global_row_number(df: DataFrame, order: Sequence[Column | str], name: str =
     """``df`` with ``name``: 1, 2, ... in ``order`` (which should be unique for a stable numbering)."""
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     ranged = df.repartitionByRange(*cols).sortWithinPartitions(*cols)
-    local = ranged.select("*", F.spark_partition_id().alias("_pid"),
-                          (F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS))).alias("_pos"))
+    local = written(
+        ranged.select("*", F.spark_partition_id().alias("_pid"),
+                      (F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS))).alias("_pos")),
+        "numbered-ranges",
+    )
     sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_pid",

@@ -47,63 +47,3 @@ fam AS (SELECT * FROM jr WHERE parentid IN (SELECT parentid FROM jr WHERE posthi
 """
 
 REOPENED_FAMILY_HISTORY_SQL = f"WITH {_FAMILY_ROWS} SELECT * FROM fam"
-
-_GROUPED = _FAMILY_ROWS + """,
-kept AS (SELECT * FROM fam WHERE parentid IN (SELECT parentid FROM fam WHERE posthistorytypeid IN (1, 2, 3))),
-g AS (
-  SELECT *, dense_rank() OVER (PARTITION BY parentid ORDER BY creationdate) AS grp,
-         CAST(creationdate + INTERVAL 12 HOUR AS DATE) AS dday,
-         coalesce(posttypeid = 1 AND posthistorytypeid IN (1, 2, 3, 10, 11), false) AS is_reset
-  FROM kept
-)
-"""
-
-REOPENED_TIMELINE_SQL = f"""WITH RECURSIVE {_GROUPED},
-walk AS (
-  SELECT parentid, grp, creationdate, postid, posthistorytypeid, posttypeid, title, owneruserid, body, tags,
-         dday AS recorded, coalesce(posttypeid = 1 AND posthistorytypeid IN (1, 2, 3), false) AS shown, 0 AS later
-  FROM g WHERE grp = 1
-  UNION ALL
-  SELECT DISTINCT a.parentid, a.grp, a.creationdate, a.postid, a.posthistorytypeid, a.posttypeid, a.title,
-         a.owneruserid, a.body, a.tags,
-         CASE WHEN a.is_reset OR coalesce(date_diff('day', b.recorded, a.dday) >= 90, false) THEN a.dday ELSE b.recorded END,
-         a.is_reset OR coalesce(date_diff('day', b.recorded, a.dday) >= 90, false),
-         1
-  FROM walk b JOIN g a ON a.parentid = b.parentid AND a.grp = b.grp + 1
-),
-shown AS (
-  SELECT parentid, creationdate, postid, title, owneruserid, body, tags, posthistorytypeid, posttypeid
-  FROM walk WHERE shown AND later = 0
-  UNION ALL
-  SELECT DISTINCT parentid, creationdate, postid, title, owneruserid, body, tags, posthistorytypeid, posttypeid
-  FROM walk WHERE shown AND later = 1
-)
-SELECT s.parentid, s.creationdate, s.postid, s.title, s.owneruserid, s.body, s.tags, s.posthistorytypeid, s.posttypeid,
-       ht.type AS posthistorytype, pt.type AS posttype
-FROM shown s JOIN posthistorytypes ht ON ht.id = s.posthistorytypeid JOIN posttypes pt ON pt.id = s.posttypeid
-"""
-
-REOPENED_TIMELINE_SINGLE_STATE_SQL = f"""WITH RECURSIVE {_GROUPED},
-gs AS (SELECT parentid, grp, min(dday) AS dday, bool_or(is_reset) AS has_reset FROM g GROUP BY parentid, grp),
-walk AS (
-  SELECT parentid, grp, dday AS last_day, false AS due FROM gs WHERE grp = 1
-  UNION ALL
-  SELECT a.parentid, a.grp,
-         CASE WHEN a.has_reset OR coalesce(date_diff('day', b.last_day, a.dday) >= 90, false) THEN a.dday ELSE b.last_day END,
-         coalesce(date_diff('day', b.last_day, a.dday) >= 90, false)
-  FROM walk b JOIN gs a ON a.parentid = b.parentid AND a.grp = b.grp + 1
-),
-flagged AS (
-  SELECT g.*, w.due FROM g JOIN walk w ON w.parentid = g.parentid AND w.grp = g.grp
-),
-shown AS (
-  SELECT parentid, creationdate, postid, title, owneruserid, body, tags, posthistorytypeid, posttypeid
-  FROM flagged WHERE grp = 1 AND coalesce(posttypeid = 1 AND posthistorytypeid IN (1, 2, 3), false)
-  UNION ALL
-  SELECT DISTINCT parentid, creationdate, postid, title, owneruserid, body, tags, posthistorytypeid, posttypeid
-  FROM flagged WHERE grp > 1 AND (is_reset OR due)
-)
-SELECT s.parentid, s.creationdate, s.postid, s.title, s.owneruserid, s.body, s.tags, s.posthistorytypeid, s.posttypeid,
-       ht.type AS posthistorytype, pt.type AS posttype
-FROM shown s JOIN posthistorytypes ht ON ht.id = s.posthistorytypeid JOIN posttypes pt ON pt.id = s.posttypeid
-"""

@@ -39,6 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.columns import ntz, with_one_row
+from strata.session import written
 
 
 @dataclass(frozen=True)
@@ -227,6 +228,8 @@ def running_score(
     locally, and a member that spans several partitions takes the sums and minimum of its earlier
     slices from a carry table with at most one row per partition. So a member with a large share
     of the rows is scored by many tasks, and the carry table is broadcast with a proven bound.
+    The partitions are stored once, and scans and carries read the same ones: range boundaries
+    are sampled, so computing them a second time could cut members elsewhere.
 
     Idle days are only expanded in the last, narrow step, from closed forms within a run:
     day i of a run continuing streak k0 has streak k0 + i, loses ``penalty`` each time the
@@ -254,7 +257,9 @@ def running_score(
         rows = rows.unionByName(p)
 
     order = [F.col("creationdate").asc(), F.col("postid").asc_nulls_last(), F.col("action").asc()]
-    slices = rows.repartitionByRange(F.col("user_id"), *order).withColumn("_pid", F.spark_partition_id())
+    slices = written(
+        rows.repartitionByRange(F.col("user_id"), *order).withColumn("_pid", F.spark_partition_id()), "score-slices"
+    )
     local = Window.partitionBy("_pid", "user_id").orderBy(*order)
     upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = local.rowsBetween(Window.unboundedPreceding, -1)

@@ -117,6 +117,7 @@ def cohort_counts(posts: DataFrame, votes: DataFrame, comments: DataFrame, as_of
         return (
             facts.select("id", "postid")
             .join(cohort.withColumnRenamed("answerid", "postid"), "postid", "left_semi")
+            .repartition("postid", "id")  # else the join's partitioning keeps a hot answer in one task
             .groupBy("postid")
             .agg(F.count_distinct("id").alias(name))
             .withColumnRenamed("postid", "answerid")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.columns import with_one_row
+from strata.session import written
 
 WORK_MEM_BYTES = 64 * 1024 * 1024
 SORT_NODES = ("Sort", "Incremental Sort")
@@ -114,8 +115,9 @@ def spill_threshold_fit(sorts: DataFrame) -> DataFrame:
 
 def global_cumulative_sums(df: DataFrame, order: str, cols: Sequence[str]) -> DataFrame:
     """``df`` with ``cum_<c>``: running totals in ``order`` (unique values), computed per range
-    partition and offset by the totals of the partitions before it, never in one task."""
-    ranged = df.repartitionByRange(order).withColumn("_pid", F.spark_partition_id())
+    partition and offset by the totals of the partitions before it, never in one task. The ranges
+    are stored once, as sampling them again could cut them differently."""
+    ranged = written(df.repartitionByRange(order).withColumn("_pid", F.spark_partition_id()), "summed-ranges")
     local_w = Window.partitionBy("_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.select("*", *[F.sum(c).over(local_w).alias(f"_l_{c}") for c in cols])
     per_part = ranged.groupBy("_pid").agg(*[F.sum(c).alias(f"_p_{c}") for c in cols])

@@ -7,8 +7,7 @@ that refusal where the data has such rows.
 
 import pytest
 
-from conftest import data_dir
-from helpers import assert_same, duck_rows
+from helpers import assert_same, data_dir, duck_rows
 from strata.jobs import (
     archive,
     batching,

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from builders import schema_of
-from conftest import data_dir
+from helpers import data_dir
 from strata.functions.columns import five_year_eras
 from strata.jobs import batching as batching_jobs
 from strata.jobs import erasure as erasure_jobs

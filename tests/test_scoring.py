@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import ts
-from conftest import data_dir
+from helpers import data_dir
 from strata.jobs import scoring as scoring_jobs
 from strata.operators import scoring
 from strata.session import new_run_dir

@@ -132,21 +132,24 @@ def repeated_starts(pieces: DataFrame, depth: int, windows: tuple[int, ...] = WI
     for window in windows:
         runs = written(_scan(pieces, window, depth), "substring-runs")
         count = runs.count()
-        classes = written(
-            runs.groupBy("bucket", "whole").agg(
-                F.count(F.lit(1)).alias("n"), F.max("repeats").alias("repeats"),
-                F.min(F.struct("doc", "size", "piece", "first", "last")).alias("one"),
-            ),
-            "substring-classes",
+        buckets = written(
+            runs.groupBy("bucket").agg(
+                F.count(F.lit(1)).alias("n"), F.max("repeats").alias("repeats"), (F.min("whole") != F.max("whole")).alias("mixed")
+            ).filter("n > 1 or repeats").select("bucket", "mixed"),
+            "substring-buckets",
             count,
         )
+        live = written(runs.join(buckets, "bucket"), "substring-live", count)
+        classes = live.groupBy("bucket", "whole").agg(
+            F.count(F.lit(1)).alias("n"), F.max("repeats").alias("repeats"), F.max("mixed").alias("mixed"),
+            F.min(F.struct("doc", "size", "piece", "first", "last")).alias("one"),
+        )
         twice = classes.filter("n > 1").select("bucket", "whole")
-        found.append(runs.join(twice, ["bucket", "whole"], "left_semi").select("doc", "size", "first", "last"))
+        found.append(live.join(twice, ["bucket", "whole"], "left_semi").select("doc", "size", "first", "last"))
         if window == 1:
-            found.append(runs.filter("repeats").select("doc", "size", "first", "last"))
+            found.append(live.filter("repeats").select("doc", "size", "first", "last"))
             break
-        mixed = classes.groupBy("bucket").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1").select("bucket")
-        still = classes.join(mixed, "bucket", "left_semi").unionByName(classes.filter("n = 1 and repeats")).select("one.*")
+        still = classes.filter("mixed or (n = 1 and repeats)").select("one.*")
         pieces = written(_cut(pieces, still, depth), "substring-pieces", count)
     return reduce(DataFrame.unionByName, found)
 

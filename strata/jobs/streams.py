@@ -50,7 +50,7 @@ def score_stream(spark: SparkSession, root: str) -> DataFrame:
         "comment": (stream_path(spark, root, "comments"), read_table(spark, root, "comments").schema),
     }
     run = new_run_dir(spark, "score_stream")
-    history = ingest.score_stream(spark, sources, f"{run}/history", f"{run}/landed", f"{run}/checkpoint")
+    history = ingest.score_stream(spark, sources, f"{run}/history", f"{run}/landed", f"{run}/checkpoint", flush=True)
     return scoring.latest_scores(history)
 
 

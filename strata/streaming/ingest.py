@@ -173,16 +173,23 @@ def landed_tables(spark: SparkSession, landed: str) -> tuple[DataFrame, DataFram
     return posts, votes, comments
 
 
+_PROGRESS = "version int, path string, through string, late string"
+
+
 def score_stream(
     spark: SparkSession, sources: dict[str, tuple[str, T.StructType]], history: str, landed: str, checkpoint: str,
-    flush: bool = True, max_files: int | None = None,
+    flush: bool = False, max_files: int | None = None,
 ) -> DataFrame:
-    """Scores complete days as posts, votes and comments arrive, appending to the score history.
+    """Scores complete days as posts, votes and comments arrive, and returns the stored history.
 
-    Each micro-batch lands its events, then scores every day before the latest landed day that
-    is not scored yet, as one window continuing from the stored history. Days must arrive in
-    order (a stored member-day is never reopened). With ``flush`` the last landed day is scored
-    when the stream has caught up. Returns the stored history.
+    A day is complete once every source has delivered an event of a later day; the days complete
+    since the last batch are scored as one window that continues from the stored history. ``flush``
+    also scores what is left when the stream has caught up, for sources that are finished.
+
+    Events of a day that was scored already are landed and their earliest day is noted. When the
+    stream has caught up, the history from that day on is scored again: earlier rows are copied
+    to a new folder, so readers of the old one are not disturbed. A run that stops before then
+    leaves the note for the next one.
     """
     streams = None
     for kind, (path, schema) in sources.items():
@@ -190,37 +197,53 @@ def score_stream(
         streams = s if streams is None else streams.unionByName(s)
     marker = f"{history}_through"
 
-    def scored_through() -> str | None:
+    def note(version: int, path: str, through: str | None = None, late: str | None = None) -> None:
+        spark.createDataFrame([(version, path, through, late)], _PROGRESS).write.mode("append").json(marker)
+
+    def progress() -> tuple[int, str, str | None, str | None]:
+        """Version and folder of the history, the day it reaches, and the earliest day with late events."""
         if not _exists(spark, marker):
-            return None
-        return spark.read.schema("through string").json(marker).agg(F.max("through")).first()[0]
-
-    def score_until(end_day) -> None:
-        done = scored_through()
-        if done is None:
-            first = landed_events(spark, landed).agg(F.min(F.to_date("creationdate"))).first()[0]
-            if first is None:
-                return
-            done = first.isoformat()
-        end = end_day.isoformat()
-        if done >= end:
+            return 0, history, None, None
+        last = spark.read.schema(_PROGRESS).json(marker).groupBy("version").agg(
+            F.max("path").alias("path"), F.max("through").alias("through"), F.min("late").alias("late"))
+        return tuple(last.orderBy(F.desc("version")).first())
+
+    def landed_days() -> tuple[str | None, str | None, str | None]:
+        """First landed day, the day up to which all are complete, and the day after the last."""
+        days = landed_events(spark, landed).groupBy("kind").agg(
+            F.min(F.to_date("creationdate")).alias("first"), F.max(F.to_date("creationdate")).alias("last")
+        ).filter("last IS NOT NULL").collect()
+        if not days:
+            return None, None, None
+        complete = min(d["last"] for d in days).isoformat() if len(days) == len(sources) else None
+        return min(d["first"] for d in days).isoformat(), complete, (max(d["last"] for d in days) + timedelta(days=1)).isoformat()
+
+    def score_until(end: str | None) -> None:
+        version, path, done, _ = progress()
+        done = done or landed_days()[0]
+        if end is None or done is None or done >= end:
             return
         posts, votes, comments = landed_tables(spark, landed)
-        scoring.score_window(spark, posts, votes, comments, f"{done} 00:00:00", f"{end} 00:00:00", history)
-        spark.createDataFrame([(end,)], "through string").write.mode("append").json(marker)
+        scoring.score_window(spark, posts, votes, comments, f"{done} 00:00:00", f"{end} 00:00:00", path)
+        note(version, path, through=end)
 
     def land(batch: DataFrame, epoch: int) -> None:
         land_batch(spark, batch, landed, epoch)
-        # Only days before this batch's latest day can have become complete; a range already
-        # scored is skipped, so the batch's own maximum suffices and no landed history is read.
-        latest = batch.agg(F.max(F.to_date("creationdate"))).first()[0]
-        if latest is not None:
-            score_until(latest)
+        earliest = batch.agg(F.min(F.to_date("creationdate"))).first()[0]
+        version, path, done, _ = progress()
+        if earliest is not None and done is not None and earliest.isoformat() < done:
+            note(version, path, late=earliest.isoformat())
+        score_until(landed_days()[1])
 
     _run(streams, land, checkpoint)
+    version, path, done, late = progress()
+    if late is not None:
+        fresh = f"{history}-{uuid.uuid4().hex[:12]}"
+        before = scoring.read_history(spark, path).filter(F.col("creationdate") < F.lit(late).cast("timestamp_ntz"))
+        scoring.append_new_days(spark, fresh, before)
+        note(version + 1, fresh, through=late)
+        score_until(done)
     if flush:
-        latest = landed_events(spark, landed).agg(F.max(F.to_date("creationdate"))).first()[0]
-        if latest is not None:
-            score_until(latest + timedelta(days=1))
-    out = scoring.read_history(spark, history)
+        score_until(landed_days()[2])
+    out = scoring.read_history(spark, progress()[1])
     return out if out is not None else spark.createDataFrame([], scoring.HISTORY_SCHEMA)

@@ -1,29 +1,38 @@
 """Quality rules for documents: text statistics and n-gram perplexity bands per language.
 
-The language model reads letters, not words: bytes fall into 64 classes (letters without case,
-digits, spaces, marks, and the bytes of characters beyond ASCII), so that a model over runs of
-three classes has at most 2**18 entries per language however large the corpus is. That bound is
-what allows every task to hold the whole model.
+The language model predicts letters: bytes fall into 64 classes (letters without case, digits,
+spaces, marks, and the bytes of characters beyond ASCII), each predicted from the four before it.
+Spark counts the runs of all documents and smooths them in groups that share their last two
+context classes, which hold at most 2**18 runs each. The finished model is a pair of sorted arrays
+per language. It grows with the corpus, so tasks map it into memory as a file and hold only the
+pages they touch.
 """
 
 from __future__ import annotations
 
+import os
+import tempfile
+import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.session import written
 
-ORDER = 3
+ORDER = 5
 _BITS = 6
+#: Runs that a task counts together before it passes them on.
+_HELD = 1 << 21
 
 
 def _classes() -> np.ndarray:
     """Class of each byte: a-z 1 to 26, digits 27, white space 28, marks 29 to 31, others above."""
-    table = np.full(256, 31, np.int64)
+    table = np.full(256, 31, np.int32)
     for b in range(256):
         if chr(b).isascii() and chr(b).isalpha():
             table[b] = ord(chr(b).lower()) - 96
@@ -46,9 +55,16 @@ _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 
 def grams(text: str | None) -> np.ndarray:
-    """The text's runs of three byte classes as numbers, its start marked by two spaces."""
-    row = np.concatenate(([28] * (ORDER - 1), _CLASS[np.frombuffer((text or "").encode(), np.uint8)]))
-    return row[:-2] << 2 * _BITS | row[1:-1] << _BITS | row[2:]
+    """The text's runs of five byte classes as numbers, its start marked by four spaces.
+
+    A run's context comes first, nearest class foremost, and the predicted class last. In sorted
+    order, runs with the same end of their context therefore lie together.
+    """
+    row = np.concatenate((np.full(ORDER - 1, 28, np.int32), _CLASS[np.frombuffer((text or "").encode(), np.uint8)]))
+    n, out = len(row) - ORDER + 1, np.zeros(len(row) - ORDER + 1, np.int32)
+    for at in (*range(ORDER - 2, -1, -1), ORDER - 1):
+        out = out << _BITS | row[at : at + n]
+    return out
 
 
 def statistics(text: str | None) -> tuple[int, int, int, int, int]:
@@ -72,79 +88,171 @@ def statistics(text: str | None) -> tuple[int, int, int, int, int]:
     return len(words), chars, int(np.count_nonzero(_SYMBOL[raw])), len(lines) - len(set(lines)), repeated
 
 
-def _smooth(keys: np.ndarray, counts: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One order of modified Kneser-Ney: probabilities of seen runs, contexts, and their back-off weights."""
-    n = [max(1, int(np.count_nonzero(counts == i))) for i in (1, 2, 3, 4)]
+def _shorter(runs: np.ndarray) -> np.ndarray:
+    """Runs without the farthest class of their context."""
+    return runs >> 2 * _BITS << _BITS | runs & (1 << _BITS) - 1
+
+
+def _discounts(ones: int, twos: int, threes: int, fours: int) -> np.ndarray:
+    """Modified Kneser-Ney discounts of runs seen 0, 1, 2 and more times, from how many were seen 1 to 4 times."""
+    n = [max(1, x) for x in (ones, twos, threes, fours)]
     y = n[0] / (n[0] + 2 * n[1])
-    discount = np.clip([0, 1 - 2 * y * n[1] / n[0], 2 - 3 * y * n[2] / n[1], 3 - 4 * y * n[3] / n[2]], 0.05, [0.05, 0.95, 1.9, 2.9])
-    off = discount[np.minimum(counts, 3)]
-    contexts, at = np.unique(keys >> _BITS, return_inverse=True)
-    total = np.bincount(at, counts)
-    weight = np.bincount(at, off) / total
-    return (counts - off) / total[at] + weight[at] * lower, contexts, weight
-
-
-class LanguageModel:
-    """Modified Kneser-Ney over byte classes, in one sorted array of keys and one of values per order."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray):
-        order = np.argsort(keys)
-        tables = [(keys[order], counts[order])]
-        for size in range(ORDER - 1, 0, -1):  # lower orders count the different runs a suffix ends
-            tables.append(np.unique(tables[-1][0] & ((1 << size * _BITS) - 1), return_counts=True))
-        self._levels: list[tuple[np.ndarray, ...]] = []
-        seen, chance = np.zeros(1, np.int64), np.full(1, 1 / (1 << _BITS))
-        for size, (key, count) in enumerate(reversed(tables), 1):
-            suffix = key & ((1 << (size - 1) * _BITS) - 1)
-            chance, contexts, weight = _smooth(key, count, chance[np.searchsorted(seen, suffix)])
-            seen = key
-            self._levels.append((key, np.log(chance), contexts, np.log(weight)))
-
-    def log_chances(self, keys: np.ndarray, size: int = ORDER) -> np.ndarray:
-        """Natural logarithm of each run's last class given those before it."""
-        if not size:
-            return np.full(len(keys), -_BITS * np.log(2))
-        key, value, contexts, weight = self._levels[size - 1]
-        at = np.minimum(np.searchsorted(key, keys), len(key) - 1)
-        out, missing = value[at], np.flatnonzero(key[at] != keys)
-        if len(missing):
-            rest = keys[missing]
-            back = np.minimum(np.searchsorted(contexts, rest >> _BITS), len(contexts) - 1)
-            known = contexts[back] == rest >> _BITS
-            lower = self.log_chances(rest & ((1 << (size - 1) * _BITS) - 1), size - 1)
-            out[missing] = lower + np.where(known, weight[back], 0.0)
-        return out
+    return np.clip([0, 1 - 2 * y * n[1] / n[0], 2 - 3 * y * n[2] / n[1], 3 - 4 * y * n[3] / n[2]], [0, 0.05, 0.05, 0.05], [0, 0.95, 1.9, 2.9])
+
+
+def _seen(counts: np.ndarray) -> list[int]:
+    return np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist()
+
+
+def _tables(runs: np.ndarray, counts: np.ndarray, least: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Sorted runs and counts per order, longest first. Shorter ones count the different runs that they end."""
+    tables = [(runs, counts)]
+    for _ in range(ORDER - least):
+        tables.append(np.unique(_shorter(tables[-1][0]), return_counts=True))
+    return tables
+
+
+def _pair_chances(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Chance of a class after another one, for all pairs of a language."""
+    chance = np.full(1 << _BITS, 1 / (1 << _BITS))
+    singles = np.bincount(pairs & (1 << _BITS) - 1, minlength=1 << _BITS)
+    table = np.zeros((1 << _BITS, 1 << _BITS), np.int64)
+    table.flat[pairs] = counts
+    for level in (singles[None], table):
+        discounts = _discounts(*_seen(level[level > 0]))
+        off, total = discounts[np.minimum(level, 3)], np.maximum(level.sum(axis=1, keepdims=True), 1)
+        chance = (level - off + off.sum(axis=1, keepdims=True) * chance) / total
+    return chance.ravel()
+
+
+def _chances(runs: np.ndarray, counts: np.ndarray, discounts: dict[int, np.ndarray], pairs: np.ndarray) -> np.ndarray:
+    """Chance of each run's last class given its context, judged without one occurrence of the run.
+
+    Without that, a text of rare letters would look likely because the model has read it.
+    """
+    levels, names, own = [], runs, np.ones(len(runs), np.int64)
+    for size, (known, n) in zip(range(ORDER, 2, -1), _tables(runs, counts, 3)):
+        off = discounts[size]
+        context = np.unique(known >> _BITS, return_inverse=True)[1]
+        total, held = np.bincount(context, n), np.bincount(context, off[np.minimum(n, 3)])
+        at = np.searchsorted(known, names)
+        before, left = n[at], n[at] - own
+        rest = held[context[at]] - off[np.minimum(before, 3)] + off[np.minimum(left, 3)]
+        levels.append((left - off[np.minimum(left, 3)], rest, total[context[at]] - own))
+        names, own = _shorter(names), own * (before == 1)
+    chance = pairs[names]
+    for kept, rest, total in reversed(levels):
+        chance = np.where(total > 0, (kept + rest * chance) / np.maximum(total, 1), chance)
+    return chance
 
 
 def count_grams(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> DataFrame:
     """How often each run of byte classes occurs per language, over all texts (``lang``, ``gram``, ``n``)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str | None, tuple[np.ndarray, np.ndarray]] = {}
+        fresh: dict[str | None, list[np.ndarray]] = {}
+
+        def merge() -> None:
+            for lang, parts in fresh.items():
+                runs, n = np.unique(np.concatenate(parts), return_counts=True)
+                if lang in held:
+                    both = np.concatenate((held[lang][0], runs))
+                    runs, at = np.unique(both, return_inverse=True)
+                    n = np.bincount(at, np.concatenate((held[lang][1], n))).astype(np.int64)
+                held[lang] = runs, n
+            fresh.clear()
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            for lang, (runs, n) in held.items():
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(runs), pa.string()), pa.array(runs), pa.array(n)], ["lang", "gram", "n"])
+            held.clear()
+
+        size = 0
         for batch in batches:
-            counts: dict[str | None, np.ndarray] = {}
             for lang, text in zip(batch.column(0), batch.column(1)):
-                found = np.bincount(grams(text.as_py()), minlength=0)
-                total = counts.setdefault(lang.as_py(), np.zeros(1 << ORDER * _BITS, np.int64))
-                total[: len(found)] += found
-            for lang, total in counts.items():
-                seen = np.flatnonzero(total)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(seen), pa.string()), pa.array(seen), pa.array(total[seen])], ["lang", "gram", "n"]
-                )
+                fresh.setdefault(lang.as_py(), []).append(grams(text.as_py()))
+                size += len(fresh[lang.as_py()][-1])
+                if size > _HELD:
+                    merge()
+                    size = 0
+                    if sum(len(runs) for runs, _ in held.values()) > _HELD:
+                        yield from counted()
+        merge()
+        yield from counted()
 
     slim = docs.select(F.col(lang_col).cast("string"), text_col)
-    return slim.mapInArrow(run, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-
-
-def train(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> dict[str | None, LanguageModel]:
-    """A language model per language, from the counts of all documents."""
-    counts = count_grams(docs, lang_col, text_col).toArrow()
-    langs = counts.column("lang").to_pylist()
-    keys, n = (counts.column(c).to_numpy() for c in ("gram", "n"))
-    places: dict[str | None, list[int]] = {}
-    for i, lang in enumerate(langs):
-        places.setdefault(lang, []).append(i)
-    return {lang: LanguageModel(keys[at], n[at]) for lang, at in places.items()}
+    return slim.mapInArrow(run, "lang string, gram int, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+
+
+@lru_cache(maxsize=2)
+def _mapped(name: str, kind: str) -> np.ndarray:
+    return np.memmap(SparkFiles.get(name), kind, "r")
+
+
+class LanguageModels:
+    """Modified Kneser-Ney models of the languages of ``docs``, in files that every executor fetches."""
+
+    def __init__(self, docs: DataFrame, lang_col: str = "lang", text_col: str = "text"):
+        context = F.shiftright("gram", 3 * _BITS)
+        groups = written(
+            count_grams(docs, lang_col, text_col).groupBy("lang", context.alias("context"))
+            .agg(F.array_sort(F.collect_list(F.struct("gram", "n"))).alias("runs")),
+            "language-runs",
+        )
+
+        def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            for batch in batches:
+                for lang, context, runs in zip(*batch.columns):
+                    yield lang.as_py(), context.as_py(), *(c.to_numpy() for c in runs.values.flatten())
+
+        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for lang, _, runs, counts in unpacked(batches):
+                *tables, (pairs, _) = _tables(runs, counts, 2)
+                facts = [(lang, size, i, n) for size, (_, c) in zip((5, 4, 3), tables) for i, n in enumerate(_seen(c))]
+                facts += [(lang, 2, int(pair), 1) for pair in pairs]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*facts), (pa.string(), *[pa.int64()] * 3))], ["lang", "size", "key", "n"])
+
+        facts: dict[str | None, dict[int, dict[int, int]]] = {}
+        sums = groups.mapInArrow(tally, "lang string, size bigint, key bigint, n bigint").groupBy("lang", "size", "key").agg(F.sum("n").alias("n"))
+        for lang, size, key, n in sums.collect():
+            facts.setdefault(lang, {}).setdefault(size, {})[key] = n
+        discounts = {lang: {size: _discounts(*(f[size][i] for i in range(4))) for size in (3, 4, 5)} for lang, f in facts.items()}
+        pairs = {lang: _pair_chances(*(np.array(list(x), np.int64) for x in (f[2], f[2].values()))) for lang, f in facts.items()}
+
+        def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for lang, context, runs, counts in unpacked(batches):
+                logs = np.log(_chances(runs, counts, discounts[lang], pairs[lang])).astype(np.float32)
+                columns = [pa.array([x], t) for x, t in ((lang, pa.string()), (context, pa.int32()), (runs.tobytes(), pa.binary()), (logs.tobytes(), pa.binary()))]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "context", "runs", "logs"])
+
+        sizes = sorted(groups.select("lang", "context", F.size("runs")).collect(), key=lambda r: (r[0] is not None, r[0] or "", r[1]))
+        ends = np.cumsum([0, *(r[2] for r in sizes)]).tolist()
+        starts = {(r[0], r[1]): start for r, start in zip(sizes, ends)}
+        self._spans: dict[str | None, tuple[int, int]] = {}
+        for r, start, end in zip(sizes, ends, ends[1:]):
+            self._spans[r[0]] = self._spans.get(r[0], (start, end))[0], end
+        folder, run = tempfile.mkdtemp(prefix="strata-language-"), uuid.uuid4().hex[:12]
+        self._names = f"runs-{run}.bin", f"logs-{run}.bin"
+        files = [np.memmap(os.path.join(folder, n), kind, "w+", shape=max(1, ends[-1])) for n, kind in zip(self._names, ("<i4", "<f4"))]
+        smoothed = written(groups.mapInArrow(smooth, "lang string, context int, runs binary, logs binary"), "language-model")
+        for row in smoothed.toLocalIterator():  # one group of at most 2**18 runs at a time
+            start = starts[row["lang"], row["context"]]
+            for file, data in zip(files, (row["runs"], row["logs"])):
+                part = np.frombuffer(data, file.dtype)
+                file[start : start + len(part)] = part
+        for file, name in zip(files, self._names):
+            file.flush()
+            docs.sparkSession.sparkContext.addFile(os.path.join(folder, name))
+
+    def surprise(self, lang: str | None, text: str | None) -> float:
+        """Mean negative log-likelihood per byte of a text that the models have counted; zero if it is empty."""
+        found = grams(text)
+        if not len(found):
+            return 0.0
+        runs, logs = (_mapped(n, kind)[slice(*self._spans[lang])] for n, kind in zip(self._names, ("<i4", "<f4")))
+        different, n = np.unique(found, return_counts=True)
+        return -float(logs[np.searchsorted(runs, different)].astype(float) @ n) / len(found)
 
 
 def assess(
@@ -170,7 +278,7 @@ def assess(
     A null text has no words and fails; documents without a language share a model and a band.
     Whole texts count, repeated rows stay, an empty table gives an empty result.
     """
-    models = docs.sparkSession.sparkContext.broadcast(train(docs, lang_col, text_col))
+    models = LanguageModels(docs, lang_col, text_col)
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,8 +286,7 @@ def assess(
             rows, surprise = [], []
             for lang, text in zip(batch.column(1), batch.column(2)):
                 rows.append(statistics(text.as_py()))
-                runs = grams(text.as_py())
-                surprise.append(-float(models.value[lang.as_py()].log_chances(runs).mean()) if len(runs) else 0.0)
+                surprise.append(models.surprise(lang.as_py(), text.as_py()))
             numbers = np.array(rows, np.int64).reshape(-1, len(names))
             columns = [*batch.columns[:2], *map(pa.array, numbers.T.copy()), pa.array(surprise, pa.float64())]
             yield pa.RecordBatch.from_arrays(columns, ["id", "lang", *names, "surprise"])

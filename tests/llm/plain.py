@@ -1,6 +1,7 @@
 """Slow, plain versions of the operators, to compare with on small tables."""
 
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -105,3 +106,39 @@ def statistics(text):
     count = Counter(windows)
     covered = {i + j for i, w in enumerate(windows) if count[w] > 1 for j in range(3)}
     return len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)), len(covered)
+
+
+def surprise(texts, classes, order=5, symbols=64):
+    """Mean surprise of each text under modified Kneser-Ney models that leave out the run being judged."""
+    out = {}
+    for lang in {lang for lang, _ in texts}:
+        seen = {size: Counter() for size in range(1, order + 1)}
+        rows = [(i, [28] * (order - 1) + classes(text)) for i, (name, text) in enumerate(texts) if name == lang]
+        windows = {i: [tuple(row[a : a + order]) for a in range(len(row) - order + 1)] for i, row in rows}
+        for found in windows.values():
+            seen[order].update(found)
+        for size in range(order - 1, 0, -1):
+            seen[size].update(run[1:] for run in seen[size + 1])
+        discount, total, held = {}, Counter(), Counter()
+        for size, counts in seen.items():
+            n = [max(1, sum(c == i for c in counts.values())) for i in (1, 2, 3, 4)]
+            y = n[0] / (n[0] + 2 * n[1])
+            raw = [i - (i + 1) * y * n[i] / n[i - 1] for i in (1, 2, 3)]
+            discount[size] = [0, *(min(max(d, 0.05), top) for d, top in zip(raw, (0.95, 1.9, 2.9)))]
+            for run, c in counts.items():
+                total[run[:-1]] += c
+                held[run[:-1]] += discount[size][min(c, 3)]
+
+        def chance(run, own):
+            if not run:
+                return 1 / symbols
+            off, c = discount[len(run)], seen[len(run)][run]
+            own = own and len(run) > 2
+            lower = chance(run[1:], own and c == 1)
+            left, rest = c - own, total[run[:-1]] - own
+            mass = held[run[:-1]] - off[min(c, 3)] + off[min(left, 3)]
+            return (left - off[min(left, 3)] + mass * lower) / rest if rest else lower
+
+        for i, found in windows.items():
+            out[i] = -sum(math.log(chance(run, True)) for run in found) / max(1, len(found))
+    return [out[i] for i in range(len(texts))]

@@ -131,17 +131,19 @@ def test_quality_statistics(spark, docs):
         assert not (r["kept"] and r["base_failed"])
 
 
-def test_language_model_is_a_distribution_and_rejects_noise(spark):
+def test_surprise_equals_a_plain_model(spark, docs):
+    data = [*docs, (901, "Tea, tea and more tea.", None, "en", 0), (902, "tee", None, "xx", 0)]
+    want = plain.surprise([(d[3], d[1]) for d in data], lambda text: quality._CLASS[list((text or "").encode())].tolist())
+    got = quality.assess(spark.createDataFrame(data, DOCS), id_col="doc_id").collect()
+    assert sorted((r["id"], r["surprise"]) for r in got) == [(i, pytest.approx(s, abs=1e-5)) for i, s in sorted(zip((d[0] for d in data), want))]
+
+
+def test_noise_is_rejected(spark):
     rng = random.Random(2)
     text = lambda: " ".join(rng.choice(["the", "river", "runs", "north", "under", "old", "stone", "bridges"]) + str(rng.choice("  ,.")) for _ in range(90))
     data = [(i, text(), "s", "en", 0) for i in range(60)]
     data.append((99, " ".join("".join(rng.choices("qxzjkvw%&#0", k=5)) for _ in range(90)), "s", "en", 0))
-    df = spark.createDataFrame(data, DOCS)
-    model = quality.train(df)["en"]
-    context = quality.grams("th")[-1] << 6 & (1 << 18) - 1
-    total = sum(math.exp(model.log_chances(quality.np.array([context | c]))[0]) for c in range(64))
-    assert total == pytest.approx(1)
-    assert {r["id"] for r in quality.assess(df, margin=0.6).collect() if not r["kept"]} == {99}
+    assert {r["id"] for r in quality.assess(spark.createDataFrame(data, DOCS)).collect() if not r["kept"]} == {99}
 
 
 def test_mix(spark, docs):

@@ -260,7 +260,7 @@ def assess(
     min_words: int = 50,
     max_repeat_percent: int = 50,
     spread: float = 12.0,
-    margin: float = 1.5,
+    margin: float = 0.75,
     id_col: str = "doc_id",
     lang_col: str = "lang",
     text_col: str = "text",

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.columns import five_year_eras
 from strata.operators import archive as arc
 from strata.session import new_run_dir
-from strata.sources import read_tables
+from strata.sources import read_tables, snapshot_copy
 
 ARCHIVE_ERAS = five_year_eras(2005, 4, 5, "to")
 HISTOGRAM_ERAS = five_year_eras(2005, 4, 5, "–")  # labels such as '2005–2010' (en dash)
@@ -75,6 +77,20 @@ def archive_era_check(spark: SparkSession, root: str) -> DataFrame:
     return built.unionByName(dropped).select("state", "table_name", "repeated_ids", "misplaced_rows")
 
 
+def archive_copies_check(spark: SparkSession, root: str) -> DataFrame:
+    """Copies users and badges whole, as the archive does, and compares the copies with their tables."""
+    checks = []
+    for name, table in read_tables(spark, root, arc.FORUM_COPIES).items():
+        copy = snapshot_copy(table, new_run_dir(spark, f"copy_{name}"))
+        checks.append(arc.copy_check(table, copy).select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, checks)
+
+
+ARCHIVE_COPIES_CHECK_SQL = """
+SELECT 'users' AS table_name, count(*) AS source_rows, count(*) AS copy_rows, 0::BIGINT AS missing_rows, 0::BIGINT AS extra_rows FROM users
+UNION ALL SELECT 'badges', count(*), count(*), 0, 0 FROM badges
+"""
+
 ERA_COUNTS_SQL = """
 SELECT CASE WHEN lastactivitydate >= TIMESTAMP '2005-01-01' AND lastactivitydate < TIMESTAMP '2010-01-01' THEN '2005–2010'
             WHEN lastactivitydate >= TIMESTAMP '2010-01-01' AND lastactivitydate < TIMESTAMP '2015-01-01' THEN '2010–2015'

@@ -66,6 +66,12 @@ def erase_user_leftovers(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def erase_user_orphan_check(spark: SparkSession, root: str) -> DataFrame:
+    """Orphan rows per declared key before and after erasing the members; none are new."""
+    tables, _, steps = _member_erasure(spark, root)
+    return erasure.orphan_check(tables, steps, FORUM_FKS)
+
+
 RETENTION_ORDER = (
     ("comments", "postid"), ("votes", "postid"), ("postlinks", "postid"), ("postlinks", "relatedpostid"),
     ("tags", "wikipostid"), ("tags", "excerptpostid"), ("posts", "id"),
@@ -158,3 +164,14 @@ steps(step, table_name, column_name) AS (VALUES
 SELECT s.step, s.table_name, s.column_name, count(l.step) AS rows_removed
 FROM steps s LEFT JOIN lab l ON l.step = s.step GROUP BY s.step, s.table_name, s.column_name
 """
+
+_KEPT = "SELECT * FROM {t} WHERE id NOT IN (SELECT id FROM lab WHERE table_name = '{t}' AND step IS NOT NULL)"
+
+ERASE_USER_ORPHAN_CHECK_SQL = f"WITH {_MEMBER_LABELS}\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{k.child}' AS child_table, '{k.column}' AS child_column, '{k.parent}' AS parent_table,
+  (SELECT count(*) FROM {k.child} WHERE {k.column} NOT IN (SELECT id FROM {k.parent})) AS orphans_before,
+  (SELECT count(*) FROM ({_KEPT.format(t=k.child)}) WHERE {k.column} NOT IN (SELECT id FROM ({_KEPT.format(t=k.parent)}))) AS orphans_after,
+  (SELECT count(*) FROM ({_KEPT.format(t=k.child)})
+   WHERE {k.column} IN (SELECT id FROM lab WHERE table_name = '{k.parent}' AND step IS NOT NULL)) AS new_orphans"""
+    for k in FORUM_FKS
+)

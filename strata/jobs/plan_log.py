@@ -5,7 +5,9 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from strata.jobs import batching
 from strata.plans import plan_log
 from strata.sources import read_table
 
@@ -35,6 +37,20 @@ def spill_threshold_fit(spark: SparkSession, root: str) -> DataFrame:
     return plan_log.spill_threshold_fit(plan_log.sort_node_report(_nodes(spark, root)))
 
 
+def plan_log_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Logged plans that do not parse, to be captured again."""
+    return plan_log.rejects(read_table(spark, root, "exec_plans")).select("grouping", "plan_type", "creationdate", "plan")
+
+
+def sort_footprint_actual(spark: SparkSession, root: str) -> DataFrame:
+    """Measured and estimated sort size per batch level beside the methods and space of executed sorts."""
+    fields = (*plan_log.NODE_FIELDS, plan_log.SORT_SPACE)
+    nodes = plan_log.flatten_json_tree(read_table(spark, root, "exec_plans"), KEEP, fields=fields)
+    sorts = nodes.filter(F.col("node_type").isin(*plan_log.SORT_NODES))
+    sized = sorts.withColumn("estimated_bytes", F.col("plan_rows") * F.col("plan_width"))
+    return plan_log.sort_space(sized, batching.sort_footprint(spark, root))
+
+
 _NODES = """
 src AS (SELECT grouping, plan_type, creationdate, plan FROM exec_plans
         WHERE json_valid(plan) AND json_type(plan::JSON) = 'ARRAY'),
@@ -79,3 +95,20 @@ SELECT CASE WHEN (SELECT count(*) FROM train) > 0 THEN (SELECT t FROM best) END
        (SELECT count(*) FROM train WHERE disk) AS disk_nodes,
        CASE WHEN (SELECT count(*) FROM train) > 0 THEN (SELECT errors FROM best) ELSE 0 END AS errors
 """
+
+PLAN_LOG_REJECTS_SQL = """
+SELECT grouping, plan_type, creationdate, plan FROM exec_plans
+WHERE NOT coalesce(json_valid(plan) AND json_type(CASE WHEN json_valid(plan) THEN plan END) = 'ARRAY', false)
+"""
+
+SORT_FOOTPRINT_ACTUAL_SQL = f"""WITH RECURSIVE {_NODES},
+fp AS ({batching.SORT_FOOTPRINT_SQL}),
+used AS (SELECT grouping, plan_type, node ->> 'Sort Method' AS sort_method, node ->> 'Sort Space Type' AS sort_space_type,
+                CAST(node ->> 'Sort Space Used' AS BIGINT) * 1024 AS space
+         FROM nodes WHERE plan_type = 'actual' AND node ->> 'Node Type' IN ('Sort', 'Incremental Sort')),
+est AS (SELECT grouping, max(estimated_bytes) AS estimated_bytes FROM sorts WHERE plan_type = 'estimated' GROUP BY grouping)
+SELECT fp.grouping, fp.bytes AS footprint_bytes, any_value(est.estimated_bytes) AS estimated_bytes, fp.budget_bytes,
+       used.sort_method, used.sort_space_type, count(used.grouping) AS sorts, max(used.space) AS max_space_bytes
+FROM fp LEFT JOIN est ON est.grouping = fp.grouping LEFT JOIN used ON used.grouping = fp.grouping
+GROUP BY fp.grouping, fp.bytes, fp.budget_bytes, used.sort_method, used.sort_space_type
+"""

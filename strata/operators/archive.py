@@ -116,6 +116,18 @@ def write_archive(
     return archive
 
 
+def copy_check(source: DataFrame, copy: DataFrame) -> DataFrame:
+    """source_rows, copy_rows, missing_rows and extra_rows of a copy, rows matched one to one by all columns."""
+    sides = source.withColumn("_n", F.lit(1)).unionByName(copy.withColumn("_n", F.lit(-1)))
+    rows = sides.groupBy(*source.columns).agg(F.count_if(F.col("_n") == 1).alias("_s"), F.count_if(F.col("_n") == -1).alias("_c"))
+    total = lambda x: F.coalesce(F.sum(x), F.lit(0)).cast("bigint")
+    return rows.agg(
+        total(F.col("_s")).alias("source_rows"), total(F.col("_c")).alias("copy_rows"),
+        total(F.greatest(F.col("_s") - F.col("_c"), F.lit(0))).alias("missing_rows"),
+        total(F.greatest(F.col("_c") - F.col("_s"), F.lit(0))).alias("extra_rows"),
+    )
+
+
 def read_archive(spark: SparkSession, path: str, schemas: Mapping[str, T.StructType]) -> dict[str, DataFrame]:
     out = {}
     for name, schema in schemas.items():

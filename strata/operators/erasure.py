@@ -14,12 +14,14 @@ Nothing here changes its input: survivors are written to a new folder.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from typing import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.columns import with_one_row
+from strata.operators.integrity import fk_orphans
 from strata.session import run_concurrently
 from strata.sources.forum import ForeignKey
 
@@ -138,6 +140,24 @@ def survivors(tables: Mapping[str, DataFrame], steps: Sequence[Step]) -> dict[st
     return out
 
 
+def orphan_check(tables: Mapping[str, DataFrame], steps: Sequence[Step], fks: Sequence[ForeignKey]) -> DataFrame:
+    """Orphan rows per declared key before and after the erasure, and those that it made.
+
+    Returns child_table, child_column, parent_table, orphans_before, orphans_after (among the
+    survivors) and new_orphans (surviving rows that name an erased row).
+    """
+    kept, name = survivors(tables, steps), ["child_table", "child_column", "parent_table"]
+    before = fk_orphans(tables, fks).select(*name, F.col("orphan_rows").alias("orphans_before"))
+    after = fk_orphans(kept, fks).select(*name, F.col("orphan_rows").alias("orphans_after"))
+    labelled = labelled_tables(tables, steps)
+    counts = []
+    for fk in fks:
+        gone = labelled[fk.parent].filter("_step is not null").select(F.col(fk.parent_column).alias(fk.column))
+        left = kept[fk.child].select(fk.column).join(gone, fk.column, "left_semi").agg(F.count(F.lit(1)).alias("new_orphans"))
+        counts.append(left.select(*(F.lit(x).alias(n) for x, n in zip((fk.child, fk.column, fk.parent), name)), "new_orphans"))
+    return before.join(after, name).join(reduce(DataFrame.unionByName, counts), name)
+
+
 def write_survivors(
     spark: SparkSession, tables: Mapping[str, DataFrame], steps: Sequence[Step], out: str
 ) -> DataFrame:

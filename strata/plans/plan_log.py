@@ -30,8 +30,9 @@ NODE_FIELDS: tuple[tuple[str, str, T.DataType], ...] = (
     ("Sort Method", "sort_method", T.StringType()),
     ("Sort Space Type", "sort_space_type", T.StringType()),
 )
+SORT_SPACE = ("Sort Space Used", "sort_space_kb", T.LongType())
 _NODE_SCHEMA = T.StructType(
-    [T.StructField(k, t) for k, _, t in NODE_FIELDS] + [T.StructField("Plans", T.ArrayType(T.StringType()))]
+    [T.StructField(k, t) for k, _, t in (*NODE_FIELDS, SORT_SPACE)] + [T.StructField("Plans", T.ArrayType(T.StringType()))]
 )
 _DOC_SCHEMA = T.ArrayType(T.StringType())
 
@@ -46,10 +47,42 @@ def unparsed_rows(df: DataFrame, json_col: str = "plan") -> DataFrame:
     return parsed_documents(df, json_col).agg(F.count_if(F.col("_doc").isNull()).alias("unparsed_rows"))
 
 
+def rejects(df: DataFrame, json_col: str = "plan") -> DataFrame:
+    """Log rows whose text as a whole is not one valid JSON array, unchanged.
+
+    The parser stops after the first value and would miss what follows it. The text is therefore
+    parsed inside an array, where it has to be the only element, and inside an object, where the
+    field after it has to be found.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    text = F.col(json_col)
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _DOC_SCHEMA, strict)
+    followed = F.from_json(F.concat(F.lit('{"a":'), text, F.lit(',"b":1}')), "a string, b int", strict)
+    good = (F.size(alone) == 1) & text.rlike(r"^[ \t\r\n]*\[") & (followed["b"] == 1)
+    return df.filter(~F.coalesce(good, F.lit(False)))
+
+
+def sort_space(executed: DataFrame, footprint: DataFrame) -> DataFrame:
+    """The measured and the estimated sort size per batch level beside the sorts that ran.
+
+    ``executed`` has the sort nodes with ``sort_space_kb``, ``footprint`` one row per level. Returns a
+    row per level, sort method and space type; a level without executed sorts has one with 0 sorts.
+    """
+    estimates = executed.filter("plan_type = 'estimated'").groupBy("grouping").agg(F.max("estimated_bytes").alias("estimated_bytes"))
+    ran = executed.filter("plan_type = 'actual'").groupBy("grouping", "sort_method", "sort_space_type").agg(
+        F.count(F.lit(1)).alias("sorts"), (F.max("sort_space_kb") * 1024).alias("max_space_bytes")
+    )
+    return footprint.join(estimates, "grouping", "left").join(ran, "grouping", "left").select(
+        "grouping", F.col("bytes").alias("footprint_bytes"), "estimated_bytes", "budget_bytes", "sort_method", "sort_space_type",
+        F.coalesce("sorts", F.lit(0)).cast("bigint").alias("sorts"), "max_space_bytes",
+    )
+
+
 def flatten_json_tree(
-    df: DataFrame, keep: Sequence[str], json_col: str = "plan", root_key: str = "Plan", children_key: str = "Plans"
+    df: DataFrame, keep: Sequence[str], json_col: str = "plan", root_key: str = "Plan", children_key: str = "Plans",
+    fields: Sequence[tuple[str, str, T.DataType]] = NODE_FIELDS,
 ) -> DataFrame:
-    """One row per plan node: ``keep`` columns, level (0 for roots), and the node attributes."""
+    """One row per plan node: ``keep`` columns, level (0 for roots), and the node attributes ``fields``."""
     docs = parsed_documents(df, json_col).filter(F.col("_doc").isNotNull())
     depth = docs.agg(F.max(F.size(F.split(F.col(json_col), f'"{children_key}"', -1)) - 1)).first()[0] or 0
     node_t = "struct<node:string,level:int,open:boolean>"
@@ -69,7 +102,7 @@ def flatten_json_tree(
         rows = rows.select(*keep, F.explode(step).alias("n")).select(*keep, "n.node", "n.level", "n.open")
     parsed = rows.select(*keep, "level", F.from_json("node", _NODE_SCHEMA).alias("p"))
     return parsed.select(*keep, F.col("level").cast("int").alias("level"),
-                         *[F.col("p")[k].alias(name) for k, name, _ in NODE_FIELDS])
+                         *[F.col("p")[k].alias(name) for k, name, _ in fields])
 
 
 def sort_node_report(nodes: DataFrame, work_mem: int = WORK_MEM_BYTES) -> DataFrame:

@@ -13,8 +13,8 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def snapshot_copy(df: DataFrame, path: str) -> DataFrame:
-    """A full, unpartitioned copy of a table at ``path``, read back from there."""
-    df.write.mode("overwrite").parquet(path)
+    """A full, unpartitioned copy of a table in the new folder ``path``, read back from there."""
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

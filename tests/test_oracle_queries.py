@@ -17,6 +17,7 @@ from strata.jobs import (
     maxima,
     milestones,
     plan_log,
+    posts,
     scoring,
     segments,
     streams,
@@ -26,7 +27,7 @@ from strata.operators.layouts import LayoutError
 
 JOBS = [
     (m, name)
-    for m in (segments, maxima, layouts, erasure, archive, integrity, milestones, batching, plan_log, scoring, streams)
+    for m in (segments, maxima, layouts, erasure, archive, integrity, milestones, batching, plan_log, posts, scoring, streams)
     for name in dir(m)
     if name.endswith("_SQL") and not name.startswith("_") and callable(getattr(m, name[:-4].lower(), None))
 ]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from builders import table, ts
 from strata.functions.columns import five_year_eras
 from strata.operators import archive, batching, erasure, layouts, maxima, milestones, segments
+from strata.plans import plan_log
 from strata.sources import FORUM_FKS
 
 
@@ -168,3 +169,10 @@ def test_global_row_number_is_dense_and_ordered(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k")).repartition(13)
     got = global_row_number(df, ["k"]).collect()
     assert sorted((r["rn"], r["k"]) for r in got) == [(i + 1, i) for i in range(5000)]
+
+
+def test_only_whole_json_arrays_are_accepted_plans(spark):
+    good = ["[]", ' [{"Plan": {"a": [1, "]"]}}] \n', "[[1],[2]]"]
+    bad = [None, "", "[1", "[1] x", "[1],[2]", "[1]],[[2]", '[1],"b":1} x', "{}", "1", '"[1]"', "['a']", "null"]
+    df = spark.createDataFrame([(p,) for p in good + bad], "plan string")
+    assert sorted(map(str, (r["plan"] for r in plan_log.rejects(df).collect()))) == sorted(map(str, bad))

@@ -1,7 +1,9 @@
 """Quality rules for documents: text statistics and n-gram perplexity bands per language.
 
 The language model predicts letters: bytes fall into 64 classes (letters without case, digits,
-spaces, marks, and the bytes of characters beyond ASCII), each predicted from the four before it.
+spaces, marks, symbols one by one, and the bytes of characters beyond ASCII), each predicted from
+the four before it. A text's surprise counts per letter or digit: symbols strewn between the words
+then add to it, while a mean over all bytes would be lowered by those that are easy to predict.
 Spark counts the runs of all documents and smooths them in groups that share their last two
 context classes, which hold at most 2**18 runs each. The finished model is a pair of sorted arrays
 per language. It grows with the corpus, so tasks map it into memory as a file and hold only the
@@ -28,10 +30,11 @@ ORDER = 5
 _BITS = 6
 #: Runs that a task counts together before it passes them on.
 _HELD = 1 << 21
+_SYMBOLS = b"#*$%&|<>"
 
 
 def _classes() -> np.ndarray:
-    """Class of each byte: a-z 1 to 26, digits 27, white space 28, marks 29 to 31, others above."""
+    """Class of each byte: a-z 1 to 26, digits 27, white space 28, marks 29 to 31, symbols 32 to 39, others above."""
     table = np.full(256, 31, np.int32)
     for b in range(256):
         if chr(b).isascii() and chr(b).isalpha():
@@ -42,16 +45,18 @@ def _classes() -> np.ndarray:
             table[b] = 28
         elif b in b".,;:!?'\"()-":
             table[b] = 29
+        elif b in _SYMBOLS:
+            table[b] = 32 + _SYMBOLS.index(b)
         elif 33 <= b < 127:
             table[b] = 30
         elif b > 127:
-            table[b] = 32 + b % 32
+            table[b] = 40 + b % 24
     return table
 
 
 _CLASS = _classes()
 _SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
-_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
+_SYMBOL = np.isin(np.arange(256), list(_SYMBOLS))
 
 
 def grams(text: str | None) -> np.ndarray:
@@ -246,34 +251,35 @@ class LanguageModels:
             docs.sparkSession.sparkContext.addFile(os.path.join(folder, name))
 
     def surprise(self, lang: str | None, text: str | None) -> float:
-        """Mean negative log-likelihood per byte of a text that the models have counted; zero if it is empty."""
+        """Negative log-likelihood of a text that the models have counted, per letter or digit; zero if it is empty."""
         found = grams(text)
         if not len(found):
             return 0.0
         runs, logs = (_mapped(n, kind)[slice(*self._spans[lang])] for n, kind in zip(self._names, ("<i4", "<f4")))
         different, n = np.unique(found, return_counts=True)
-        return -float(logs[np.searchsorted(runs, different)].astype(float) @ n) / len(found)
+        last = different & (1 << _BITS) - 1
+        letters = int(n[(last < 28) | (last >= 40)].sum())
+        return -float(logs[np.searchsorted(runs, different)].astype(float) @ n) / max(1, letters)
 
 
 def assess(
     docs: DataFrame,
     min_words: int = 50,
     max_repeat_percent: int = 50,
-    spread: float = 12.0,
-    margin: float = 0.75,
+    spread: float = 5.0,
     id_col: str = "doc_id",
     lang_col: str = "lang",
     text_col: str = "text",
 ) -> DataFrame:
     """Text statistics, perplexity and verdict per document.
 
-    Returns ``id``, ``lang``, the five counts of :func:`statistics`, ``surprise`` (mean negative
-    log-likelihood per byte, the logarithm of the perplexity), ``base_failed`` and ``kept``. A
+    Returns ``id``, ``lang``, the five counts of :func:`statistics`, ``surprise`` (negative
+    log-likelihood per letter or digit, the logarithm of the perplexity), ``base_failed`` and ``kept``. A
     document fails the base rules with fewer than ``min_words`` words or more than
     ``max_repeat_percent`` percent of them in repeated windows. Others are kept if their surprise
     lies in their language's band: from the first quartile to the third, widened on each side by
-    ``spread`` times their distance, and at least by ``margin``. Each different score counts once
-    in the quartiles, so copies don't narrow the band.
+    ``spread`` times their distance. Each different score counts once in the quartiles, so copies
+    don't narrow the band.
 
     A null text has no words and fails; documents without a language share a model and a band.
     Whole texts count, repeated rows stay, an empty table gives an empty result.
@@ -305,7 +311,7 @@ def assess(
     bands = (
         scores.filter(~F.col("base_failed")).select("lang", "surprise").distinct().groupBy("lang")
         .agg(quartile(0.25).alias("low"), quartile(0.75).alias("high"))
-        .withColumn("room", F.greatest(F.lit(margin), spread * (F.col("high") - F.col("low"))))
+        .withColumn("room", spread * (F.col("high") - F.col("low")))
         .select(F.col("lang").alias("band"), (F.col("low") - F.col("room")).alias("low"), (F.col("high") + F.col("room")).alias("high"))
     )
     inside = F.coalesce(F.col("surprise").between(F.col("low"), F.col("high")), F.lit(False))

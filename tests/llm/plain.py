@@ -109,7 +109,7 @@ def statistics(text):
 
 
 def surprise(texts, classes, order=5, symbols=64):
-    """Mean surprise of each text under modified Kneser-Ney models that leave out the run being judged."""
+    """Surprise of each text per letter or digit, under modified Kneser-Ney models that leave out the run being judged."""
     out = {}
     for lang in {lang for lang, _ in texts}:
         seen = {size: Counter() for size in range(1, order + 1)}
@@ -140,5 +140,5 @@ def surprise(texts, classes, order=5, symbols=64):
             return (left - off[min(left, 3)] + mass * lower) / rest if rest else lower
 
         for i, found in windows.items():
-            out[i] = -sum(math.log(chance(run, True)) for run in found) / max(1, len(found))
+            out[i] = -sum(math.log(chance(run, True)) for run in found) / max(1, sum(c.isalnum() or c > "\x7f" for c in (texts[i][1] or "").encode().decode("latin-1")))
     return [out[i] for i in range(len(texts))]

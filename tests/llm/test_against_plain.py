@@ -146,6 +146,14 @@ def test_noise_is_rejected(spark):
     assert {r["id"] for r in quality.assess(spark.createDataFrame(data, DOCS)).collect() if not r["kept"]} == {99}
 
 
+def test_bands_agree_with_labels(spark):
+    labels = {r["doc_id"]: r["quality"] for r in given("labels", "sf0.01")}
+    found = [r for r in jobs.document_quality(spark, folder("sf0.01")).collect() if not r["base_failed"]]
+    kept = {q: [r["kept"] for r in found if labels.get(r["doc_id"]) == q] for q in (0, 1)}
+    assert sum(kept[0]) <= 0.1 * len(kept[0]) and sum(kept[1]) >= 0.97 * len(kept[1])
+    assert not any(r["kept"] for r in found if r["n_symbols"] > r["n_words"])
+
+
 def test_mix(spark, docs):
     df = spark.createDataFrame(docs, DOCS)
     plan = lambda: rows(mixing.schedule(df, F.regexp_count("text", F.lit(jobs.WORD))))

@@ -28,7 +28,7 @@ _CARD = r"[0-9](?<![0-9][0-9])(?<![0-9][ -][0-9])(?:[ -]?[0-9]){12,18}+(?![ -]?[
 _PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 #: Numbers of 7 to 19 digits in any grouping.
 _NUMBER = r"[0-9](?<![0-9A-Za-z+._/-][0-9])(?:[ .()/-]{0,2}+[0-9]){6,18}+(?![0-9A-Za-z])"
-_PART = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
+_PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 _SPAN = "array<struct<start: int, end: int, value: string, before: string>>"
 

@@ -101,6 +101,7 @@ def test_personal_data(spark, docs):
     lines = [
         "a@b.com_x@y.org é 1.2.3.4.5.6.7.8 256.1.1.1 001.2.3.4", "4111 1111-1111 1111 4111111111111112 41111111111111111111",
         "+49 (30) 123-456.78 +1 2 +123456789012345678 1 2 3", "x@.com a@b é@b.c --@-.-", "1.2.3. 5  6 4111  111111111111",
+        "10.0.0.1 0.0.0.0 127.0.0.1 000.00.0.0256 1.2.3.000",
     ]
     data = [*docs, *((900 + i, t, None, None, 0) for i, t in enumerate(lines))]
     found = pii.personal_data_report(spark.createDataFrame(data, DOCS))

@@ -28,11 +28,16 @@ _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
 
 def _chunks(payload: memoryview, size: int) -> Iterator[memoryview]:
-    """Pieces of at most ``size`` bytes, none of which holds a record's first line."""
+    """Pieces of at most ``size`` bytes, none of which holds a record's first line.
+
+    None ends in that line without its line end either, since the blank line after a record would
+    complete it.
+    """
     at = 0
     while True:
         end = min(at + size, len(payload))
-        mark = bytes(payload[at:end]).find(VERSION)
+        piece = bytes(payload[at:end])
+        mark = (piece + b"\r\n").find(VERSION)
         if mark >= 0:
             end = at + mark + 4
         yield payload[at:end]

@@ -209,10 +209,11 @@ def test_tokens(spark, docs):
 
 
 def test_archives(spark, tmp_path):
-    # Made-up pages: equal ones, an oversized one, one that quotes a record's first line.
+    # Made-up pages: equal ones, an oversized one, some that quote a record's first line, also at their end or a chunk's.
     pages = [
         (3, "http://a/é b", "<p>é</p>"), (1, None, "<p>é</p>"), (7, "u", None), (5, "u\r\nWARC/1.1", ""), (9, "u", "x" * 5000 + "é" * 500),
         (None, "u", "none"), (11, "u", "a\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\nb"), (12, "u", "<p>é</p>"),
+        (13, "u", "ends in WARC/1.1"), (14, "u", "x" * 692 + "WARC/1.1" + "y" * 50), (15, "u", "WARC/1.1\r"), (16, "u", "x" * 691 + "WARC/1.1\r\nz"),
     ]
     df = spark.createDataFrame(pages, "page_id bigint, url string, html string")
     for least in (0, 6, 100):

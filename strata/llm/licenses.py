@@ -18,7 +18,22 @@ PHRASES = {
 }
 
 #: License wording in template markup: <<beginOptional>> ... <<endOptional>> may be missing, and
-#: <<var;N>> stands for up to N words of any wording. All other words must match exactly.
+#: <<var;N>> stands for up to N words of any wording, <<number>> for one word of digits, and one of
+#: the wordings in <<beginChoice>> ... <<or>> ... <<endChoice>> must stand there. All other words
+#: must match exactly.
+_NC = "<<beginChoice>>NonCommercial<<or>>Non-Commercial<<endChoice>>"
+_SA = "<<beginChoice>>ShareAlike<<or>>Share Alike<<endChoice>>"
+_ND = """<<beginChoice>>NoDerivatives<<or>>NoDerivs<<or>>No Derivatives<<or>>No Derivs<<or>>
+    No Derivative Works<<endChoice>>"""
+
+
+def _creative_commons(*terms: str) -> str:
+    """A notice with exactly these terms. Free wording only follows a version, so it can't hide a term."""
+    return f"""
+        This work is licensed under a Creative Commons Attribution {" ".join(terms)}
+        <<beginOptional>><<number>>.<<number>> <<var;5>><<endOptional>> License"""
+
+
 TEMPLATES = {
     "mit": """
         Permission is hereby granted, free of charge, to any person obtaining a copy of this software
@@ -46,10 +61,16 @@ TEMPLATES = {
         of the GNU General Public License as published by the Free Software Foundation""",
     "mpl-2": """
         This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.""",
-    "cc-by": """
-        This work is licensed under a Creative Commons Attribution <<var;4>> License""",
+    "cc-by": _creative_commons(),
+    "cc-by-nc": _creative_commons(_NC),
+    "cc-by-sa": _creative_commons(_SA),
+    "cc-by-nd": _creative_commons(_ND),
+    "cc-by-nc-sa": _creative_commons(_NC, _SA),
+    "cc-by-nc-nd": _creative_commons(_NC, _ND),
 }
-_MARKUP = regex.compile(r"<<(beginOptional|endOptional|var;\d+)>>")
+_MARKUP = regex.compile(r"<<(beginOptional|endOptional|beginChoice|or|endChoice|number|var;\d+)>>")
+#: Expected words that no text has: one for any number, one that nothing matches.
+_DIGITS, _NOTHING = b"#", b""
 
 #: Bytes of words, A-Z as a-z; every other byte as a space.
 _WORDS = bytes(
@@ -67,13 +88,14 @@ class TokenAutomaton:
 
     States are places in the template. A word leads to the next place if it is the one expected;
     an optional region may be passed over whole; a replaceable region takes any words up to its
-    limit.
+    limit; a choice is left after one of its wordings.
     """
 
     def __init__(self, template: str):
         self._expect: list[bytes | None] = []  # None: any word
         self._skip: dict[int, list[int]] = {}  # places that a place reaches without a word
         opened: list[int] = []
+        left: list[int] = []  # ends of the wordings of a choice
         self._longest_run: list[bytes] = []
         run: list[bytes] = []
         for i, part in enumerate(_MARKUP.split(template)):
@@ -85,10 +107,20 @@ class TokenAutomaton:
                     self._longest_run = max(self._longest_run, run, key=len)
                 continue
             run = []
-            if part == "beginOptional":
+            if part in ("beginOptional", "beginChoice"):
                 opened.append(len(self._expect))
             elif part == "endOptional":
                 self._skip.setdefault(opened.pop(), []).append(len(self._expect))
+            elif part == "or":
+                left.append(len(self._expect))
+                self._expect.append(_NOTHING)
+                self._skip.setdefault(opened[-1], []).append(len(self._expect))
+            elif part == "endChoice":
+                opened.pop()
+                while left:
+                    self._skip.setdefault(left.pop(), []).append(len(self._expect))
+            elif part == "number":
+                self._expect.append(_DIGITS)
             else:
                 start, count = len(self._expect), int(part.split(";")[1])
                 self._expect += [None] * count
@@ -113,9 +145,8 @@ class TokenAutomaton:
                 end = at
             if at == len(text) or not places:
                 break
-            places = self._reach(
-                {p + 1 for p in places if p < len(self._expect) and self._expect[p] in (None, text[at])}
-            )
+            fitting = (None, text[at], _DIGITS) if text[at].isdigit() else (None, text[at])
+            places = self._reach({p + 1 for p in places if p < len(self._expect) and self._expect[p] in fitting})
         return end
 
     def find(self, text: list[bytes]) -> list[tuple[int, int]]:

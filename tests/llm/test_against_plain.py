@@ -96,6 +96,20 @@ def test_license_templates():
     assert labels(bsd.replace("<<var;3>>", "one two three four")) == set()
 
 
+@pytest.mark.parametrize("name, label", [
+    ("Attribution 4.0 International", "cc-by"), ("Attribution", "cc-by"), ("Attribution 2.0 UK: England & Wales", "cc-by"),
+    ("Attribution-NonCommercial 4.0 International", "cc-by-nc"), ("Attribution-Non-Commercial", "cc-by-nc"),
+    ("Attribution-ShareAlike 3.0 Unported", "cc-by-sa"), ("Attribution-NoDerivatives 4.0 International", "cc-by-nd"),
+    ("Attribution-Noncommercial-Share Alike 3.0 United States", "cc-by-nc-sa"),
+    ("Attribution-NonCommercial-ShareAlike 4.0 International", "cc-by-nc-sa"),
+    ("Attribution-Noncommercial-No Derivative Works 3.0", "cc-by-nc-nd"), ("Attribution-NonCommercial-NoDerivs 2.5", "cc-by-nc-nd"),
+    ("Attribution-SomethingElse 4.0", None),
+])
+def test_creative_commons_terms(name, label):
+    found = licenses.scan_text(f"Note: This work is licensed under a Creative Commons {name} License.")["matches"]
+    assert [m["label"] for m in found] == [label] * (label is not None)
+
+
 def test_personal_data(spark, docs):
     # Made-up addresses and numbers.
     lines = [

@@ -1,9 +1,10 @@
 """Personal data in text: fixed formats, and identifiers learned from the words before them.
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by their format. They
-are the seeds of a bootstrap: the two words before a number suggest what it is, so words that
-introduce known numbers almost always become a pattern, the pattern's other numbers become
-known, and these in turn support further patterns. Numbers found so have the kind ``id``.
+are the seeds of a bootstrap over all tokens with a digit, such as account numbers, user names and
+access keys: the two words before a token suggest what it is, so words that introduce known
+tokens almost always become a pattern, the pattern's other tokens become known, and these in
+turn support further patterns. Tokens found so have the kind ``id``.
 
 Everything runs as DataFrame expressions; no text leaves the JVM.
 """
@@ -28,6 +29,11 @@ _CARD = r"[0-9](?<![0-9][0-9])(?<![0-9][ -][0-9])(?:[ -]?[0-9]){12,18}+(?![ -]?[
 _PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 #: Numbers of 7 to 19 digits in any grouping.
 _NUMBER = r"[0-9](?<![0-9A-Za-z+._/-][0-9])(?:[ .()/-]{0,2}+[0-9]){6,18}+(?![0-9A-Za-z])"
+#: Letters and digits with single joints, at least one digit among them.
+_CHAR = r"[\p{L}0-9_]"
+_TOKEN = rf"(?<!{_CHAR})(?<!{_CHAR}[.+-])(?=(?:[\p{{L}}_]++[.+-])*+[\p{{L}}_]*+[0-9]){_CHAR}++(?:[.+-]{_CHAR}++)*+"
+#: What the bootstrap looks at. Fixed formats come first, so that none is taken apart.
+_INSTANCE = f"{_EMAIL}|{_PHONE}|{_NUMBER}|{_TOKEN}"
 _PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 _SPAN = "array<struct<start: int, end: int, value: string, before: string>>"
@@ -38,7 +44,7 @@ def _digits(value: Column) -> Column:
 
 
 def _find(text: Column, pattern: str, keep=None) -> Column:
-    """Matches with their code point positions and the text between the last match and this one."""
+    """Matches with their code point positions and the text before them, where 0 stands for each earlier match."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     steps = F.zip_with(F.split(text, pattern, -1), found, lambda g, m: F.struct(g.alias("gap"), m.alias("value")))
 
@@ -46,10 +52,11 @@ def _find(text: Column, pattern: str, keep=None) -> Column:
         start = acc["at"] + F.length(x["gap"])
         end = start + F.coalesce(F.length(x["value"]), F.lit(0))
         wanted = x["value"].isNotNull() if keep is None else x["value"].isNotNull() & keep(x["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"), F.right(x["gap"], F.lit(60)).alias("before"))
-        return F.struct(end.alias("at"), F.when(wanted, F.concat(acc["out"], F.array(span))).otherwise(acc["out"]).alias("out"))
+        before = F.right(F.concat(acc["tail"], x["gap"]), F.lit(60))
+        span = F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"), before.alias("before"))
+        return F.struct(end.alias("at"), F.concat(before, F.lit(" 0 ")).alias("tail"), F.when(wanted, F.concat(acc["out"], F.array(span))).otherwise(acc["out"]).alias("out"))
 
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("out"))
+    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), F.array().cast(_SPAN).alias("out"))
     spans = F.aggregate(steps, begin, step, lambda acc: acc["out"])
     return F.when(F.regexp_like(text, F.lit(pattern)), spans).otherwise(F.array().cast(_SPAN))
 
@@ -71,31 +78,31 @@ def _with_fixed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.withColumns({"__key": F.xxhash64(F.col(id_col), text), **spans})
 
 
-def _numbers(spotted: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Every number with the two words before it, and whether a fixed format covers it."""
+def _instances(spotted: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Every token with a digit and every e-mail address, the two words before it, and whether a fixed format covers it."""
     overlaps = lambda n: reduce(
         lambda a, b: a | b,
         (F.exists(f"__{k}", lambda s: (s["start"] < n["end"]) & (n["start"] < s["end"])) for k in KINDS),
     )
     text = F.coalesce(F.col(text_col), F.lit(""))
-    tagged = F.transform(_find(text, _NUMBER), lambda n: F.struct(n["start"], n["end"], n["value"], n["before"], overlaps(n).alias("known")))
-    words = F.regexp_extract_all(F.lower("n.before"), F.lit(r"\p{L}+"), F.lit(0))
+    tagged = F.transform(_find(text, _INSTANCE), lambda n: F.struct(n["start"], n["end"], n["value"], n["before"], overlaps(n).alias("known")))
+    words = F.regexp_extract_all(F.lower("n.before"), F.lit(r"\p{L}+|0"), F.lit(0))
     return spotted.select(F.col(id_col).alias("id"), "__key", F.explode(tagged).alias("n")).select(
         "id", "__key", "n.start", "n.end", "n.known",
-        _digits(F.col("n.value")).alias("value"), F.array_join(F.slice(F.concat(F.array(F.lit(""), F.lit("")), words), -2, 2), " ").alias("words"),
+        F.lower(F.regexp_replace("n.value", r"[^\p{L}0-9@]", "")).alias("value"), F.array_join(F.slice(F.concat(F.array(F.lit(""), F.lit("")), words), -2, 2), " ").alias("words"),
     )
 
 
-def learn_patterns(numbers: DataFrame, rounds: int = 3, min_seeds: int = 5, min_share: float = 0.8) -> DataFrame:
-    """Words (``words``) that introduce personal numbers.
+def learn_patterns(tokens: DataFrame, rounds: int = 3, min_seeds: int = 5, min_share: float = 0.8) -> DataFrame:
+    """Words (``words``) that introduce personal tokens.
 
-    ``numbers`` has ``words``, ``value`` and ``known``. A pattern is trusted if at least
-    ``min_seeds`` different known numbers follow it and they are at least ``min_share`` of all
-    different numbers that do. After each round, numbers that follow a trusted pattern are known.
+    ``tokens`` has ``words``, ``value`` and ``known``. A pattern is trusted if at least
+    ``min_seeds`` different known tokens follow it and they are at least ``min_share`` of all
+    different tokens that do. After each round, tokens that follow a trusted pattern are known.
     """
-    count = numbers.count()
+    count = tokens.count()
     graph = written(
-        numbers.filter("trim(words) != ''").groupBy("words", "value").agg(F.max("known").alias("known")), "pii-graph", count
+        tokens.filter("trim(words) != ''").groupBy("words", "value").agg(F.max("known").alias("known")), "pii-graph", count
     )
     known = graph.groupBy("value").agg(F.max("known").alias("known"))
     for _ in range(rounds):
@@ -122,10 +129,10 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     result. Columns of ``docs`` with these names are replaced.
     """
     spotted = _with_fixed(docs, id_col, text_col)
-    numbers = written(_numbers(spotted, id_col, text_col), "pii-numbers")
-    fresh = numbers.filter(~F.col("known")).join(learn_patterns(numbers), "words", "left_semi")
+    tokens = written(_instances(spotted, id_col, text_col), "pii-tokens")
+    fresh = tokens.filter(~F.col("known")).join(learn_patterns(tokens), "words", "left_semi")
     found = fresh.groupBy(F.col("__key").alias("__found")).agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("__id"))
-    found = written(found, "pii-found", numbers.count())
+    found = written(found, "pii-found", tokens.count())
     none = F.array().cast("array<struct<start: int, end: int>>")
     return spotted.drop("__id").join(found, F.col("__key") == F.col("__found"), "left").select(
         *docs.columns, *(f"__{k}" for k in KINDS), F.coalesce("__id", none).alias("__id")

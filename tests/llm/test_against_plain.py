@@ -137,6 +137,17 @@ def test_learned_identifiers_and_redaction(spark):
     assert clean[0].asDict().keys() == {"doc_id", "text", "source", "lang", "extra"}
 
 
+def test_tokens_with_letters_are_learned(spark):
+    # Made-up addresses, account names and keys.
+    data = [(i, f"You can reach member {name}@example.org by mail", "s", "en", 0) for i, name in enumerate("abcdefghijklmnopqrst")]
+    more = ["kim_77", "DE89370400440532013000", "0f3c" * 10, "4711", "12" * 15]
+    data += [(50 + i, f"In 2024 reach member {token}, or chapter x{i}.", "s", "en", 0) for i, token in enumerate(more[:4])]
+    data.append((54, f"reach member {more[4]}", "s", "en", 0))
+    found = {r["doc_id"]: r["spans"] for r in pii.personal_data_report(spark.createDataFrame(data, DOCS)).collect()}
+    assert [found[50 + i] for i in range(4)] == [f"id:21:{21 + len(token)}" for token in more[:4]]
+    assert found[54] == "id:13:43" and found[0] == "email:21:34"
+
+
 def test_quality_statistics(spark, docs):
     found = quality.assess(spark.createDataFrame(docs, DOCS)).collect()
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")

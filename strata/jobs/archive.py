@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import five_year_eras
 from strata.operators import archive as arc
-from strata.session import new_run_dir
+from strata.operators.erasure import erase_steps
+from strata.session import new_database, new_run_dir, written
 from strata.sources import read_tables, snapshot_copy
 
 ARCHIVE_ERAS = five_year_eras(2005, 4, 5, "to")
@@ -17,6 +18,7 @@ HISTOGRAM_ERAS = five_year_eras(2005, 4, 5, "–")  # labels such as '2005–201
 EXPIRED_ERA = "2005to2010"
 PARTITIONED = ("posts", "comments", "votes", "postlinks", "tags")
 ALL_TABLES = PARTITIONED + arc.FORUM_COPIES
+FIRST_MEMBER, LAST_MEMBER = 1, 10
 
 
 def era_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -27,8 +29,8 @@ def era_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def _build(spark: SparkSession, root: str) -> tuple[dict[str, DataFrame], str]:
     tables = read_tables(spark, root, ALL_TABLES)
-    path = new_run_dir(spark, "era_archive")
-    return arc.write_archive(spark, tables, ARCHIVE_ERAS, path), path
+    database = new_database(spark, "era_archive")
+    return arc.write_archive(spark, tables, ARCHIVE_ERAS, database), database
 
 
 def archive_build(spark: SparkSession, root: str) -> DataFrame:
@@ -38,10 +40,10 @@ def archive_build(spark: SparkSession, root: str) -> DataFrame:
 
 
 def retention_drop(spark: SparkSession, root: str) -> DataFrame:
-    """Builds the archive, drops era 2005to2010 by removing its folders, reports the other eras."""
-    archive, path = _build(spark, root)
-    arc.drop_era(spark, path, EXPIRED_ERA)
-    after = arc.read_archive(spark, path, {t: archive[t].drop("era").schema for t in PARTITIONED})
+    """Builds the archive, drops the partitions of era 2005to2010, reports the other eras."""
+    _, database = _build(spark, root)
+    arc.drop_era(spark, database, EXPIRED_ERA)
+    after = arc.read_archive(spark, database, PARTITIONED)
     remaining = [e.label for e in ARCHIVE_ERAS if e.label != EXPIRED_ERA]
     return arc.archive_counts(spark, after, remaining, PARTITIONED)
 
@@ -68,15 +70,31 @@ def retention_drop_dangling(spark: SparkSession, root: str) -> DataFrame:
 
 def archive_era_check(spark: SparkSession, root: str) -> DataFrame:
     """Checks the archive as built and again after dropping era 2005to2010."""
-    archive, path = _build(spark, root)
+    archive, database = _build(spark, root)
     built = arc.archive_check(archive).withColumn("state", F.lit("built"))
-    built = spark.createDataFrame(built.collect(), built.schema)  # freeze before the folders change
-    arc.drop_era(spark, path, EXPIRED_ERA)
-    after = arc.read_archive(spark, path, {t: archive[t].drop("era").schema for t in PARTITIONED})
+    built = spark.createDataFrame(built.collect(), built.schema)  # freeze before the tables change
+    arc.drop_era(spark, database, EXPIRED_ERA)
+    after = arc.read_archive(spark, database, PARTITIONED)
     dropped = arc.archive_check(after).withColumn("state", F.lit("dropped"))
     return built.unionByName(dropped).select("state", "table_name", "repeated_ids", "misplaced_rows")
 
 
+def erase_user_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Erases members 1 to 10 from the era archive; rows before, removed and after per table and era."""
+    archive, database = _build(spark, root)
+    eras = [e.label for e in ARCHIVE_ERAS]
+
+    def counts(tables: dict[str, DataFrame], name: str) -> DataFrame:
+        return arc.archive_counts(spark, tables, eras, PARTITIONED, arc.FORUM_COPIES).withColumnRenamed("rows", name)
+
+    before = written(counts(archive, "rows_before"), "archive_counts")
+    ids = written(archive["users"].filter(F.col("id").between(FIRST_MEMBER, LAST_MEMBER)).select("id").distinct(), "erased_members")
+    arc.erase_from_archive(spark, database, archive, erase_steps(archive, arc.ARCHIVE_FKS, "users", ids))
+    after = counts(arc.read_archive(spark, database, ALL_TABLES), "rows_after")
+    removed = (F.col("rows_before") - F.col("rows_after")).alias("rows_removed")
+    return before.join(after, ["table_name", "era"]).select("table_name", "era", "rows_before", removed, "rows_after")
+
+
 def archive_copies_check(spark: SparkSession, root: str) -> DataFrame:
     """Copies users and badges whole, as the archive does, and compares the copies with their tables."""
     checks = []
@@ -133,6 +151,27 @@ UNION ALL SELECT 'users', 'all', count(*) FROM users
 UNION ALL SELECT 'badges', 'all', count(*) FROM badges
 """
 
+ERASE_USER_ARCHIVE_SQL = f"""WITH {_STAGED},
+m AS (SELECT id FROM users WHERE id BETWEEN 1 AND 10),
+mp AS (SELECT DISTINCT id, lastactivitydate FROM posts WHERE owneruserid IN (SELECT id FROM m)),
+gone AS (
+  SELECT 'posts' AS table_name, id FROM posts WHERE owneruserid IN (SELECT id FROM m)
+  UNION SELECT 'comments', id FROM comments WHERE userid IN (SELECT id FROM m) OR postid IN (SELECT id FROM mp)
+  UNION SELECT 'votes', id FROM votes WHERE userid IN (SELECT id FROM m) OR postid IN (SELECT id FROM mp)
+  UNION SELECT 'postlinks', id FROM postlinks WHERE postid IN (SELECT id FROM mp)
+  UNION SELECT 'tags', id FROM tags WHERE wikipostid IN (SELECT id FROM mp)
+),
+counted AS (
+  SELECT g.table_name, g.era, count(s.id) AS rows_before, count(x.id) AS rows_removed
+  FROM grid g LEFT JOIN staged s ON s.table_name = g.table_name AND s.era = g.era
+    LEFT JOIN gone x ON x.table_name = s.table_name AND x.id = s.id
+  GROUP BY g.table_name, g.era
+  UNION ALL SELECT 'users', 'all', count(*), count(*) FILTER (WHERE id IN (SELECT id FROM m)) FROM users
+  UNION ALL SELECT 'badges', 'all', count(*), count(*) FILTER (WHERE userid IN (SELECT id FROM m)) FROM badges
+)
+SELECT *, rows_before - rows_removed AS rows_after FROM counted
+"""
+
 RETENTION_DROP_SQL = f"""WITH {_STAGED}
 SELECT g.table_name, g.era, count(s.id) AS rows FROM grid g LEFT JOIN staged s ON s.table_name = g.table_name AND s.era = g.era
 WHERE g.era <> '2005to2010' GROUP BY g.table_name, g.era

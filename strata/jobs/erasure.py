@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strata.functions.columns import ntz
 from strata.operators import erasure
 from strata.session import new_run_dir, run_concurrently
-from strata.sources import FORUM_FKS, read_tables
+from strata.sources import FORUM_FKS, ForeignKey, read_tables
 
 ERASE_TABLES = ("users", "posts", "comments", "votes", "badges", "postlinks", "tags")
 FIRST_MEMBER, LAST_MEMBER = 1, 10
@@ -39,6 +39,18 @@ def erase_user_apply(spark: SparkSession, root: str) -> DataFrame:
     return erasure.write_survivors(spark, tables, steps, new_run_dir(spark, "erase_user"))
 
 
+def erase_user_history(spark: SparkSession, root: str) -> DataFrame:
+    """Erases the members with their own post history, and counts others' revisions left without a post."""
+    tables = read_tables(spark, root, (*ERASE_TABLES, "posthistory"))
+    ids = tables["users"].filter(F.col("id").between(FIRST_MEMBER, LAST_MEMBER)).select("id").distinct()
+    keys = (*FORUM_FKS, ForeignKey("posthistory", "postid", "posts"), ForeignKey("posthistory", "userid", "users"))
+    steps = erasure.erase_steps(tables, keys, "users", ids, owners={"posthistory": "userid"})
+    out = new_run_dir(spark, "erase_user_history")
+    report = erasure.write_survivors(spark, tables, steps, out)
+    kept = {t: spark.read.schema(df.schema).parquet(f"{out}/{t}") for t, df in tables.items()}
+    return report.join(erasure.orphaned_rows(kept, steps), "table_name")
+
+
 def erase_user_leftovers(spark: SparkSession, root: str) -> DataFrame:
     """Surviving rows that still name an erased member or a removed post through undeclared keys."""
     tables, ids, steps = _member_erasure(spark, root)
@@ -138,6 +150,16 @@ SELECT table_name, count(*) AS rows_before, count(step) AS rows_removed, count(*
 FROM lab GROUP BY table_name
 """
 
+ERASE_USER_HISTORY_SQL = f"""WITH {_MEMBER_LABELS},
+history AS (
+  SELECT coalesce(userid IN (SELECT id FROM m), false) AS own, coalesce(postid IN (SELECT id FROM mp), false) AS lost FROM posthistory
+)
+SELECT table_name, count(*) AS rows_before, count(step) AS rows_removed, count(*) - count(step) AS rows_after, 0 AS rows_orphaned
+FROM lab GROUP BY table_name
+UNION ALL SELECT 'posthistory', count(*), count(*) FILTER (WHERE own), count(*) FILTER (WHERE NOT own),
+  count(*) FILTER (WHERE lost AND NOT own) FROM history
+"""
+
 ERASE_USER_LEFTOVERS_SQL = f"""WITH {_MEMBER_LABELS},
 kept AS (SELECT * FROM posts WHERE owneruserid IS NULL OR owneruserid NOT IN (SELECT id FROM m))
 SELECT 'posts' AS table_name, 'parentid' AS column_name, count(*) AS rows FROM kept WHERE parentid IN (SELECT id FROM mp)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import integrity
+from strata.operators.archive import FORUM_CHILDREN
 from strata.session import new_run_dir, run_concurrently
 from strata.sources import FORUM_FKS, FORUM_TABLES, KEYED_TABLES, read_table, read_tables
 
@@ -22,6 +24,29 @@ def key_violations(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def composite_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated or partly null keys of the era archive's tables and of the history layout."""
+    tables = read_tables(spark, root, ("posts", "posthistory", *(c.table for c in FORUM_CHILDREN)))
+    dates = tables["posts"].select(F.col("id").alias("_post"), F.col("lastactivitydate").alias("key_date")).distinct()
+    keyed = {
+        "posthistory": (tables["posthistory"], ["creationdate", "posthistorytypeid", "id"]),
+        "posts": (tables["posts"], ["id", "lastactivitydate"]),
+    }
+    for c in FORUM_CHILDREN:
+        child = tables[c.table]
+        keyed[c.table] = child.join(dates, child[c.column] == dates["_post"]).drop("_post"), ["id", "key_date"]
+
+    def report(name: str, df: DataFrame, key: list[str]) -> DataFrame:
+        kind = F.col("posthistorytypeid") if "posthistorytypeid" in key else F.lit(None)
+        date = next(k for k in key if k.endswith("date"))
+        return integrity.composite_key_violations(df, key).select(
+            F.lit(name).alias("table_name"), F.col("id").cast("bigint").alias("id"), F.col(date).alias("key_date"),
+            kind.cast("int").alias("posthistorytypeid"), "null_parts", "rows", "distinct_rows",
+        )
+
+    return reduce(DataFrame.unionByName, (report(name, *table) for name, table in keyed.items()))
+
+
 def fk_orphans(spark: SparkSession, root: str) -> DataFrame:
     """Orphan rows and keys for each of the ten declared foreign keys."""
     return integrity.fk_orphans(read_tables(spark, root, FK_TABLES), FORUM_FKS)
@@ -61,6 +86,22 @@ KEY_VIOLATIONS_SQL = "\nUNION ALL\n".join(
     for t in KEYED_TABLES
 )
 
+_COMPOSITE_KEYS = {
+    "posthistory": ("creationdate", "posthistorytypeid", "SELECT * FROM posthistory"),
+    "posts": ("lastactivitydate", "NULL", "SELECT * FROM posts"),
+    **{c.table: ("key_date", "NULL", f"SELECT c.*, p.lastactivitydate AS key_date FROM {c.table} c "
+                                     f"JOIN (SELECT DISTINCT id, lastactivitydate FROM posts) p ON p.id = c.{c.column}")
+       for c in FORUM_CHILDREN},
+}
+
+COMPOSITE_KEY_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, id, {date} AS key_date, {kind}::INT AS posthistorytypeid,
+  (id IS NULL)::INT + ({date} IS NULL)::INT{" + (posthistorytypeid IS NULL)::INT" if t == "posthistory" else ""} AS null_parts,
+  sum(n)::BIGINT AS rows, count(*) AS distinct_rows
+  FROM (SELECT *, count(*) AS n FROM ({rows}) GROUP BY ALL) GROUP BY ALL HAVING sum(n) > 1 OR null_parts > 0"""
+    for t, (date, kind, rows) in _COMPOSITE_KEYS.items()
+)
+
 FK_ORPHANS_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{fk.child}' AS child_table, '{fk.column}' AS child_column, '{fk.parent}' AS parent_table,
   count(*) AS orphan_rows, count(DISTINCT c.{fk.column}) AS orphan_keys

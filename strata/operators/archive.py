@@ -2,8 +2,8 @@
 
 Every child row is stamped with its post's date through one equi-join on the post id
 (adaptive execution splits a post that draws a large share of the children) and stored
-in that post's era folder. Because parent and children share the era, one era can later be
-dropped from every table by removing folders, without reading a single row.
+in that post's era partition. Because parent and children share the era, one era can later be
+dropped from every table through the catalog, without reading a single row.
 """
 
 from __future__ import annotations
@@ -13,10 +13,11 @@ from typing import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from strata.functions.columns import Era, era_label, with_one_row
-from strata.session import run_concurrently
+from strata.operators.erasure import Step, labelled_tables
+from strata.session import run_concurrently, written
+from strata.sources.forum import ForeignKey
 
 
 class ArchiveError(ValueError):
@@ -42,6 +43,15 @@ FORUM_CHILDREN = (
 FORUM_COPIES = ("users", "badges")
 PARENT_DATE = "posts_lastactivitydate"
 
+# Keys of the archive: its children name a post by id and activity date, the post's key there.
+ARCHIVE_FKS = (
+    *(ForeignKey(c.table, (c.column, PARENT_DATE), "posts", ("id", "lastactivitydate")) for c in FORUM_CHILDREN),
+    ForeignKey("posts", "owneruserid", "users"),
+    ForeignKey("comments", "userid", "users"),
+    ForeignKey("votes", "userid", "users"),
+    ForeignKey("badges", "userid", "users"),
+)
+
 
 def era_counts(df: DataFrame, ts: str, eras: Sequence[Era], other: str = "Other") -> DataFrame:
     """era, cnt: rows per era label, 'Other' for dates outside all eras; null dates and empty eras left out."""
@@ -87,13 +97,13 @@ def write_archive(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],
     eras: Sequence[Era],
-    path: str,
+    database: str,
     ts: str = "lastactivitydate",
     parent: str = "posts",
     children: Sequence[ChildSpec] = FORUM_CHILDREN,
     copies: Sequence[str] = FORUM_COPIES,
 ) -> dict[str, DataFrame]:
-    """Builds the archive below ``path`` and returns its tables read back.
+    """Builds the archive as tables of ``database``, partitioned by era, and returns them read back.
 
     Fails before writing on a null or out-of-range parent date, and after writing if an id
     repeats across eras or a child is stored outside its parent's era.
@@ -101,13 +111,12 @@ def write_archive(
     check_dates(tables[parent], ts, eras)
     staged = stage_archive(tables, eras, ts, parent, children)
     writes = [
-        (lambda n=name, d=df: d.hint("rebalance", "era").write.partitionBy("era").parquet(f"{path}/{n}"))
+        (lambda n=name, d=df: d.hint("rebalance", "era").write.partitionBy("era").option("partitionOverwriteMode", "dynamic")
+         .saveAsTable(f"{database}.{n}"))
         for name, df in staged.items()
-    ] + [(lambda n=name: tables[n].write.parquet(f"{path}/{n}")) for name in copies]
+    ] + [(lambda n=name: tables[n].write.saveAsTable(f"{database}.{n}")) for name in copies]
     run_concurrently(writes)
-    archive = read_archive(spark, path, {n: staged[n].drop("era").schema for n in staged})
-    for name in copies:
-        archive[name] = spark.read.parquet(f"{path}/{name}")
+    archive = read_archive(spark, database, [*staged, *copies])
     bad = archive_check(archive, parent, children).filter(
         (F.col("repeated_ids") > 0) | (F.col("misplaced_rows") > 0)
     )
@@ -128,12 +137,8 @@ def copy_check(source: DataFrame, copy: DataFrame) -> DataFrame:
     )
 
 
-def read_archive(spark: SparkSession, path: str, schemas: Mapping[str, T.StructType]) -> dict[str, DataFrame]:
-    out = {}
-    for name, schema in schemas.items():
-        full = T.StructType(list(schema.fields) + [T.StructField("era", T.StringType())])
-        out[name] = spark.read.schema(full).parquet(f"{path}/{name}")
-    return out
+def read_archive(spark: SparkSession, database: str, names: Sequence[str]) -> dict[str, DataFrame]:
+    return {n: spark.table(f"{database}.{n}") for n in names}
 
 
 def archive_counts(
@@ -192,25 +197,52 @@ def archive_check(
     return out
 
 
-def delete_path(spark: SparkSession, path: str) -> bool:
-    """Removes a folder through the Hadoop file system of its URI (HDFS, object stores, local)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.delete(p, True))
-
-
 def drop_era(
-    spark: SparkSession, path: str, era: str, parent: str = "posts", children: Sequence[ChildSpec] = FORUM_CHILDREN
-) -> list[str]:
-    """Expires ``era`` from every co-partitioned table of an archive this run built at ``path``.
+    spark: SparkSession, database: str, era: str, parent: str = "posts", children: Sequence[ChildSpec] = FORUM_CHILDREN
+) -> None:
+    """Expires ``era`` from every co-partitioned table of the archive in ``database``.
 
     Children go first, then the parent, so a child is never left without its era's parent
-    while the drop is under way. Only folders are removed; no row is read.
+    while the drop is under way. The catalog drops partitions; no row is read.
     """
-    dropped = []
     for name in [c.table for c in children] + [parent]:
-        folder = f"{path}/{name}/era={era}"
-        delete_path(spark, folder)
-        dropped.append(folder)
-    return dropped
+        spark.sql(f"ALTER TABLE {database}.{name} DROP IF EXISTS PARTITION (era = '{era}')")
+
+
+def replace_eras(spark: SparkSession, table: str, rows: DataFrame, eras: Sequence[str]) -> None:
+    """Puts ``rows`` in place of all rows that ``table`` holds in ``eras``; other eras stay as they are.
+
+    ``rows`` must be stored elsewhere already. The new files of all eras are written before any
+    old one goes.
+    """
+    rows.select(*spark.table(table).columns).write.mode("overwrite").insertInto(table)
+    filled = {r["era"] for r in rows.select("era").distinct().collect()}
+    for era in sorted(set(eras) - filled):
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (era = '{era}')")
+
+
+def erase_from_archive(spark: SparkSession, database: str, archive: Mapping[str, DataFrame], steps: Sequence[Step]) -> dict[str, list[str]]:
+    """Applies erasure ``steps`` to the archive in ``database``; returns the eras rewritten per table.
+
+    Only eras that lose rows are written anew. What is to stay of them is stored first, for all
+    tables, and only then put in place, in the order of the steps: the erased members go last.
+    So an erasure that was interrupted can be run again, and finishes.
+    """
+    touched, kept = {}, {}
+    for name, rows in labelled_tables(archive, steps).items():
+        gone, left = rows.filter("_step IS NOT NULL"), rows.filter("_step IS NULL").drop("_step", "_named")
+        if "era" in rows.columns:
+            touched[name] = sorted(r["era"] for r in gone.select("era").distinct().collect())
+            left = left.filter(F.col("era").isin(touched[name]))
+        else:
+            touched[name] = [] if gone.isEmpty() else ["all"]
+        if touched[name]:
+            kept[name] = written(left, f"kept_{name}")
+    for name in dict.fromkeys(s.table for s in sorted(steps, key=lambda s: -s.depth)):
+        if name in kept and "era" in kept[name].columns:
+            replace_eras(spark, f"{database}.{name}", kept[name], touched[name])
+        elif name in kept:
+            kept[name].write.saveAsTable(f"{database}.{name}_kept")
+            spark.sql(f"DROP TABLE {database}.{name}")
+            spark.sql(f"ALTER TABLE {database}.{name}_kept RENAME TO {database}.{name}")
+    return touched

@@ -8,6 +8,10 @@ per step on that table against the distinct key values of the step (adaptive exe
 broadcasts those key sets when their measured size is small and shuffles otherwise; a hot
 key on the large side is split by the skew-join rule).
 
+A key may have several columns, which must all be equal; a null in any of them matches nothing.
+A table can also be restricted to its owner: of the rows that are reached, only those that
+belong to an erased member go.
+
 Nothing here changes its input: survivors are written to a new folder.
 """
 
@@ -17,30 +21,48 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.columns import with_one_row
 from strata.operators.integrity import fk_orphans
 from strata.session import run_concurrently
-from strata.sources.forum import ForeignKey
+from strata.sources.forum import ForeignKey, key_columns, key_name
 
 
 @dataclass(frozen=True)
 class Step:
-    """Remove rows of ``table`` whose ``column`` is one of ``keys`` (column ``k``)."""
+    """Remove rows of ``table`` whose ``columns`` are, by position, one of the distinct ``keys``.
+
+    With ``owner``, a column and its allowed values, only rows that hold one of them there.
+    """
 
     step: int
     level: int
     depth: int
     table: str
-    column: str
+    columns: tuple[str, ...]
     path: str
     keys: DataFrame
+    owner: tuple[str, DataFrame] | None = None
+
+    @property
+    def column(self) -> str:
+        return key_name(self.columns)
+
+
+def _distinct_keys(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return df.select(*columns).dropna().distinct()
+
+
+def _same(df: DataFrame, columns: Sequence[str], keys: DataFrame) -> Column:
+    return reduce(Column.__and__, (df[c] == keys[k] for c, k in zip(columns, keys.columns)))
 
 
-def _distinct_keys(df: DataFrame, col: str) -> DataFrame:
-    return df.select(F.col(col).alias("k")).filter(F.col("k").isNotNull()).distinct()
+def _naming(df: DataFrame, columns: Sequence[str], keys: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose ``columns`` are one of ``keys``."""
+    named = keys.toDF(*(f"_key{i}" for i in range(len(columns))))
+    return df.join(named, _same(df, columns, named), "left_semi")
 
 
 def erase_steps(
@@ -49,47 +71,68 @@ def erase_steps(
     root: str,
     ids: DataFrame,
     root_key: str = "id",
+    owners: Mapping[str, str] | None = None,
 ) -> list[Step]:
-    """Steps that erase the ``root`` rows with ``root_key`` in ``ids`` (column ``k``) and all rows
+    """Steps that erase the ``root`` rows with ``root_key`` in ``ids`` (one column) and all rows
     reaching them through ``fks``, deepest level first, then by table and column.
 
+    ``owners`` maps a table to the column that names its rows' owner: rows of that table go only
+    if it is one of ``ids``, and only such rows are followed further.
+
     Levels follow the erasure report: the root rows are level 1 and a row ``d`` hops away is
     level ``d + 2``. A cyclic key graph is rejected.
     """
-    raw: list[tuple[int, str, str, str, DataFrame]] = [(0, root, root_key, f"{root}.{root_key}", ids)]
-    queue = [(root, ids, f"{root}.{root_key}", 0, frozenset([root]), root_key)]
+    owners = owners or {}
+    raw: list[tuple[int, str, tuple[str, ...], str, DataFrame]] = [(0, root, (root_key,), f"{root}.{root_key}", ids)]
+    queue = [(root, ids, f"{root}.{root_key}", 0, frozenset([root]), (root_key,))]
     while queue:
         parent, keys, path, depth, ancestors, keyed_by = queue.pop(0)
         # Rows of ``parent`` reached so far are those whose ``keyed_by`` is in ``keys``.
-        reached = tables[parent].join(keys.withColumnRenamed("k", keyed_by), keyed_by, "left_semi")
-        for fk in sorted((f for f in fks if f.parent == parent), key=lambda f: (f.child, f.column)):
+        reached = _naming(tables[parent], keyed_by, keys)
+        if parent in owners:
+            reached = _naming(reached, (owners[parent],), ids)
+        for fk in sorted((f for f in fks if f.parent == parent), key=lambda f: (f.child, key_columns(f.column))):
             if fk.child in ancestors:
                 raise ValueError(f"cyclic foreign keys through {fk.label}; erasure needs an acyclic key graph")
-            parent_keys = keys if fk.parent_column == keyed_by else _distinct_keys(reached, fk.parent_column)
-            child_path = f"{fk.child}.{fk.column}>{path}"
-            raw.append((depth + 1, fk.child, fk.column, child_path, parent_keys))
-            queue.append((fk.child, parent_keys, child_path, depth + 1, ancestors | {fk.child}, fk.column))
+            whole = key_columns(fk.parent_column) == keyed_by and parent not in owners
+            parent_keys = keys if whole else _distinct_keys(reached, key_columns(fk.parent_column))
+            child_path, columns = f"{fk.label}>{path}", key_columns(fk.column)
+            raw.append((depth + 1, fk.child, columns, child_path, parent_keys))
+            queue.append((fk.child, parent_keys, child_path, depth + 1, ancestors | {fk.child}, columns))
 
     def level(depth: int) -> int:
         return 1 if depth == 0 else depth + 2
 
     ordered = sorted(raw, key=lambda r: (-level(r[0]), r[1], r[2]))
     return [
-        Step(i + 1, level(d), d, t, c, p, k) for i, (d, t, c, p, k) in enumerate(ordered)
+        Step(i + 1, level(d), d, t, c, p, k, (owners[t], ids) if t in owners else None)
+        for i, (d, t, c, p, k) in enumerate(ordered)
     ]
 
 
 def label_table(df: DataFrame, steps: Sequence[Step]) -> DataFrame:
-    """``df`` with a ``_step`` column: the first step that removes the row, or null if it survives."""
+    """``df`` with ``_step``, the first step that removes the row, or null if it survives.
+
+    ``_named`` is the first step that reaches the row; a row that is reached but belongs to another
+    owner survives and has no ``_step``.
+    """
+    def marked(out: DataFrame, columns: Sequence[str], keys: DataFrame, flag: str, value: int) -> DataFrame:
+        names = [f"_k{i}" for i in range(len(columns))]
+        marks = keys.toDF(*names).withColumn(flag, F.lit(value))
+        return out.join(marks, _same(out, columns, marks.select(*names)), "left").drop(*names)
+
+    ordered = sorted(steps, key=lambda s: s.step)
     out = df
-    flags = []
-    for s in sorted(steps, key=lambda s: s.step):
-        k, f = f"_k{s.step}", f"_f{s.step}"
-        marks = s.keys.select(F.col("k").alias(k), F.lit(s.step).alias(f))
-        out = out.join(marks, out[s.column] == marks[k], "left").drop(k)
-        flags.append(F.col(f))
-    step = F.coalesce(*flags) if flags else F.lit(None).cast("int")
-    return out.withColumn("_step", step.cast("int")).drop(*[f"_f{s.step}" for s in steps])
+    for s in ordered:
+        out = marked(out, s.columns, s.keys, f"_f{s.step}", s.step)
+    flags = [f"_f{s.step}" for s in ordered]
+    named = F.coalesce(*flags) if flags else F.lit(None)
+    out = out.withColumn("_named", named.cast("int")).drop(*flags)
+    owner = next((s.owner for s in ordered if s.owner), None)
+    if owner is None:
+        return out.withColumn("_step", F.col("_named"))
+    own = marked(out, (owner[0],), owner[1], "_own", 1)
+    return own.withColumn("_step", F.when(F.col("_own").isNotNull(), F.col("_named"))).drop("_own")
 
 
 def labelled_tables(tables: Mapping[str, DataFrame], steps: Sequence[Step]) -> dict[str, DataFrame]:
@@ -136,7 +179,7 @@ def survivors(tables: Mapping[str, DataFrame], steps: Sequence[Step]) -> dict[st
     lab = labelled_tables(tables, steps)
     out = {}
     for t, df in tables.items():
-        out[t] = lab[t].filter(F.col("_step").isNull()).drop("_step") if t in lab else df
+        out[t] = lab[t].filter(F.col("_step").isNull()).drop("_step", "_named") if t in lab else df
     return out
 
 
@@ -182,6 +225,15 @@ def write_survivors(
     return report
 
 
+def orphaned_rows(kept: Mapping[str, DataFrame], steps: Sequence[Step]) -> DataFrame:
+    """table_name, rows_orphaned: rows of the survivors that still name an erased row."""
+    counts = [
+        df.agg(F.count("_named").alias("rows_orphaned")).select(F.lit(t).alias("table_name"), "rows_orphaned")
+        for t, df in labelled_tables(kept, steps).items()
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def explicit_steps(seed: DataFrame, order: Sequence[tuple[str, str]]) -> list[Step]:
-    """Steps in a given order, all keyed by one seed key set (column ``k``)."""
-    return [Step(i + 1, 1, 1, t, c, f"{t}.{c}", seed) for i, (t, c) in enumerate(order)]
+    """Steps in a given order, all keyed by one seed key set (one column)."""
+    return [Step(i + 1, 1, 1, t, (c,), f"{t}.{c}", seed) for i, (t, c) in enumerate(order)]

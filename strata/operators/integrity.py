@@ -7,6 +7,7 @@ those keys, so wide text columns are shuffled only for the few rows that need it
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,19 +18,27 @@ from strata.functions.sequences import global_row_number
 from strata.sources.forum import ForeignKey, TableSpec, typed_scan
 
 
-def key_violations(df: DataFrame, key: str = "id") -> DataFrame:
-    """id, rows, distinct_rows for every key value held by several rows, and one row for null keys.
+def composite_key_violations(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``key`` columns, null_parts, rows and distinct_rows of every key that is repeated or null in part.
 
-    distinct_rows counts different rows among them (1 means exact copies).
+    Keys are the same when all parts are equal or both null. null_parts counts a key's nulls, and
+    distinct_rows the different rows among those holding it (1 means exact copies).
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-    bad = counts.filter((F.col("rows") > 1) | F.col(key).isNull())
-    whole = F.struct(*[F.col(c) for c in df.columns])
-    offenders = df.join(bad.select(F.col(key).alias("_bk")), df[key].eqNullSafe(F.col("_bk")), "left_semi")
-    distinct = offenders.groupBy(key).agg(F.count_distinct(whole).alias("distinct_rows"))
-    return bad.join(distinct, bad[key].eqNullSafe(distinct[key])).select(
-        bad[key].cast("bigint").alias("id"), "rows", F.col("distinct_rows").cast("bigint").alias("distinct_rows")
-    )
+    def same(a: DataFrame, b: DataFrame) -> Column:
+        return reduce(Column.__and__, (a[x].eqNullSafe(b[y]) for x, y in zip(key, b.columns)))
+
+    nulls = reduce(Column.__add__, (F.col(k).isNull().cast("int") for k in key))
+    counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("rows")).withColumn("null_parts", nulls)
+    bad = counts.filter((F.col("rows") > 1) | (F.col("null_parts") > 0))
+    names = [f"_key{i}" for i in range(len(key))]
+    offenders = df.join(keys := bad.select(*key).toDF(*names), same(df, keys), "left_semi")
+    distinct = offenders.groupBy(*key).agg(F.count_distinct(F.struct(*df.columns)).alias("distinct_rows")).toDF(*names, "distinct_rows")
+    return bad.join(distinct, same(bad, distinct)).select(*key, "null_parts", "rows", "distinct_rows")
+
+
+def key_violations(df: DataFrame, key: str = "id") -> DataFrame:
+    """id, rows, distinct_rows for every key value held by several rows, and one row for null keys."""
+    return composite_key_violations(df, [key]).select(F.col(key).cast("bigint").alias("id"), "rows", "distinct_rows")
 
 
 def fk_orphans(tables: Mapping[str, DataFrame], fks: Sequence[ForeignKey]) -> DataFrame:

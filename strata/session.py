@@ -39,6 +39,14 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/strata-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def new_database(spark: SparkSession, name: str) -> str:
+    """A new database of the session's catalog, whose tables lie in a fresh folder below the shared root."""
+    folder = new_run_dir(spark, name)
+    database = folder.rsplit("/", 1)[1].replace("-", "_")
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{folder}'")
+    return database
+
+
 def run_concurrently(actions: Sequence[Callable[[], R]], max_workers: int | None = None) -> list[R]:
     """Runs independent Spark actions (such as writes of different tables) from driver threads.
 

@@ -41,16 +41,25 @@ class TableSpec:
 
 @dataclass(frozen=True)
 class ForeignKey:
-    """child.column refers to parent.parent_column."""
+    """child.column refers to parent.parent_column; tuples of columns match by position."""
 
     child: str
-    column: str
+    column: str | tuple[str, ...]
     parent: str
-    parent_column: str = "id"
+    parent_column: str | tuple[str, ...] = "id"
 
     @property
     def label(self) -> str:
-        return f"{self.child}.{self.column}"
+        return f"{self.child}.{key_name(self.column)}"
+
+
+def key_columns(column: str | tuple[str, ...]) -> tuple[str, ...]:
+    """The columns of a simple or composite key."""
+    return (column,) if isinstance(column, str) else column
+
+
+def key_name(column: str | tuple[str, ...]) -> str:
+    return "+".join(key_columns(column))
 
 
 def _c(name, type_, not_null=False, max_len=None, default=None):

@@ -42,6 +42,7 @@ REFUSE_BAD_DATES = {
     "retention_drop": ArchiveError,
     "retention_drop_dangling": ArchiveError,
     "archive_era_check": ArchiveError,
+    "erase_user_archive": ArchiveError,
 }
 
 BAD_DATES_SQL = {

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.functions.columns import five_year_eras
-from strata.operators import layouts, scoring
-from strata.session import new_run_dir
-from strata.sources import read_table
+from strata.operators import day_scores, layouts
+from strata.session import new_run_dir, written
+from strata.sources import read_table, read_tables
 from strata.sources.forum import stream_path
-from strata.streaming import ingest
+from strata.streaming import ingest, scores
 
 ERAS = five_year_eras(2005, 4, 5, "to")
 MAJOR_TYPES = (1, 2, 3, 5)
@@ -42,16 +43,25 @@ def history_type_counts_stream(spark: SparkSession, root: str) -> DataFrame:
                                       MAJOR_TYPES, f"{run}/counts", f"{run}/checkpoint")
 
 
-def score_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Scores complete days as posts, votes and comments arrive; each member's latest score."""
-    sources = {
-        "post": (stream_path(spark, root, "posts"), read_table(spark, root, "posts").schema),
-        "vote": (stream_path(spark, root, "votes"), read_table(spark, root, "votes").schema),
-        "comment": (stream_path(spark, root, "comments"), read_table(spark, root, "comments").schema),
-    }
+def _streamed_days(spark: SparkSession, root: str) -> DataFrame:
+    tables = read_tables(spark, root, ("posts", "votes", "comments"))
+    sources = {name: (stream_path(spark, root, name), df.schema) for name, df in tables.items()}
     run = new_run_dir(spark, "score_stream")
-    history = ingest.score_stream(spark, sources, f"{run}/history", f"{run}/landed", f"{run}/checkpoint", flush=True)
-    return scoring.latest_scores(history)
+    return scores.score_stream(spark, sources, f"{run}/history", f"{run}/checkpoint")
+
+
+def score_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Keeps scores current while posts, votes and comments arrive; every member's total on the last day."""
+    days = written(day_scores.up_to_date(_streamed_days(spark, root)), "current_scores")
+    return days.filter(F.col("day") == days.agg(F.max("day")).scalar()).drop("events")
+
+
+def score_stream_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The streamed score history by member and day, beside the totals of scoring all days at once."""
+    tables = read_tables(spark, root, ("posts", "votes", "comments"))
+    streamed = day_scores.up_to_date(_streamed_days(spark, root))
+    at_once = day_scores.up_to_date(day_scores.score_days(day_scores.points(**tables)))
+    return streamed.join(at_once.select("user_id", "day", F.col("tot").alias("window_tot")), ["user_id", "day"], "left")
 
 
 VOTES_STREAM_DEDUP_SQL = "SELECT DISTINCT ON (id) * FROM votes WHERE id IS NOT NULL"
@@ -84,3 +94,36 @@ LEFT JOIN posthistory h
  AND h.posthistorytypeid IS NOT NULL
 GROUP BY g.grp
 """
+
+# Scores by day from scratch: points per member and day, then one step per day with events.
+_DAY_TOTALS = """
+acc AS (SELECT DISTINCT acceptedanswerid AS aid FROM posts WHERE acceptedanswerid > 0),
+ev AS (
+  SELECT owneruserid AS user_id, CAST(creationdate AS DATE) AS day, 3 AS score FROM posts
+  WHERE creationdate IS NOT NULL AND owneruserid > 0 AND id > 0 AND parentid = 0
+  UNION ALL SELECT owneruserid, CAST(creationdate AS DATE), CASE WHEN id IN (SELECT aid FROM acc) THEN 10 ELSE 5 END
+  FROM posts WHERE creationdate IS NOT NULL AND owneruserid > 0 AND id > 0 AND parentid > 0
+  UNION ALL SELECT userid, CAST(creationdate AS DATE), 1 FROM votes WHERE creationdate IS NOT NULL AND userid > 0 AND postid > 0
+  UNION ALL SELECT userid, CAST(creationdate AS DATE), 2 FROM comments WHERE creationdate IS NOT NULL AND userid > 0 AND postid > 0
+),
+per_day AS (
+  SELECT user_id, day, count(*) AS events, sum(score) AS score, row_number() OVER (PARTITION BY user_id ORDER BY day) AS n
+  FROM ev GROUP BY user_id, day
+),
+walk AS (
+  SELECT user_id, day, events, n, CAST(score AS BIGINT) AS tot FROM per_day WHERE n = 1
+  UNION ALL
+  SELECT d.user_id, d.day, d.events, d.n,
+         CAST(greatest(0, w.tot - 5 * ((date_diff('day', w.day, d.day) - 1) // 30)) + d.score AS BIGINT)
+  FROM walk w JOIN per_day d ON d.user_id = w.user_id AND d.n = w.n + 1
+),
+last_day AS (SELECT max(day) AS day FROM ev)
+"""
+
+SCORE_STREAM_DAILY_SQL = f"""WITH RECURSIVE {_DAY_TOTALS}
+SELECT user_id, day, events, tot, 0 AS tot_idle_score, tot AS window_tot FROM walk
+UNION ALL
+SELECT w.user_id, l.day, 0, greatest(0, w.tot - 5 * (date_diff('day', w.day, l.day) // 30)),
+  -(date_diff('day', w.day, l.day) % 30), greatest(0, w.tot - 5 * (date_diff('day', w.day, l.day) // 30))
+FROM (SELECT * FROM walk QUALIFY n = max(n) OVER (PARTITION BY user_id)) w, last_day l WHERE w.day < l.day
+"""

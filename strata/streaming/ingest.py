@@ -1,4 +1,4 @@
-"""Structured Streaming jobs: deduplicated appends, layout ingestion, running counts, scoring.
+"""Structured Streaming jobs: deduplicated appends, layout ingestion, running counts.
 
 Every job reads a file stream (a folder, or a glob for a single file), keeps its progress in
 a checkpoint folder, and is run with ``trigger(availableNow=True)``: it processes what has
@@ -12,8 +12,6 @@ their target. Exactly-once thus holds for the stored tables, not only for the st
 
 from __future__ import annotations
 
-import uuid
-from datetime import timedelta
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -112,138 +110,3 @@ def group_counts_stream(
     stored = spark.read.schema("grp string, rows bigint").parquet(out) if _exists(spark, out) else \
         spark.createDataFrame([], "grp string, rows bigint")
     return labels.join(stored, "grp", "left").select("grp", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
-
-
-# Common shape of the three event streams that feed scoring.
-SCORE_EVENT_SCHEMA = T.StructType([
-    T.StructField("kind", T.StringType()),
-    T.StructField("id", T.LongType()),
-    T.StructField("parentid", T.LongType()),
-    T.StructField("acceptedanswerid", T.LongType()),
-    T.StructField("userid", T.LongType()),
-    T.StructField("postid", T.LongType()),
-    T.StructField("creationdate", T.TimestampNTZType()),
-])
-
-
-def _as_events(df: DataFrame, kind: str) -> DataFrame:
-    if kind == "post":
-        return df.select(F.lit(kind).alias("kind"), "id", "parentid", "acceptedanswerid",
-                         F.col("owneruserid").alias("userid"), F.col("id").alias("postid"), "creationdate")
-    return df.select(F.lit(kind).alias("kind"), "id", F.lit(None).cast("bigint").alias("parentid"),
-                     F.lit(None).cast("bigint").alias("acceptedanswerid"), "userid", "postid", "creationdate")
-
-
-def _committed_attempts(spark: SparkSession, pattern: str) -> list:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
-    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
-    return [st.getPath().getParent() for st in (found or [])]
-
-
-def landed_events(spark: SparkSession, landed: str) -> DataFrame:
-    """The landed events: one committed attempt per micro-batch epoch, so a replayed batch counts once."""
-    chosen: dict[str, str] = {}
-    for attempt in _committed_attempts(spark, f"{landed}/epoch-*/*"):
-        epoch, where = attempt.getParent().getName(), attempt.toString()
-        chosen[epoch] = min(chosen.get(epoch, where), where)
-    if not chosen:
-        return spark.createDataFrame([], SCORE_EVENT_SCHEMA)
-    return spark.read.schema(SCORE_EVENT_SCHEMA).parquet(*[chosen[e] for e in sorted(chosen)])
-
-
-def land_batch(spark: SparkSession, batch: DataFrame, landed: str, epoch: int) -> None:
-    """Writes a micro-batch's events below its epoch, unless an attempt of that epoch is committed.
-
-    Each attempt writes its own folder, so a replay after a failure never appends to, or
-    removes, what an earlier attempt wrote; readers take one committed attempt per epoch.
-    """
-    folder = f"{landed}/epoch-{epoch:012d}"
-    if not _committed_attempts(spark, f"{folder}/*"):
-        batch.write.parquet(f"{folder}/{uuid.uuid4().hex[:12]}")
-
-
-def landed_tables(spark: SparkSession, landed: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """posts, votes and comments as scoring reads them, from the landed events."""
-    ev = landed_events(spark, landed)
-    posts = ev.filter(F.col("kind") == "post").select(
-        "id", "parentid", "acceptedanswerid", F.col("userid").alias("owneruserid"), "creationdate")
-    votes = ev.filter(F.col("kind") == "vote").select("id", "userid", "postid", "creationdate")
-    comments = ev.filter(F.col("kind") == "comment").select("id", "userid", "postid", "creationdate")
-    return posts, votes, comments
-
-
-_PROGRESS = "version int, path string, through string, late string"
-
-
-def score_stream(
-    spark: SparkSession, sources: dict[str, tuple[str, T.StructType]], history: str, landed: str, checkpoint: str,
-    flush: bool = False, max_files: int | None = None,
-) -> DataFrame:
-    """Scores complete days as posts, votes and comments arrive, and returns the stored history.
-
-    A day is complete once every source has delivered an event of a later day; the days complete
-    since the last batch are scored as one window that continues from the stored history. ``flush``
-    also scores what is left when the stream has caught up, for sources that are finished.
-
-    Events of a day that was scored already are landed and their earliest day is noted. When the
-    stream has caught up, the history from that day on is scored again: earlier rows are copied
-    to a new folder, so readers of the old one are not disturbed. A run that stops before then
-    leaves the note for the next one.
-    """
-    streams = None
-    for kind, (path, schema) in sources.items():
-        s = _as_events(file_stream(spark, path, schema, max_files), kind)
-        streams = s if streams is None else streams.unionByName(s)
-    marker = f"{history}_through"
-
-    def note(version: int, path: str, through: str | None = None, late: str | None = None) -> None:
-        spark.createDataFrame([(version, path, through, late)], _PROGRESS).write.mode("append").json(marker)
-
-    def progress() -> tuple[int, str, str | None, str | None]:
-        """Version and folder of the history, the day it reaches, and the earliest day with late events."""
-        if not _exists(spark, marker):
-            return 0, history, None, None
-        last = spark.read.schema(_PROGRESS).json(marker).groupBy("version").agg(
-            F.max("path").alias("path"), F.max("through").alias("through"), F.min("late").alias("late"))
-        return tuple(last.orderBy(F.desc("version")).first())
-
-    def landed_days() -> tuple[str | None, str | None, str | None]:
-        """First landed day, the day up to which all are complete, and the day after the last."""
-        days = landed_events(spark, landed).groupBy("kind").agg(
-            F.min(F.to_date("creationdate")).alias("first"), F.max(F.to_date("creationdate")).alias("last")
-        ).filter("last IS NOT NULL").collect()
-        if not days:
-            return None, None, None
-        complete = min(d["last"] for d in days).isoformat() if len(days) == len(sources) else None
-        return min(d["first"] for d in days).isoformat(), complete, (max(d["last"] for d in days) + timedelta(days=1)).isoformat()
-
-    def score_until(end: str | None) -> None:
-        version, path, done, _ = progress()
-        done = done or landed_days()[0]
-        if end is None or done is None or done >= end:
-            return
-        posts, votes, comments = landed_tables(spark, landed)
-        scoring.score_window(spark, posts, votes, comments, f"{done} 00:00:00", f"{end} 00:00:00", path)
-        note(version, path, through=end)
-
-    def land(batch: DataFrame, epoch: int) -> None:
-        land_batch(spark, batch, landed, epoch)
-        earliest = batch.agg(F.min(F.to_date("creationdate"))).first()[0]
-        version, path, done, _ = progress()
-        if earliest is not None and done is not None and earliest.isoformat() < done:
-            note(version, path, late=earliest.isoformat())
-        score_until(landed_days()[1])
-
-    _run(streams, land, checkpoint)
-    version, path, done, late = progress()
-    if late is not None:
-        fresh = f"{history}-{uuid.uuid4().hex[:12]}"
-        before = scoring.read_history(spark, path).filter(F.col("creationdate") < F.lit(late).cast("timestamp_ntz"))
-        scoring.append_new_days(spark, fresh, before)
-        note(version + 1, fresh, through=late)
-        score_until(done)
-    if flush:
-        score_until(landed_days()[2])
-    out = scoring.read_history(spark, progress()[1])
-    return out if out is not None else spark.createDataFrame([], scoring.HISTORY_SCHEMA)

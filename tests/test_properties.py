@@ -150,16 +150,3 @@ def test_running_counts_survive_a_restart(spark):
     second = ingest.group_counts_stream(spark, f"{src}/*", schema, "posthistorytypeid", (1, 2, 3, 5),
                                         f"{run}/out", f"{run}/ck")
     assert dict((r["grp"], r["rows"]) for r in second.collect()) == {"1": 2, "2": 3, "3": 0, "5": 0, "def": 1}
-
-
-def test_replayed_micro_batch_lands_once(spark):
-    # Made-up events of two micro-batches; the first is handed over twice, as after a restart.
-    run = new_run_dir(spark, "landing_test")
-    first = spark.createDataFrame(
-        [("vote", 1, None, None, 5, 9, dt.datetime(2020, 1, 1, 8)), ("vote", 1, None, None, 5, 9, dt.datetime(2020, 1, 1, 8)),
-         ("comment", 2, None, None, 6, 9, dt.datetime(2020, 1, 2, 8))], ingest.SCORE_EVENT_SCHEMA)
-    second = spark.createDataFrame([("post", 3, 0, None, 5, 3, dt.datetime(2020, 1, 3, 8))], ingest.SCORE_EVENT_SCHEMA)
-    ingest.land_batch(spark, first, f"{run}/landed", 0)
-    ingest.land_batch(spark, first, f"{run}/landed", 0)
-    ingest.land_batch(spark, second, f"{run}/landed", 1)
-    assert sorted(r["id"] for r in ingest.landed_events(spark, f"{run}/landed").collect()) == [1, 1, 2, 3]

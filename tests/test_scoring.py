@@ -267,54 +267,3 @@ def test_member_state_rebuilt_after_an_append_that_stored_none(spark):
     assert got == model_windows(root, scoring_jobs.MONTHLY_WINDOWS)
     state = scoring.history_state(spark, path)
     assert sorted(state.collect()) == sorted(scoring.member_state(stored).collect())
-
-
-def test_score_stream_equals_the_same_days_scored_as_windows(spark):
-    from strata.sources import read_table
-    from strata.sources.forum import stream_path
-    from strata.streaming import ingest
-
-    root = data_dir("sf0.001")
-    tables = {"post": "posts", "vote": "votes", "comment": "comments"}
-    sources = {k: (stream_path(spark, root, t), read_table(spark, root, t).schema) for k, t in tables.items()}
-    run = new_run_dir(spark, "score_stream_test")
-    streamed = ingest.score_stream(spark, sources, f"{run}/history", f"{run}/landed", f"{run}/checkpoint", flush=True)
-    day = F.to_date("creationdate")
-    spans = [read_table(spark, root, t).agg(F.min(day), F.max(day)).first() for t in tables.values()]
-    first, complete, last = min(s[0] for s in spans), min(s[1] for s in spans), max(s[1] for s in spans)
-    windows = [(f"{first} 00:00:00", f"{complete} 00:00:00"),
-               (f"{complete} 00:00:00", f"{last + dt.timedelta(days=1)} 00:00:00")]
-    batch = scoring_jobs.score_windows(spark, root, windows, f"{run}/batch")
-
-    def key(r):
-        return (r["user_id"], r["creationdate"], r["action"], r["postid"] or 0, r["tot"], r["tot_idle_score"], r["rwn"])
-
-    got = sorted(map(key, streamed.collect()))
-    assert got and got == sorted(map(key, batch.collect()))
-
-
-def _scored_in_runs(spark, runs):
-    """The history after each run of the stream delivered its events (kind, id, member, day)."""
-    from strata.streaming import ingest
-
-    run = new_run_dir(spark, "late_events_test")
-    columns = {"post": "owneruserid", "vote": "userid", "comment": "userid"}
-    schema = lambda kind: ("id bigint, parentid bigint, acceptedanswerid bigint, owneruserid bigint, creationdate timestamp_ntz"
-                           if kind == "post" else "id bigint, userid bigint, postid bigint, creationdate timestamp_ntz")
-    for events in runs:
-        for kind, member in columns.items():
-            rows = [{"id": i, member: m, "creationdate": dt.datetime(2024, 1, d, 12), "parentid": 0, "acceptedanswerid": 0, "postid": 1}
-                    for k, i, m, d in events if k == kind]
-            fields = [f.split()[0] for f in schema(kind).split(", ")]
-            spark.createDataFrame([tuple(r[f] for f in fields) for r in rows], schema(kind)).write.mode("append").parquet(f"{run}/{kind}")
-        sources = {k: (f"{run}/{k}", spark.read.parquet(f"{run}/{k}").schema) for k in columns}
-        history = ingest.score_stream(spark, sources, f"{run}/history", f"{run}/landed", f"{run}/checkpoint")
-    return sorted((r["user_id"], r["creationdate"], r["action"], r["postid"] or 0, r["tot"]) for r in history.collect())
-
-
-def test_events_in_one_run_in_several_or_late_give_the_same_history(spark):
-    daily = [(k, 100 * d + i, m, d) for d in range(1, 11) for i, (k, m) in enumerate([("post", 1), ("vote", 2), ("comment", 3)])]
-    late = [("vote", 9001, 4, 3), ("comment", 9002, 2, 5)]
-    once = _scored_in_runs(spark, [daily + late])
-    assert {r[1].day for r in once} == set(range(1, 10)) and any(r[0] == 4 for r in once)
-    assert _scored_in_runs(spark, [[e for e in daily if e[3] <= 6], [e for e in daily if e[3] > 6] + late]) == once

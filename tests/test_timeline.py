@@ -2,11 +2,13 @@
 
 import datetime as dt
 import os
+import random
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 
+from builders import write_tables
 from helpers import data_dir
 from strata.jobs import milestones
 
@@ -49,3 +51,31 @@ def test_timeline_matches_plain_walk(spark, scale, single):
     job = milestones.reopened_timeline_single_state if single else milestones.reopened_timeline
     got = job(spark, data_dir(scale)).select("parentid", "postid", "creationdate", "posthistorytypeid", "posttypeid")
     assert Counter(map(tuple, got.collect())) == _walk(data_dir(scale), single)
+
+
+def _dense_families(spark, root: str) -> None:
+    """Invented families with many changes per day, shared instants, missing times and long gaps."""
+    rng = random.Random(8)
+    posts, history = [], []
+    for family in range(1, 61):
+        members = [(family, 1, 0), (1000 + family, 2, family)]
+        posts += [{"id": i, "posttypeid": kind, "parentid": parent, "creationdate": dt.datetime(2020, 1, 1)} for i, kind, parent in members]
+        time = dt.datetime(2020, 1, 1)
+        for _ in range(rng.choice([3, 40, 120])):
+            time += dt.timedelta(hours=rng.choice([0, 0, 1, 5, 12, 24 * 20, 24 * 45, 24 * 90 - 1, 24 * 90]))
+            history.append({"postid": rng.choice(members)[0], "posthistorytypeid": rng.choice([2, 4, 5, 5, 5, 10, 11]),
+                            "creationdate": rng.choice([time] * 30 + [None])})
+    write_tables(spark, root, {
+        "posts": posts, "posthistory": [{"id": n, **h} for n, h in enumerate(history)],
+        "posttypes": [{"id": i, "type": f"p{i}"} for i in (1, 2)],
+        "posthistorytypes": [{"id": i, "type": f"h{i}"} for i in (2, 4, 5, 10, 11)],
+    })
+
+
+def test_timeline_of_dense_families(spark, tmp_path):
+    root = str(tmp_path)
+    _dense_families(spark, root)
+    for single, job in ((False, milestones.reopened_timeline), (True, milestones.reopened_timeline_single_state)):
+        got = job(spark, root).select("parentid", "postid", "creationdate", "posthistorytypeid", "posttypeid")
+        # Unlike copies, different rows equal in these columns show once after the first group.
+        assert set(map(tuple, got.collect())) == set(_walk(root, single)) and got.count() > 500

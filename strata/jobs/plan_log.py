@@ -20,10 +20,11 @@ def _nodes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flatten_plan_tree(spark: SparkSession, root: str) -> DataFrame:
-    """One row per logged plan node with its depth; logs how many plans do not parse."""
+    """One row per logged plan node with its depth; warns of plans that do not parse, with their number."""
     plans = read_table(spark, root, "exec_plans")
     bad = plan_log.unparsed_rows(plans).first()["unparsed_rows"]
-    LOG.info("exec_plans rows whose plan does not parse: %d", bad)
+    if bad:
+        LOG.warning("exec_plans rows whose plan does not parse: %d", bad)
     return plan_log.flatten_json_tree(plans, KEEP)
 
 

@@ -3,14 +3,14 @@
 A plan document is ``[{"Plan": {...}, ...}]`` with child nodes nested under ``"Plans"`` to any
 depth. Each node is parsed once with ``from_json`` into the attributes it needs and its raw
 child documents; the tree is unrolled level by level in one plan (no action per level), for
-as many levels as the deepest document can have, bounded by counting its "Plans" keys.
+as many levels as arrays are nested in the deepest document, however many branches it has.
 """
 
 from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,7 +39,7 @@ _DOC_SCHEMA = T.ArrayType(T.StringType())
 
 def parsed_documents(df: DataFrame, json_col: str = "plan") -> DataFrame:
     """``df`` with ``_doc``: the document's top-level array elements as raw JSON, null if it does not parse."""
-    return df.withColumn("_doc", F.from_json(F.col(json_col), _DOC_SCHEMA, {"mode": "PERMISSIVE"}))
+    return df.withColumn("_doc", F.when(_is_array(F.col(json_col)), F.from_json(F.col(json_col), _DOC_SCHEMA)))
 
 
 def unparsed_rows(df: DataFrame, json_col: str = "plan") -> DataFrame:
@@ -47,19 +47,31 @@ def unparsed_rows(df: DataFrame, json_col: str = "plan") -> DataFrame:
     return parsed_documents(df, json_col).agg(F.count_if(F.col("_doc").isNull()).alias("unparsed_rows"))
 
 
-def rejects(df: DataFrame, json_col: str = "plan") -> DataFrame:
-    """Log rows whose text as a whole is not one valid JSON array, unchanged.
+def _is_array(text: Column) -> Column:
+    """Whether a text as a whole is one valid JSON array.
 
     The parser stops after the first value and would miss what follows it. The text is therefore
     parsed inside an array, where it has to be the only element, and inside an object, where the
     field after it has to be found.
     """
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    text = F.col(json_col)
     alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _DOC_SCHEMA, strict)
     followed = F.from_json(F.concat(F.lit('{"a":'), text, F.lit(',"b":1}')), "a string, b int", strict)
     good = (F.size(alone) == 1) & text.rlike(r"^[ \t\r\n]*\[") & (followed["b"] == 1)
-    return df.filter(~F.coalesce(good, F.lit(False)))
+    return F.coalesce(good, F.lit(False))
+
+
+def rejects(df: DataFrame, json_col: str = "plan") -> DataFrame:
+    """Log rows whose text as a whole is not one valid JSON array, unchanged."""
+    return df.filter(~_is_array(F.col(json_col)))
+
+
+def _nesting(text: Column) -> Column:
+    """How deep arrays are nested in a JSON text."""
+    brackets = F.split(F.regexp_replace(text, r'"(?:[^"\\]++|\\.)*+"|[^\[\]"]++', ""), "")
+    count = lambda n, b: n + F.when(b == "[", 1).when(b == "]", -1).otherwise(0)
+    step = lambda s, b: F.struct(count(s["now"], b).alias("now"), F.greatest(s["most"], count(s["now"], b)).alias("most"))
+    return F.aggregate(brackets, F.struct(F.lit(0).alias("now"), F.lit(0).alias("most")), step)["most"]
 
 
 def sort_space(executed: DataFrame, footprint: DataFrame) -> DataFrame:
@@ -84,7 +96,8 @@ def flatten_json_tree(
 ) -> DataFrame:
     """One row per plan node: ``keep`` columns, level (0 for roots), and the node attributes ``fields``."""
     docs = parsed_documents(df, json_col).filter(F.col("_doc").isNotNull())
-    depth = docs.agg(F.max(F.size(F.split(F.col(json_col), f'"{children_key}"', -1)) - 1)).first()[0] or 0
+    # The outermost array holds the roots; every level below them is one more.
+    depth = (docs.agg(F.max(_nesting(F.col(json_col)))).first()[0] or 1) - 1
     node_t = "struct<node:string,level:int,open:boolean>"
     roots = docs.select(
         *keep,

@@ -176,3 +176,22 @@ def test_only_whole_json_arrays_are_accepted_plans(spark):
     bad = [None, "", "[1", "[1] x", "[1],[2]", "[1]],[[2]", '[1],"b":1} x', "{}", "1", '"[1]"', "['a']", "null"]
     df = spark.createDataFrame([(p,) for p in good + bad], "plan string")
     assert sorted(map(str, (r["plan"] for r in plan_log.rejects(df).collect()))) == sorted(map(str, bad))
+
+
+def _nodes(spark, *plans):
+    rows = plan_log.flatten_json_tree(spark.createDataFrame([(i, p) for i, p in enumerate(plans)], "id int, plan string"), ["id"])
+    return sorted((r["id"], r["level"], r["node_type"]) for r in rows.collect())
+
+
+def test_plans_with_text_after_the_array_give_no_nodes(spark):
+    plan = '[{"Plan": {"Node Type": "Sort"}}]'
+    assert _nodes(spark, plan, f"{plan} x", f"{plan}[]") == [(0, 0, "Sort")]
+
+
+def test_a_wide_plan_is_unrolled_by_its_depth(spark):
+    leaf = '{"Node Type": "Scan \\"[[[[[[", "Sort Key": ["a"], "Plans": []}'
+    wide = '[{"Plan": {"Node Type": "Append", "Plans": [%s]}}]' % ", ".join([leaf] * 1000)
+    deep = '[{"Plan": %s{"Node Type": "Scan"}%s}]' % ('{"Node Type": "Sort", "Plans": [' * 12, "]}" * 12)
+    got = _nodes(spark, wide, deep)
+    assert got[:2] == [(0, 0, "Append"), (0, 1, 'Scan "[[[[[[')] and len(got) == 1001 + 13
+    assert got[-1] == (1, 12, "Scan")

@@ -1,17 +1,19 @@
 """Jobs: history type counts, creation-range counts and bucket plans, and the two layouts.
 
-The layout jobs write below a fresh folder of the shared checkpoint root and report from
-what they read back, so the reported counts describe the stored layout.
+A layout is stored below the shared checkpoint root when a job first needs it. Later jobs read
+it from there until the table it was made of changes. Reports come from what is read back.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.columns import five_year_eras
 from strata.operators import layouts as lay
-from strata.session import new_run_dir
+from strata.session import stored_once
 from strata.sources import read_table
 
 ERAS = five_year_eras(2005, 4, 5, "to")
@@ -40,38 +42,39 @@ def bucket_plan(spark: SparkSession, root: str) -> DataFrame:
     return lay.bucket_plan(read_table(spark, root, "posts"), "creationdate", ERAS, 2_500_000)
 
 
-def _build_range_list(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def _stored_range_list(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     history = read_table(spark, root, "posthistory")
-    path = new_run_dir(spark, "history_range_list")
-    lay.write_range_list(history, "creationdate", ERAS, "posthistorytypeid", MAJOR_TYPES, path)
+    write = partial(lay.write_range_list, history, "creationdate", ERAS, "posthistorytypeid", MAJOR_TYPES)
+    path = stored_once(history, "history_range_list", write)
     return history, lay.read_range_list(spark, path, history.schema)
 
 
 def history_range_list_layout(spark: SparkSession, root: str) -> DataFrame:
     """Writes posthistory by creation era, then major type; rows per leaf, all twenty leaves."""
-    _, layout = _build_range_list(spark, root)
+    _, layout = _stored_range_list(spark, root)
     return lay.leaf_counts(layout, lay.range_list_leaves(spark, ERAS, MAJOR_TYPES), ["era", "grp"])
 
 
 def history_range_list_scan(spark: SparkSession, root: str) -> DataFrame:
     """Type-2 history rows created in 2010-2014, read from one leaf of the range-list layout."""
-    _, layout = _build_range_list(spark, root)
+    _, layout = _stored_range_list(spark, root)
     return lay.scan_range_list(
         layout, "creationdate", ERAS, "posthistorytypeid", MAJOR_TYPES,
         "2010-01-01 00:00:00", "2015-01-01 00:00:00", [2],
     )
 
 
-def _build_range_hash(spark: SparkSession, root: str) -> tuple[DataFrame, str]:
+def _stored_range_hash(spark: SparkSession, root: str) -> tuple[DataFrame, str]:
     posts = read_table(spark, root, "posts")
-    path = new_run_dir(spark, "posts_range_hash")
-    lay.write_range_hash(posts, "creationdate", ERAS, "owneruserid", POST_MODULI, path)
+    path = stored_once(
+        posts, "posts_range_hash", partial(lay.write_range_hash, posts, "creationdate", ERAS, "owneruserid", POST_MODULI)
+    )
     return lay.read_range_hash(spark, path, posts.schema), path
 
 
 def posts_range_hash_layout(spark: SparkSession, root: str) -> DataFrame:
     """Writes posts by creation era, then owner bucket; per era its modulus, rows and owners."""
-    layout, path = _build_range_hash(spark, root)
+    layout, path = _stored_range_hash(spark, root)
     per_era = layout.groupBy("era").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("owneruserid").alias("owners")
     )
@@ -84,9 +87,10 @@ def posts_range_hash_layout(spark: SparkSession, root: str) -> DataFrame:
 
 def posts_range_hash_scan(spark: SparkSession, root: str) -> DataFrame:
     """Posts of owner 1 created in 2010-2014, read from one bucket of one era."""
-    layout, _ = _build_range_hash(spark, root)
+    layout, path = _stored_range_hash(spark, root)
+    moduli = {r["era"]: r["modulus"] for r in lay.read_moduli(spark, path).collect()}
     rows = lay.scan_range_hash(
-        layout, POST_MODULI, "creationdate", ERAS, "owneruserid",
+        layout, moduli, "creationdate", ERAS, "owneruserid",
         "2010-01-01 00:00:00", "2015-01-01 00:00:00", [1],
     )
     return rows.select("id", "posttypeid", "parentid", "creationdate", "lastactivitydate", "score", "owneruserid", "title")

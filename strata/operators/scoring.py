@@ -20,10 +20,11 @@ Per window [ts1, ts2):
    total and minimum follow from the run's length and the state before it, so each run is
    expanded into its days only in the final, narrow projection. The closed form needs
    non-negative scores and seed totals.
-4. Append: only member-days not stored yet are appended, so a rerun adds nothing. The
-   history is partitioned by month, so the check reads only the months the window touches.
+4. Append: only member-days not stored yet are appended, so a rerun adds nothing. An append
+   counts once it is complete. Its rows are partitioned by month, so the check reads only the
+   months the window touches.
 5. Member state: each member's first time and latest stored row, kept beside the history and
-   versioned by the history's file fingerprint. A window that follows everything stored takes
+   versioned by the appends that the history consists of. A window that follows everything stored takes
    its seeds from it, so the cost of a window does not grow with the stored history.
 """
 
@@ -332,71 +333,63 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
-def read_history(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored score history, or None when nothing is stored yet."""
-    if not path_exists(spark, path):
-        return None
-    full = T.StructType(list(HISTORY_SCHEMA.fields) + [T.StructField("month", T.StringType())])
-    return spark.read.schema(full).parquet(path).select(*HISTORY_COLUMNS)
+def committed(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching ``pattern`` whose write was completed."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(str(f.getPath().getParent().toString()) for f in found or [])
+
 
+_PARTS = T.StructType([*HISTORY_SCHEMA.fields, T.StructField("part", T.StringType()), T.StructField("month", T.StringType())])
 
-def read_history_months(spark: SparkSession, path: str, first: str, last: str) -> DataFrame:
-    """The stored rows of months ``first`` to ``last`` (yyyy-MM); only those folders are read."""
-    full = T.StructType(list(HISTORY_SCHEMA.fields) + [T.StructField("month", T.StringType())])
-    return spark.read.schema(full).parquet(path).filter(F.col("month").between(first, last)).select(*HISTORY_COLUMNS)
+
+def _read_parts(spark: SparkSession, path: str, parts: list[str]) -> DataFrame:
+    return spark.read.schema(_PARTS).option("basePath", path).parquet(*parts)
+
+
+def read_history(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored score history, or None when nothing is stored yet."""
+    parts = committed(spark, f"{path}/part=*")
+    return _read_parts(spark, path, parts).select(*HISTORY_COLUMNS) if parts else None
 
 
-def append_new_days(spark: SparkSession, path: str, scored: DataFrame) -> tuple[str, str] | None:
+def append_new_days(spark: SparkSession, path: str, scored: DataFrame) -> DataFrame | None:
     """Appends the rows whose member-day is not stored yet, so a rerun appends nothing.
 
-    Returns the first and last month an existing history may have gained rows in, or None when
-    the history was written whole or nothing could be appended.
+    Returns what was appended, or None if the window has no rows. Every append is a part of its own,
+    by month, and counts only once it is complete. So one that stopped halfway leaves nothing
+    behind that a rerun would take for stored days.
 
-    With nothing stored, the rows are written straight into the history (the write commits
-    all of them or none). Otherwise ``scored`` is first written to a staging folder beside the
-    history, which cuts its lineage (it reads the history it is about to extend) and lets a lost
-    executor recompute from there, and only member-days absent from the stored months are added.
+    Beyond the first part, ``scored`` is written beside the history before it is compared with the
+    stored months, so that it is computed once.
     """
-    if not path_exists(spark, path):
-        scored.select(*HISTORY_COLUMNS).withColumn("month", _month()).write.partitionBy("month").parquet(path)
-        return None
-    staged_path = f"{path}_staging/{uuid.uuid4().hex[:12]}"
-    scored.select(*HISTORY_COLUMNS).write.parquet(staged_path)
-    new = spark.read.schema(HISTORY_SCHEMA).parquet(staged_path)
-    stored = read_history(spark, path)
-    keyed = new.withColumn("_day", F.to_date("creationdate"))
-    if stored is not None:
-        span = keyed.agg(F.min("_day").alias("lo"), F.max("_day").alias("hi")).first()
-        if span["lo"] is None:
+    parts = committed(spark, f"{path}/part=*")
+    new = scored.select(*HISTORY_COLUMNS)
+    if parts:
+        staged = f"{path}_staging/{uuid.uuid4().hex[:12]}"
+        new.write.parquet(staged)
+        new = spark.read.schema(HISTORY_SCHEMA).parquet(staged)
+        first, last = new.agg(F.min(_month()), F.max(_month())).first()
+        if first is None:
             return None
-        touched = (span["lo"].strftime("%Y-%m"), span["hi"].strftime("%Y-%m"))
-        months = F.col("month").between(*touched)
-        full = T.StructType(list(HISTORY_SCHEMA.fields) + [T.StructField("month", T.StringType())])
-        have = spark.read.schema(full).parquet(path).filter(months).select(
-            "user_id", F.to_date("creationdate").alias("_day")
-        ).distinct()
-        keyed = keyed.join(have, ["user_id", "_day"], "left_anti")
-    else:
-        touched = None
-    keyed.drop("_day").withColumn("month", _month()).write.mode("append").partitionBy("month").parquet(path)
-    return touched
+        have = _read_parts(spark, path, parts).filter(F.col("month").between(first, last))
+        days = have.select("user_id", F.to_date("creationdate").alias("_day")).distinct()
+        new = new.withColumn("_day", F.to_date("creationdate")).join(days, ["user_id", "_day"], "left_anti").drop("_day")
+    part = f"{path}/part={uuid.uuid4().hex[:12]}"
+    new.withColumn("month", _month()).write.partitionBy("month").parquet(part)
+    return _read_parts(spark, path, [part]).select(*HISTORY_COLUMNS)
 
 
 def _history_fingerprint(spark: SparkSession, path: str) -> str:
-    """A digest of the history's file list; any append adds files, so it changes the digest."""
-    full = T.StructType(list(HISTORY_SCHEMA.fields) + [T.StructField("month", T.StringType())])
-    files = sorted(spark.read.schema(full).parquet(path).inputFiles())
-    return hashlib.sha1("\n".join(files).encode()).hexdigest()[:20]
+    """A digest of the history's parts; any append adds one, so it changes the digest."""
+    parts = [p.rsplit("=", 1)[1] for p in committed(spark, f"{path}/part=*")]
+    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:20]
 
 
 def _stored_state(spark: SparkSession, path: str, fingerprint: str) -> DataFrame | None:
     """The committed member state written for the history with ``fingerprint``, if any."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}_state/{fingerprint}-*/_SUCCESS")
-    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    if not found:
-        return None
-    return spark.read.schema(STATE_SCHEMA).parquet(str(found[0].getPath().getParent().toString()))
+    found = committed(spark, f"{path}_state/{fingerprint}-*")
+    return spark.read.schema(STATE_SCHEMA).parquet(found[0]) if found else None
 
 
 def _store_state(spark: SparkSession, path: str, fingerprint: str, state: DataFrame) -> DataFrame:
@@ -411,13 +404,12 @@ def history_state(spark: SparkSession, path: str) -> DataFrame | None:
     A state folder is named by the history's fingerprint and only read once committed, so a
     state left behind by an interrupted run never stands for a history it does not describe.
     """
-    if not path_exists(spark, path):
+    history = read_history(spark, path)
+    if history is None:
         return None
     fingerprint = _history_fingerprint(spark, path)
     state = _stored_state(spark, path, fingerprint)
-    if state is None:
-        state = _store_state(spark, path, fingerprint, member_state(read_history(spark, path)))
-    return state
+    return state if state is not None else _store_state(spark, path, fingerprint, member_state(history))
 
 
 def score_window(
@@ -430,7 +422,7 @@ def score_window(
     version per history fingerprint. When every stored row precedes the window, seeds and
     horizon come from that state, so a window costs its own size plus the member count, not
     the whole history; otherwise they come from the history. After an append the state is
-    folded with the months the window touched, the only ones that can have gained rows.
+    folded with the appended rows.
     """
     history = read_history(spark, history_path)
     state = history_state(spark, history_path)
@@ -440,17 +432,12 @@ def score_window(
         if latest is None or latest < dt.datetime.fromisoformat(ts1):
             usable = state
     rows = score_window_rows(posts, votes, comments, ts1, ts2, history, rules, state=usable)
-    touched = append_new_days(spark, history_path, rows)
-    if not path_exists(spark, history_path):
-        return
-    fingerprint = _history_fingerprint(spark, history_path)
-    if _stored_state(spark, history_path, fingerprint) is not None:
-        return
-    if state is None or touched is None:
-        _store_state(spark, history_path, fingerprint, member_state(read_history(spark, history_path)))
+    gained = append_new_days(spark, history_path, rows)
+    if gained is None:
         return
-    gained = read_history_months(spark, history_path, *touched)
-    _store_state(spark, history_path, fingerprint, fold_states(state.unionByName(member_state(gained))))
+    new = member_state(gained)
+    known = new if state is None else fold_states(state.unionByName(new))
+    _store_state(spark, history_path, _history_fingerprint(spark, history_path), known)
 
 
 def latest_scores(history: DataFrame) -> DataFrame:

@@ -7,12 +7,14 @@ without that setting gets a private temporary folder, so that tests and laptops
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from typing import Callable, Sequence, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 R = TypeVar("R")
 
@@ -47,6 +49,32 @@ def new_database(spark: SparkSession, name: str) -> str:
     return database
 
 
+def version_of(source: DataFrame) -> str:
+    """A digest of the files that a stored table consists of: their paths, sizes and times of change."""
+    file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = source.select(F.xxhash64(file).cast("decimal(38,0)").alias("file")).distinct()
+    total, count = files.agg(F.coalesce(F.sum("file"), F.lit(0)), F.count("file")).first()
+    return hashlib.sha256(f"{total} {count}".encode()).hexdigest()[:20]
+
+
+def stored_once(source: DataFrame, name: str, write: Callable[[str], None]) -> str:
+    """The folder of what ``write`` makes of ``source`` as it is now, written only if no run has done so.
+
+    A folder counts once its mark is written, after everything else. What an interrupted run
+    left behind is never read.
+    """
+    spark = source.sparkSession
+    folder = f"{shared_root(spark)}/strata-stored/{name}-{version_of(source)}"
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_stored/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    if found:
+        return min(f.getPath().getParent().getParent().toString() for f in found)
+    path = f"{folder}/{uuid.uuid4().hex[:12]}"
+    write(path)
+    spark.range(1).coalesce(1).write.json(f"{path}/_stored")
+    return path
+
+
 def run_concurrently(actions: Sequence[Callable[[], R]], max_workers: int | None = None) -> list[R]:
     """Runs independent Spark actions (such as writes of different tables) from driver threads.
 

@@ -7,7 +7,8 @@ arrived and stops, and a later run resumes from the checkpoint.
 Sinks written through ``foreachBatch`` are made safe to replay: a micro-batch that ran but
 was not committed before a failure runs again after restart, so appends first drop the keys
 already stored (an anti join against the table itself), and published aggregates overwrite
-their target. Exactly-once thus holds for the stored tables, not only for the stream state.
+their target. Rows that are set aside have no key to compare; a stream of their own writes them to
+Spark's file sink, which commits files and progress together. So nothing is stored twice.
 """
 
 from __future__ import annotations
@@ -37,6 +38,11 @@ def _run(stream: DataFrame, sink, checkpoint: str, mode: str = "append") -> None
     q.awaitTermination()
 
 
+def _set_aside(bad: DataFrame, reason: str, quarantine: str, checkpoint: str) -> None:
+    bad.withColumn("reason", F.lit(reason)).writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}_set_aside") \
+        .trigger(availableNow=True).start(quarantine).awaitTermination()
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     return scoring.path_exists(spark, path)
 
@@ -50,14 +56,14 @@ def dedup_stream(
     Rows with a null key go to ``quarantine``. Returns the stored table.
     """
     def upsert(batch: DataFrame, epoch: int) -> None:
-        batch.filter(F.col(key).isNull()).withColumn("reason", F.lit(f"null {key}")) \
-            .write.mode("append").parquet(quarantine)
         fresh = batch.filter(F.col(key).isNotNull()).dropDuplicates([key])
         if _exists(spark, table):
             fresh = fresh.join(spark.read.schema(schema).parquet(table).select(key), key, "left_anti")
         fresh.write.mode("append").parquet(table)
 
-    _run(file_stream(spark, source, schema, max_files), upsert, checkpoint)
+    stream = file_stream(spark, source, schema, max_files)
+    _set_aside(stream.filter(F.col(key).isNull()), f"null {key}", quarantine, checkpoint)
+    _run(stream, upsert, checkpoint)
     return spark.read.schema(schema).parquet(table)
 
 
@@ -74,8 +80,6 @@ def ingest_range_list_stream(
     """
     def ingest(batch: DataFrame, epoch: int) -> None:
         staged = batch.withColumn("era", era_label(ts, eras)).withColumn("grp", layouts.major_group(col, majors))
-        staged.filter(F.col("era").isNull()).drop("era", "grp") \
-            .withColumn("reason", F.lit(f"{ts} null or outside every era")).write.mode("append").parquet(quarantine)
         good = staged.filter(F.col("era").isNotNull()).dropDuplicates([key])
         if _exists(spark, layout):
             leaves = [(r["era"], r["grp"]) for r in good.select("era", "grp").distinct().collect()]
@@ -86,7 +90,9 @@ def ingest_range_list_stream(
             good = good.join(stored, ["era", "grp", key], "left_anti")
         good.write.mode("append").partitionBy("era", "grp").parquet(layout)
 
-    _run(file_stream(spark, source, schema, max_files), ingest, checkpoint)
+    stream = file_stream(spark, source, schema, max_files)
+    _set_aside(stream.filter(era_label(ts, eras).isNull()), f"{ts} null or outside every era", quarantine, checkpoint)
+    _run(stream, ingest, checkpoint)
     return layouts.read_range_list(spark, layout, schema)
 
 

@@ -17,7 +17,7 @@ from strata.jobs import layouts as layout_jobs
 from strata.jobs import segments as segment_jobs
 from strata.jobs import sketches as sketch_jobs
 from strata.operators import erasure, integrity, layouts
-from strata.session import new_run_dir
+from strata.session import new_run_dir, stored_once
 from strata.sources import FORUM_FKS, read_table
 from strata.streaming import ingest
 
@@ -42,7 +42,7 @@ def test_erasure_is_idempotent_and_adds_no_orphans(spark):
 def test_range_hash_layout_reads_back_every_row(spark):
     root = data_dir("sf0.001")
     posts = read_table(spark, root, "posts")
-    layout, _ = layout_jobs._build_range_hash(spark, root)
+    layout, _ = layout_jobs._stored_range_hash(spark, root)
     assert layout.drop("era", "bucket").exceptAll(posts).count() == 0
     assert posts.exceptAll(layout.drop("era", "bucket")).count() == 0
 
@@ -67,6 +67,22 @@ def test_type_scan_opens_one_leaf(spark):
     assert "2010to2015" in filters and "grp" in filters and "= 2)" in filters
 
 
+def test_a_layout_is_written_again_only_when_its_table_changes(spark, tmp_path):
+    table, written = str(tmp_path / "t.parquet"), []
+    write = lambda path: (written.append(path), spark.read.parquet(table).write.parquet(path))
+    for rows in (5, 0, 3, 0):
+        if rows:
+            spark.range(rows).write.mode("append").parquet(table)
+        path = stored_once(spark.read.parquet(table), "test_layout", write)
+        assert spark.read.parquet(path).count() == spark.read.parquet(table).count()
+    assert len(written) == 2
+    # A folder without its mark, as an interrupted run leaves it, is not read.
+    spark.range(1).write.mode("append").parquet(table)
+    with pytest.raises(ZeroDivisionError):
+        stored_once(spark.read.parquet(table), "test_layout", lambda path: (write(path), 1 / 0))
+    assert stored_once(spark.read.parquet(table), "test_layout", write) == written[-1] != written[-2]
+
+
 def test_layout_refuses_bad_dates_before_writing(spark, tmp_path):
     df = spark.createDataFrame([(1, None)], "id bigint, creationdate timestamp_ntz")
     path = str(tmp_path / "layout")
@@ -150,3 +166,13 @@ def test_running_counts_survive_a_restart(spark):
     second = ingest.group_counts_stream(spark, f"{src}/*", schema, "posthistorytypeid", (1, 2, 3, 5),
                                         f"{run}/out", f"{run}/ck")
     assert dict((r["grp"], r["rows"]) for r in second.collect()) == {"1": 2, "2": 3, "3": 0, "5": 0, "def": 1}
+
+
+def test_rows_set_aside_are_stored_once_across_restarts(spark):
+    run = new_run_dir(spark, "set_aside")
+    schema = spark.createDataFrame([], "id bigint, n int").schema
+    for n in (1, 2):
+        spark.createDataFrame([(None, n), (None, n), (n, n)], schema).coalesce(1).write.mode("append").parquet(f"{run}/in")
+        for _ in range(2):
+            out = ingest.dedup_stream(spark, f"{run}/in", schema, f"{run}/t", f"{run}/q", f"{run}/ck")
+    assert sorted(r["n"] for r in spark.read.parquet(f"{run}/q").collect()) == [1, 1, 2, 2] and out.count() == 2

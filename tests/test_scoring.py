@@ -267,3 +267,18 @@ def test_member_state_rebuilt_after_an_append_that_stored_none(spark):
     assert got == model_windows(root, scoring_jobs.MONTHLY_WINDOWS)
     state = scoring.history_state(spark, path)
     assert sorted(state.collect()) == sorted(scoring.member_state(stored).collect())
+
+
+def test_an_append_that_stopped_halfway_is_redone(spark):
+    path = new_run_dir(spark, "score_history")
+    rows = [(1, ts(f"2020-01-0{d} 0{h}:00:00"), 7, "voted", 1, h, 0, 0, h) for d in (1, 2) for h in (1, 2, 3)]
+    scored = spark.createDataFrame(rows, scoring.HISTORY_SCHEMA)
+    scoring.append_new_days(spark, path, scored.filter("creationdate < '2020-01-02'"))
+    # Half of the second day's rows, in a part whose write was never completed.
+    half = f"{path}/part=stopped"
+    scored.filter("creationdate = '2020-01-02 01:00:00'").withColumn("month", F.lit("2020-01")).write \
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy("month").parquet(half)
+    assert scoring.read_history(spark, path).count() == 3
+    for _ in range(2):
+        scoring.append_new_days(spark, path, scored)
+        assert sorted(scoring.read_history(spark, path).collect()) == sorted(scored.collect())

@@ -11,7 +11,7 @@ Everything runs as DataFrame expressions; no text leaves the JVM.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,34 +36,72 @@ _TOKEN = rf"(?<!{_CHAR})(?<!{_CHAR}[.+-])(?=(?:[\p{{L}}_]++[.+-])*+[\p{{L}}_]*+[
 _INSTANCE = f"{_EMAIL}|{_PHONE}|{_NUMBER}|{_TOKEN}"
 _PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
-_SPAN = "array<struct<start: int, end: int, value: string, before: string>>"
+_SPAN = "struct<start: int, end: int, value: string, before: string>"
+#: Spans of a text that are handled together, and of these again.
+_BLOCKS = (4096, 64)
 
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _blocks(items: Column, size: int) -> Column:
+    starts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(size))
+    return F.transform(starts, lambda i: F.slice(items, i, F.lit(size)))
+
+
+def _scan(items: Column, begin: Column, kind: str, step: Callable, context: Column, narrow: Callable = lambda c, state, items: c) -> Column:
+    """Folds ``items``, collecting what each adds: a struct of the last ``state`` and of ``out``.
+
+    ``step`` maps the state, an item and the context to the next state and an array of ``kind``.
+    Adding to a list copies it, so lists are made for one block of items at a time; that keeps the
+    work about in proportion to their number. ``narrow`` cuts the context down to a block.
+    """
+    pair = lambda state, out: F.struct(state.alias("state"), out.alias("out"))
+
+    def fold(items: Column, state: Column, context: Column, sizes: tuple[int, ...]) -> Column:
+        def add(acc: Column, x: Column) -> Column:
+            after, out = step(acc["state"], x, context)
+            return pair(after, F.concat(acc["out"], out))
+
+        def block(acc: Column, part: Column) -> Column:
+            inner = _let(narrow(context, acc["state"], part), lambda c: fold(part, acc["state"], c, sizes[1:]))
+            return _let(inner, lambda f: pair(f["state"], F.concat(acc["out"], F.array(f["out"]))))
+
+        if not sizes:
+            return F.aggregate(items, pair(state, F.array().cast(f"array<{kind}>")), add)
+        blocks = F.aggregate(_blocks(items, sizes[0]), pair(state, F.array().cast(f"array<array<{kind}>>")), block)
+        return _let(blocks, lambda x: pair(x["state"], F.flatten(x["out"])))
+
+    return _let(items, lambda all_: fold(all_, begin, context, _BLOCKS))
+
+
 def _find(text: Column, pattern: str, keep=None) -> Column:
     """Matches with their code point positions and the text before them, where 0 stands for each earlier match."""
+    none = F.array().cast(f"array<{_SPAN}>")
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     steps = F.zip_with(F.split(text, pattern, -1), found, lambda g, m: F.struct(g.alias("gap"), m.alias("value")))
 
-    def step(acc: Column, x: Column) -> Column:
-        start = acc["at"] + F.length(x["gap"])
+    def step(state: Column, x: Column, _: Column) -> tuple[Column, Column]:
+        start = state["at"] + F.length(x["gap"])
         end = start + F.coalesce(F.length(x["value"]), F.lit(0))
         wanted = x["value"].isNotNull() if keep is None else x["value"].isNotNull() & keep(x["value"])
-        before = F.right(F.concat(acc["tail"], x["gap"]), F.lit(60))
+        before = F.right(F.concat(state["tail"], F.right(x["gap"], F.lit(60))), F.lit(60))
         span = F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"), before.alias("before"))
-        return F.struct(end.alias("at"), F.concat(before, F.lit(" 0 ")).alias("tail"), F.when(wanted, F.concat(acc["out"], F.array(span))).otherwise(acc["out"]).alias("out"))
+        return F.struct(end.alias("at"), F.concat(before, F.lit(" 0 ")).alias("tail")), F.when(wanted, F.array(span)).otherwise(none)
 
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), F.array().cast(_SPAN).alias("out"))
-    spans = F.aggregate(steps, begin, step, lambda acc: acc["out"])
-    return F.when(F.regexp_like(text, F.lit(pattern)), spans).otherwise(F.array().cast(_SPAN))
+    spans = _scan(steps, F.struct(F.lit(0).alias("at"), F.lit("").alias("tail")), _SPAN, step, F.lit(0))["out"]
+    return F.when(F.regexp_like(text, F.lit(pattern)), spans).otherwise(none)
 
 
 def fixed_formats(text: Column) -> dict[str, Column]:
     """Spans of each fixed format, leftmost and not overlapping within a kind."""
-    none = F.array().cast(_SPAN)
+    none = F.array().cast(f"array<{_SPAN}>")
     return {
         "email": F.when(F.contains(text, F.lit("@")), _find(text, _EMAIL)).otherwise(none),
         "ip": _find(text, _IP, lambda v: F.regexp_like(v, F.lit(rf"^{_PART}(?:\.{_PART}){{3}}$"))),
@@ -80,12 +118,19 @@ def _with_fixed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def _instances(spotted: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Every token with a digit and every e-mail address, the two words before it, and whether a fixed format covers it."""
-    overlaps = lambda n: reduce(
-        lambda a, b: a | b,
-        (F.exists(f"__{k}", lambda s: (s["start"] < n["end"]) & (n["start"] < s["end"])) for k in KINDS),
-    )
     text = F.coalesce(F.col(text_col), F.lit(""))
-    tagged = F.transform(_find(text, _INSTANCE), lambda n: F.struct(n["start"], n["end"], n["value"], n["before"], overlaps(n).alias("known")))
+    meet = lambda a, start, end: (a["start"] < end) & (start < a["end"])
+    fixed = F.concat(*(F.transform(f"__{k}", lambda s: F.struct(s["start"], s["end"])) for k in KINDS))
+
+    def near(fixed: Column, _: Column, tokens: Column) -> Column:
+        return F.filter(fixed, lambda s: meet(s, F.get(tokens, F.lit(0))["start"], F.element_at(tokens, -1)["end"]))
+
+    def tag(state: Column, n: Column, fixed: Column) -> tuple[Column, Column]:
+        known = F.exists(fixed, lambda s: meet(s, n["start"], n["end"]))
+        return state, F.array(F.struct(n["start"], n["end"], n["value"], n["before"], known.alias("known")))
+
+    spotted = spotted.withColumns({"__fixed": fixed, "__tokens": _find(text, _INSTANCE)}).filter(F.size("__tokens") > 0)
+    tagged = _scan(F.col("__tokens"), F.lit(0), f"{_SPAN[:-1]}, known: boolean>", tag, F.col("__fixed"), near)["out"]
     words = F.regexp_extract_all(F.lower("n.before"), F.lit(r"\p{L}+|0"), F.lit(0))
     return spotted.select(F.col(id_col).alias("id"), "__key", F.explode(tagged).alias("n")).select(
         "id", "__key", "n.start", "n.end", "n.known",
@@ -152,17 +197,18 @@ def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     spans = F.array_sort(F.concat(*map(marked, (*KINDS, "id"))))
     text = F.col(text_col)
 
-    def step(acc: Column, s: Column) -> Column:
-        inside = s["start"] < acc["at"]
-        piece = F.concat(F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), s["mark"])
-        return F.struct(
-            F.greatest(acc["at"], s["end"]).alias("at"),
-            F.when(inside, acc["out"]).otherwise(F.concat(acc["out"], F.array(piece))).alias("out"),
-        )
+    def piece(whole: Column, at: Column, spans: Column) -> Column:
+        """The part of a piece of text that a block of spans lies in, and where it starts."""
+        end = F.array_max(F.transform(spans, lambda s: s["end"]))
+        return F.struct(at.alias("start"), F.substring(whole["text"], at - whole["start"] + 1, F.greatest(end - at, F.lit(0))).alias("text"))
+
+    def step(at: Column, s: Column, piece: Column) -> tuple[Column, Column]:
+        kept = F.concat(F.substring(piece["text"], at - piece["start"] + 1, s["start"] - at), s["mark"])
+        return F.greatest(at, s["end"]), F.when(s["start"] < at, F.array().cast("array<string>")).otherwise(F.array(kept))
 
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    cleaned = F.aggregate(
-        spans, begin, step, lambda acc: F.concat(F.array_join(acc["out"], ""), F.substring(text, acc["at"] + 1, F.length(text)))
+    cleaned = _let(
+        _scan(spans, F.lit(0), "string", step, F.struct(F.lit(0).alias("start"), text.alias("text")), piece),
+        lambda x: F.concat(F.array_join(x["out"], ""), F.substring(text, x["state"] + 1, F.length(text))),
     )
     found = find_personal_data(docs, id_col, text_col)
     return found.withColumn(text_col, F.when(F.size(spans) > 0, cleaned).otherwise(text)).select(*docs.columns)

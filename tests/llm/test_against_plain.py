@@ -5,6 +5,7 @@ import hashlib
 import math
 import os
 import random
+import time
 
 import plain
 import pyarrow.parquet as pq
@@ -137,6 +138,23 @@ def test_learned_identifiers_and_redaction(spark):
     assert clean[0].asDict().keys() == {"doc_id", "text", "source", "lang", "extra"}
 
 
+def test_a_megabyte_of_tokens_takes_seconds(spark):
+    """Made-up tokens, addresses and phone numbers. If every match copied those before it, this would take hours."""
+    line = "a1 b2 10.0.0.1 x@y.zz +1 234 567 890; call 12 or k_3, "
+
+    def seconds(times):
+        data = [(1, line * times, "s", "en", 0)]
+        start = time.monotonic()
+        found = pii.personal_data_report(spark.createDataFrame(data, DOCS)).first()
+        clean = pii.redact(spark.createDataFrame(data, DOCS)).first()["text"]
+        assert (found["n_email"], found["n_ip"], found["n_phone"]) == (times,) * 3
+        assert clean == line.replace("10.0.0.1", "[IP]").replace("x@y.zz", "[EMAIL]").replace("+1 234 567 890", "[PHONE]") * times
+        return time.monotonic() - start
+
+    seconds(10)
+    assert seconds(20000) < 300
+
+
 def test_tokens_with_letters_are_learned(spark):
     # Made-up addresses, account names and keys.
     data = [(i, f"You can reach member {name}@example.org by mail", "s", "en", 0) for i, name in enumerate("abcdefghijklmnopqrst")]

@@ -27,11 +27,11 @@ def largest_batch_per_level(spark: SparkSession, root: str) -> DataFrame:
     return batching.largest_batch_per_level(batching.numbered_families(posts))
 
 
-def _batch_rows(spark: SparkSession, root: str) -> DataFrame:
+def _batch_rows(spark: SparkSession, root: str, post_columns: tuple[str, ...] = ("title", "body")) -> DataFrame:
     t = read_tables(spark, root, ("posthistory", "posts"))
     numbered = batching.numbered_families(t["posts"])
     members = batching.batch_members(numbered, batching.largest_batches(numbered))
-    return batching.batch_history(t["posthistory"], t["posts"], members)
+    return batching.batch_history(t["posthistory"], batching.with_text_bytes(t["posts"]), members, post_columns)
 
 
 def batch_ranked_history(spark: SparkSession, root: str) -> DataFrame:
@@ -41,7 +41,7 @@ def batch_ranked_history(spark: SparkSession, root: str) -> DataFrame:
 
 def sort_footprint(spark: SparkSession, root: str) -> DataFrame:
     """Bytes each level's largest batch would sort, against a 64 MB budget."""
-    return batching.sort_footprint(_batch_rows(spark, root))
+    return batching.sort_footprint(_batch_rows(spark, root, ("text_bytes",)))
 
 
 _BATCHES = """

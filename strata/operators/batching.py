@@ -72,18 +72,25 @@ def largest_batch_per_level(numbered: DataFrame, levels: Sequence[tuple[str, int
     return best.join(lists, "grouping").select("grouping", "bucket", "parent_count", "parents")
 
 
-def batch_history(history: DataFrame, posts: DataFrame, members: DataFrame) -> DataFrame:
+def batch_history(
+    history: DataFrame, posts: DataFrame, members: DataFrame, post_columns: Sequence[str] = ("title", "body")
+) -> DataFrame:
     """History rows of the member families, once per level: grouping, parentid, creationdate,
-    posthistorytypeid, posttypeid, title, body."""
+    posthistorytypeid, posttypeid and the post's ``post_columns``."""
     keyed = posts.select(F.col("id").alias("_pid"), family_key("parentid", "id").alias("parentid"),
-                         "posttypeid", "title", "body")
+                         "posttypeid", *post_columns)
     wanted = keyed.join(members.select(F.col("key").alias("parentid")).distinct(), "parentid", "left_semi")
     rows = history.select("postid", "creationdate", "posthistorytypeid").join(wanted, F.col("postid") == F.col("_pid"))
     return rows.join(members.withColumnRenamed("key", "parentid"), "parentid").select(
-        "grouping", "parentid", "creationdate", "posthistorytypeid", "posttypeid", "title", "body"
+        "grouping", "parentid", "creationdate", "posthistorytypeid", "posttypeid", *post_columns
     )
 
 
+def with_text_bytes(posts: DataFrame) -> DataFrame:
+    """Adds ``text_bytes``, the UTF-8 length of title and body, so that joins needn't carry the texts."""
+    return posts.withColumn("text_bytes", F.coalesce(F.octet_length("title"), F.lit(0)) + F.coalesce(F.octet_length("body"), F.lit(0)))
+
+
 def ranked_history(rows: DataFrame) -> DataFrame:
     """Adds rwn: dense rank of creationdate within (grouping, family), nulls after all dates.
 
@@ -102,9 +109,9 @@ def sort_footprint(
 ) -> DataFrame:
     """grouping, rows, bytes, budget_bytes, exceeds: bytes a batch would sort against a budget.
 
-    A row weighs ``overhead`` plus the UTF-8 byte lengths of title and body.
+    A row weighs ``overhead`` plus its ``text_bytes`` (see ``with_text_bytes``).
     """
-    weight = F.lit(overhead) + F.coalesce(F.octet_length("title"), F.lit(0)) + F.coalesce(F.octet_length("body"), F.lit(0))
+    weight = F.lit(overhead) + F.col("text_bytes")
     per = rows.groupBy("grouping").agg(F.count(F.lit(1)).alias("rows"), F.sum(weight).cast("bigint").alias("bytes"))
     names = rows.sparkSession.createDataFrame([(g,) for g, _ in levels], "grouping string")
     return names.join(per, "grouping", "left").select(

@@ -21,10 +21,10 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a mix of all sources takes, at weights 1, 2, 3, repeating."""
     docs = _table(spark, root, "documents").select("doc_id", "source", "text")
-    planned = mixing.schedule(docs, F.regexp_count("text", F.lit(WORD)))
-    return planned.select(
-        "doc_id", F.col("__size").alias("size"), F.col("__words").alias("source_size"), F.col("__target").alias("target"),
-        (F.col("__size") * F.col("__copies")).alias("taken"), F.col("__copies").alias("copies"),
+    found = mixing.mixed_shares(docs, F.regexp_count("text", F.lit(WORD)))
+    return found.select(
+        F.col("id").alias("doc_id"), "size", F.col("words").alias("source_size"), "target",
+        (F.col("size") * F.col("copies")).alias("taken"), "copies",
     )
 
 

@@ -5,18 +5,27 @@ again after the last one. A copy's virtual finish time is the number of words it
 queued so far, divided by the source's weight. Taking copies in the order of their finish times
 serves the sources in proportion to their weights at every moment; a source whose allowed
 copies are used up leaves its share to the others. The mix ends when its budget is used up.
+
+Finish times are settled, sorted and cut on narrow rows without texts. As they grow with the
+random order, the copies of a source that fall into one range of the sorted mix are one run of
+that order. A short table of these runs tells each text where it goes, so it is sent there once.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.session import written
 
-#: Documents whose running total one task computes together, on average.
+#: Least number of documents whose running total one task computes together, on average.
 SLICE_ROWS = 4096
-_BINS = 4096
+#: Most slices of all sources together, besides one for each source.
+MOST_SLICES = 16_384
+#: Words that a range of the sorted mix holds at most, on average.
+RANGE_WORDS = 2**24
 
 
 def cyclic_weights(sources: DataFrame, cycle: int = 3) -> Column:
@@ -43,43 +52,21 @@ def source_targets(totals: DataFrame, budget: int, max_copies: int) -> DataFrame
     return share.withColumn("target", target).drop("share")
 
 
-def _slice(rows: str) -> Column:
-    """Number of a document's slice: its source's order cut into runs of about SLICE_ROWS documents."""
-    return F.floor((F.col("__order") / F.lit(2.0**64) + 0.5) * F.ceil(F.col(rows) / SLICE_ROWS))
+class Schedule(NamedTuple):
+    """What a mix takes: per document, per source, and by runs of each source's random order."""
 
+    sizes: DataFrame
+    sources: DataFrame
+    runs: DataFrame
 
-def _finish(copy: int) -> Column:
-    return (F.lit(copy) * F.col("__words") + F.col("__queued")) / F.col("__weight")
 
+def _order(seed: int, id_col: str, text_col: str) -> Column:
+    return F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
 
-def _last_finish(queued: DataFrame, budget: int, max_copies: int) -> float:
-    """The latest finish time at which the copies served so far still fit the budget.
 
-    Searches the totals per finish time by histograms of fixed size, each over the bin of the
-    one before in which the budget runs out.
-    """
-    copies = queued.filter("__size > 0").select(
-        "__size", F.explode(F.array(*(_finish(i) for i in range(max_copies)))).alias("finish")
-    )
-    low, high, taken, last = 0.0, copies.agg(F.max("finish")).first()[0], 0, 0.0
-    while high is not None and low < high:
-        width = (high - low) / _BINS
-        bin_ = F.least(F.floor((F.col("finish") - low) / width), F.lit(_BINS - 1))
-        rows = (
-            copies.filter((F.col("finish") >= low) & (F.col("finish") <= high))
-            .groupBy(bin_.alias("bin"))
-            .agg(F.sum("__size").alias("size"), F.min("finish").alias("first"), F.max("finish").alias("last"))
-            .orderBy("bin")
-            .collect()
-        )
-        for row in rows:
-            if taken + row["size"] > budget:
-                low, high = row["first"], row["last"]
-                break
-            taken, last = taken + row["size"], row["last"]
-        else:
-            return last
-    return last
+def _slice(order: str, slices: str) -> Column:
+    """Number of a document's slice: its source's order cut into runs of about equal length."""
+    return F.floor((F.col(order) / F.lit(2.0**64) + 0.5) * F.col(slices))
 
 
 def schedule(
@@ -92,71 +79,129 @@ def schedule(
     id_col: str = "doc_id",
     source_col: str = "source",
     text_col: str = "text",
-) -> DataFrame:
-    """How many copies of each document the mix takes, and when.
+) -> Schedule:
+    """Sorts the copies of all documents by finish time, without their texts, and cuts them at the budget.
 
     ``size`` counts a document's words; the budget defaults to the words of all documents.
     ``weights`` has one row per source (``source``, ``weight``) and defaults to
     :func:`cyclic_weights`; sources without a positive weight take no part.
 
-    Returns the columns of ``docs`` and ``__size``, ``__words`` (the source's), ``__target`` (the
-    source's), ``__copies`` and ``__finish`` (finish time of each copy taken). The order within
-    a source comes from a hash of id and text, so reruns agree and rows that are equal in both
-    are served together. A null source is a source; documents without words cost nothing and
-    are taken with their neighbours. An empty table gives an empty result.
+    The order within a source comes from a hash of id and text, so reruns agree and rows that
+    are equal in both are served together. Copies that finish at the same time follow that hash.
+    A null source is a source; documents without words cost nothing and are taken with their
+    neighbours. An empty table gives an empty schedule.
     """
-    sized = docs.withColumns(
-        {"__size": F.coalesce(size, F.lit(0)).cast("bigint"), "__order": F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))}
+    spark = docs.sparkSession
+    sizes = written(
+        docs.select(
+            F.col(id_col).alias("id"), F.col(source_col).alias("source"),
+            F.coalesce(size, F.lit(0)).cast("bigint").alias("size"), _order(seed, id_col, text_col).alias("order"),
+        ),
+        "mix-sizes",
     )
-    slim = written(sized.select(F.col(source_col).alias("source"), "__size", "__order"), "mix-sizes")
-    count = slim.count()
-    totals = slim.groupBy("source").agg(F.sum("__size").alias("words"), F.count(F.lit(1)).alias("rows"))
+    count, words = sizes.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
+    budget = words if budget is None else budget
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("rows"))
     if weights is None:
         totals = totals.withColumn("weight", cyclic_weights(totals))
     else:
         same = totals["source"].eqNullSafe(weights["source"])
         totals = totals.join(weights, same).select(totals["*"], weights["weight"].cast("double")).filter("weight > 0")
-    if budget is None:
-        budget = slim.agg(F.sum("__size")).first()[0] or 0
-    sources = written(source_targets(totals, budget, max_copies), "mix-sources", totals.count())
-
-    earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = written(
-        slim.join(sources, slim["source"].eqNullSafe(sources["source"]))
-        .groupBy(sources["source"], _slice("rows").alias("part"))
-        .agg(F.sum("__size").alias("size"))
-        .select("source", "part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("earlier")),
+    slices = F.ceil(F.col("rows") / max(SLICE_ROWS, count / MOST_SLICES))
+    sources = written(source_targets(totals, budget, max_copies).withColumn("slices", slices), "mix-sources", totals.count())
+
+    facts = sources.select(F.col("source").alias("of"), "words", "weight", "slices")
+    placed = sizes.join(facts, F.col("source").eqNullSafe(F.col("of"))).withColumn("slice", _slice("order", "slices"))
+    before = Window.partitionBy("in").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = written(
+        placed.groupBy(F.col("source").alias("in"), F.col("slice").alias("at"))
+        .agg(F.sum("size").alias("held"))
+        .select("in", "at", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("earlier")),
         "mix-slices",
         count // SLICE_ROWS,
     )
+    here = Window.partitionBy("source", "slice").orderBy("order")
+    queued = placed.join(earlier, F.col("source").eqNullSafe(F.col("in")) & (F.col("slice") == F.col("at"))).withColumn(
+        "queued", F.col("earlier") + F.sum("size").over(here)
+    )
+    copies = queued.select(
+        "source", "slice", "order", "size", "queued", "words", "weight", F.explode(F.sequence(F.lit(0), F.lit(max_copies - 1))).alias("copy")
+    ).withColumn("finish", (F.col("copy") * F.col("words") + F.col("queued")) / F.col("weight"))
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), budget // RANGE_WORDS)
+    ranged = written(
+        copies.drop("words", "weight").repartitionByRange(ranges, "finish", "order").withColumn("range", F.spark_partition_id()), "mix-copies"
+    )
 
-    def queue(rows: DataFrame, source: str) -> DataFrame:
-        facts = sources.select(
-            F.col("source").alias("__source"), F.col("words").alias("__words"), F.col("weight").alias("__weight"),
-            F.col("target").alias("__target"), F.col("rows").alias("__rows"),
-        )
-        slices = parts.select(F.col("source").alias("__s"), F.col("part").alias("__p"), F.col("earlier").alias("__earlier"))
-        placed = rows.join(facts, F.col(source).eqNullSafe(F.col("__source"))).withColumn("__part", _slice("__rows"))
-        here = Window.partitionBy("__source", "__part").orderBy("__order")
-        return placed.join(
-            slices, F.col("__source").eqNullSafe(F.col("__s")) & (F.col("__part") == F.col("__p"))
-        ).withColumn("__queued", F.col("__earlier") + F.sum("__size").over(here))
-
-    queued = queue(slim, "source").select("__size", "__words", "__weight", "__queued")
-    last = _last_finish(written(queued, "mix-queue", count), budget, max_copies)
-    times = F.filter(F.array(*(_finish(i) for i in range(max_copies))), lambda t: t <= last)
-    return (
-        queue(sized, source_col)
-        .withColumn("__finish", times)
-        .withColumn("__copies", F.size("__finish"))
-        .select(*(sized[c] for c in docs.columns), "__size", "__words", "__target", "__copies", "__finish")
+    held = ranged.groupBy(F.col("range").alias("nr")).agg(F.sum("size").alias("held"))
+    start = F.coalesce(F.sum("held").over(Window.orderBy("nr").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = written(held.select("nr", start.alias("start")), "mix-ranges", ranges)
+    # Ranges that begin beyond the budget are left out before anything is sorted.
+    within = ranged.join(starts.filter(F.col("start") <= budget), F.col("range") == F.col("nr"))
+    total = F.col("start") + F.sum("size").over(Window.partitionBy("range").orderBy("finish", "order"))
+    run = F.struct(
+        "copy", "range", F.min("order").alias("first"), F.max("order").alias("last"), (F.max("queued") - F.sum("size")).alias("earlier")
     )
+    runs = (
+        within.withColumn("total", total)
+        .filter(F.col("total") <= budget)
+        .groupBy("source", "slice", "copy", "range")
+        .agg(run.alias("run"))
+        .groupBy("source", "slice")
+        .agg(F.collect_list("run").alias("runs"))
+    )
+    return Schedule(sizes, sources, written(runs, "mix-runs", count // SLICE_ROWS))
 
 
-def mix(docs: DataFrame, size: Column, **options) -> DataFrame:
+def mix(docs: DataFrame, size: Column, planned: Schedule | None = None, **options) -> DataFrame:
     """The mixed stream: a row of ``docs`` for every copy taken, sorted by finish time.
 
-    Options and edge cases are those of :func:`schedule`.
+    Options and edge cases are those of :func:`schedule`, whose result can be given as
+    ``planned`` if it was made with the same options. Columns of ``docs`` can have any names.
     """
-    copies = schedule(docs, size, **options).withColumn("__time", F.explode("__finish"))
-    return copies.orderBy("__time").select(*docs.columns)
+    planned = planned or schedule(docs, size, **options)
+    named = {k: options.get(k, v) for k, v in {"id_col": "doc_id", "text_col": "text", "seed": 17}.items()}
+    source_col = options.get("source_col", "source")
+    # The given columns travel as one, so that none can clash with those added here.
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col(source_col).alias("source"), _order(**named).alias("order"), size.alias("size"))
+    facts = planned.sources.select(F.col("source").alias("of"), "words", "weight", "slices")
+    runs = planned.runs.select(F.col("source").alias("in"), F.col("slice").alias("at"), "runs")
+    mine = F.filter("runs", lambda r: (r["first"] <= F.col("order")) & (F.col("order") <= r["last"]))
+    sent = (
+        rows.join(facts, F.col("source").eqNullSafe(F.col("of")))
+        .withColumn("slice", _slice("order", "slices"))
+        .join(runs, F.col("source").eqNullSafe(F.col("in")) & (F.col("slice") == F.col("at")))
+        .select("doc", "source", "slice", "order", "size", "words", "weight", F.explode(mine).alias("run"))
+        .select("*", "run.range", "run.copy", "run.earlier")
+        .drop("run")
+        .repartitionByRange("range")
+    )
+    queued = F.col("earlier") + F.coalesce(F.sum("size").over(Window.partitionBy("range", "source", "slice", "copy").orderBy("order")), F.lit(0))
+    finish = (F.col("copy") * F.col("words") + queued) / F.col("weight")
+    return sent.withColumn("finish", finish).sortWithinPartitions("range", "finish", "order").select("doc.*")
+
+
+def mixed_shares(docs: DataFrame, size: Column, **options) -> DataFrame:
+    """Builds the mix and counts in it how often it takes each document.
+
+    Returns a row for each document whose source takes part: ``id``, ``size``, its source's
+    ``words`` and ``target``, and ``copies``. Options and edge cases are those of :func:`schedule`.
+    """
+    planned = schedule(docs, size, **options)
+    named = {k: options.get(k, v) for k, v in {"id_col": "doc_id", "text_col": "text", "seed": 17}.items()}
+    stream = written(mix(docs, size, planned, **options), "mix")
+    served = stream.select(
+        F.col(named["id_col"]).alias("id"), F.col(options.get("source_col", "source")).alias("source"), _order(**named).alias("order"), F.lit(1).alias("taken")
+    )
+    # Equal rows are served together, so each has an equal part of the copies.
+    counts = (
+        served.unionByName(planned.sizes.select("id", "source", "order", F.lit(0).alias("taken")))
+        .groupBy(F.col("id").alias("i"), F.col("source").alias("s"), F.col("order").alias("o"))
+        .agg((F.sum("taken") / F.sum(1 - F.col("taken"))).cast("int").alias("copies"))
+    )
+    same = F.col("id").eqNullSafe(F.col("i")) & F.col("source").eqNullSafe(F.col("s")) & (F.col("order") == F.col("o"))
+    facts = planned.sources.select(F.col("source").alias("of"), "words", "target")
+    return (
+        planned.sizes.join(facts, F.col("source").eqNullSafe(F.col("of")))
+        .join(counts, same)
+        .select("id", "size", "words", "target", "copies")
+    )

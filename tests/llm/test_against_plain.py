@@ -198,29 +198,56 @@ def test_bands_agree_with_labels(spark):
     assert not any(r["kept"] for r in found if r["n_symbols"] > r["n_words"])
 
 
-def test_mix(spark, docs):
+@pytest.mark.parametrize("slice_rows", [4096, 3])
+def test_mix(spark, docs, monkeypatch, slice_rows):
+    monkeypatch.setattr(mixing, "SLICE_ROWS", slice_rows)
+    # Repeated rows, and documents without words in a source of their own.
+    docs = [*docs, *docs[7:8] * 2, *((90_000 + i, " ", "blank", None, 0) for i in range(5))]
     df = spark.createDataFrame(docs, DOCS)
-    plan = lambda: rows(mixing.schedule(df, F.regexp_count("text", F.lit(jobs.WORD))))
-    got = plan()
-    assert got == plan()
+    words_of = F.regexp_count("text", F.lit(jobs.WORD))
+    got = mixing.mixed_shares(df, words_of).collect()
+    assert rows(mixing.mixed_shares(df, words_of)) == sorted(map(tuple, got), key=repr)
     size = {d[0]: len(plain.WORD.findall(d[1] or "")) for d in docs}
     names = sorted({d[2] for d in docs}, key=lambda s: (s is None, s))
+    weight = {s: 1 + i % 3 for i, s in enumerate(names)}
     words = {s: sum(size[d[0]] for d in docs if d[2] == s) for s in names}
-    budget, open_, target = sum(size.values()), {s: 1 + i % 3 for i, s in enumerate(names)}, {}
+    budget, open_, target = sum(size[d[0]] for d in docs), dict(weight), {}
     while open_:
         share = (budget - sum(target.values())) / sum(open_.values())
         full = [s for s, w in open_.items() if share * w > 3 * words[s]]
         target |= {s: 3 * words[s] for s in full} if full else {s: share * w for s, w in open_.items()}
         open_ = {s: w for s, w in open_.items() if s not in target}
+
+    # Every source's queue, copy after copy, in the order of the hash; rows of equal hash finish together.
+    hashed = df.select("doc_id", "source", F.xxhash64(F.lit(17), "doc_id", "text").alias("order")).collect()
+    queue = []
+    for name in names:
+        mine = sorted((r["order"], r["doc_id"]) for r in hashed if r["source"] == name)
+        for copy in range(3):
+            for order, doc in mine:
+                done = copy * words[name] + sum(size[d] for o, d in mine if o <= order)
+                queue.append((done / weight[name], order, doc))
+    queue.sort()
+    served = [q for q in queue if sum(size[d] for f, o, d in queue if (f, o) <= q[:2]) <= budget]
+    assert [r["doc_id"] for r in mixing.mix(df, words_of).collect()] == [doc for _, _, doc in served]
+
+    source, times = {d[0]: d[2] for d in docs}, {i: sum(d[0] == i for d in docs) for i in size}
     taken = dict.fromkeys(names, 0)
-    for doc, _, source, _, _, n, whole, goal, copies, finish in got:
-        assert (n, whole, copies) == (size[doc], words[source], len(finish)) and 0 <= copies <= 3
-        assert goal == pytest.approx(target[source])
-        taken[source] += n * copies
+    assert sorted(r["id"] for r in got) == sorted(d[0] for d in docs)
+    for r in got:
+        assert (r["size"], r["words"]) == (size[r["id"]], words[source[r["id"]]])
+        assert r["copies"] * times[r["id"]] == sum(doc == r["id"] for _, _, doc in served) and 0 <= r["copies"] <= 3
+        assert r["target"] == pytest.approx(target[source[r["id"]]])
+        taken[source[r["id"]]] += r["size"] * r["copies"]
     assert sum(taken.values()) <= budget
     for s in names:
         assert abs(taken[s] - target[s]) <= 2 * max(size[d[0]] for d in docs if d[2] == s) + max(size.values())
-    assert sum(r[8] for r in got) == mixing.mix(df, F.regexp_count("text", F.lit(jobs.WORD))).count()
+
+
+def test_mix_keeps_columns_of_any_name(spark):
+    df = spark.createDataFrame([(1, "a b", "x", 7, 8, 9), (2, "c", None, 7, 8, 9)], "doc_id int, text string, source string, finish int, `range` int, size int")
+    got = mixing.mix(df, F.regexp_count("text", F.lit(jobs.WORD)))
+    assert got.columns == df.columns and {tuple(r)[3:] for r in got.collect()} == {(7, 8, 9)}
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])

@@ -225,6 +225,8 @@ class Codec:
         """Adds the text of ``ids_col``, added tokens included; null ids give an empty text."""
 
         def convert(tokenizer: Tokenizer, ids: pa.Array) -> pa.Array:
-            return pa.array([tokenizer.decode(x.as_py() or []) for x in ids], pa.string())
+            values, ends = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_pylist()
+            spans = zip(ends, ends[1:], ids.is_valid().to_pylist())
+            return pa.array([tokenizer.decode(values[a:b].tolist()) if given else "" for a, b, given in spans], pa.string())
 
         return self._map(df, ids_col, text_col, StringType(), convert)

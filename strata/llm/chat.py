@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.session import written
+
 END = "</turn>\n"
 
 
@@ -61,47 +63,51 @@ def read_turns(text: Column) -> Column:
     return F.transform(F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))), read)
 
 
-def reply_examples(formatted: DataFrame, role: str = "assistant") -> DataFrame:
+def reply_examples(formatted: DataFrame, role: str = "assistant", unanswered: bool = False) -> DataFrame:
     """One training example per turn of ``role`` in the conversations of :func:`format_turns`.
 
     Returns ``conv_id``, ``turn`` (its place, from 1), ``context`` (all turns before it and its
-    own opening mark) and ``reply``, its escaped text. Only the reply is trainable; what follows
-    it is the closing mark. Leave out ``context`` where it isn't needed: it repeats the
-    conversation's beginning in each of its examples, and Spark then never builds it.
+    own opening mark), ``reply``, its escaped text, and ``last``, whether the conversation ends
+    there. Only the reply is trainable; what follows it is the closing mark. With ``unanswered``,
+    a conversation that ends in another role's turn also comes whole, as a context whose reply is
+    null, so that the examples hold every turn.
     """
     mark = f"<turn {role}>\n"
     parts = F.split("text", END)
-    spot = F.posexplode(parts).alias("at", "part")
-    replies = formatted.select("conv_id", parts.alias("parts"), spot).filter(F.col("part").startswith(mark))
-    before = F.transform(F.slice("parts", F.lit(1), F.col("at")), lambda p: F.concat(p, F.lit(END)))
-    return replies.select(
+    # Behind the last closing mark comes an empty part.
+    last = F.col("at") == F.size("parts") - 2
+    answer = F.col("part").startswith(mark)
+    turns = formatted.select("conv_id", parts.alias("parts"), F.posexplode(parts).alias("at", "part"))
+    joined = lambda count: F.array_join(F.transform(F.slice("parts", F.lit(1), count), lambda p: F.concat(p, F.lit(END))), "")
+    return turns.filter(answer | last if unanswered else answer).select(
         "conv_id",
         (F.col("at") + 1).alias("turn"),
-        F.concat(F.array_join(before, ""), F.lit(mark)).alias("context"),
-        F.substring("part", len(mark) + 1, 2**31 - 1).alias("reply"),
+        F.when(answer, F.concat(joined(F.col("at")), F.lit(mark))).otherwise(joined(F.col("at") + 1)).alias("context"),
+        F.when(answer, F.substring("part", len(mark) + 1, 2**31 - 1)).alias("reply"),
+        last.alias("last"),
     )
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """What each formatted conversation holds, read back from the formatted text.
+    """Writes the training examples of all conversations and tells what they hold, read back from them.
 
     Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (of role, line feed, text, line feed per
     turn), ``loss_chars`` and ``loss_sha256`` (of the trainable text of all its examples, in
     order) and ``formatted_chars``.
     """
-    formatted = format_turns(turns)
-    read = read_turns(F.col("text"))
+    examples = written(reply_examples(format_turns(turns), unanswered=True), "chat-examples")
+    text = F.concat("context", F.coalesce(F.concat("reply", F.lit(END)), F.lit("")))
     whole = F.array_join(F.transform("read", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    facts = formatted.withColumn("read", read).select(
+    facts = examples.filter("last").select("conv_id", text.alias("text")).withColumn("read", read_turns(F.col("text"))).select(
         F.col("conv_id").alias("id"),
         F.size("read").cast("bigint").alias("n_turns"),
         F.sha2(whole, 256).alias("turns_sha256"),
         F.length("text").cast("bigint").alias("formatted_chars"),
     )
-    reply = F.struct("turn", unescape(F.col("reply")).alias("reply"))
-    replies = reply_examples(formatted).groupBy("conv_id").agg(F.array_sort(F.collect_list(reply)).alias("replies"))
-    trained = F.coalesce(F.array_join("replies.reply", ""), F.lit(""))
-    return facts.join(replies, F.col("id").eqNullSafe(F.col("conv_id")), "left").select(
+    reply = F.struct("turn", F.coalesce(unescape(F.col("reply")), F.lit("")).alias("reply"))
+    replies = examples.groupBy("conv_id").agg(F.array_sort(F.collect_list(reply)).alias("replies"))
+    trained = F.array_join("replies.reply", "")
+    return facts.join(replies, F.col("id").eqNullSafe(F.col("conv_id"))).select(
         F.col("id").alias("conv_id"), "n_turns", "turns_sha256",
         F.length(trained).cast("bigint").alias("loss_chars"), F.sha2(trained, 256).alias("loss_sha256"), "formatted_chars",
     )

@@ -19,4 +19,8 @@ def test_turns_survive_and_every_reply_is_one_example(spark):
     examples = chat.reply_examples(formatted).collect()
     assert sorted((r["conv_id"] or 0, r["turn"]) for r in examples) == [(0, 1), (1, 3), (1, 5)]
     assert all(whole[r["conv_id"]].startswith(r["context"] + r["reply"] + chat.END) for r in examples)
+    every = chat.reply_examples(formatted, unanswered=True).collect()
+    assert sorted((r["conv_id"] or 0, r["turn"]) for r in every if r["reply"] is None) == [(1, 6), (2, 1)]
+    ends = {r["conv_id"]: r["context"] + ("" if r["reply"] is None else r["reply"] + chat.END) for r in every if r["last"]}
+    assert ends == whole
     assert chat.format_turns(df.limit(0)).count() == 0

@@ -62,3 +62,26 @@ def dense_rank_within(df: DataFrame, keys: Sequence[str], ts: str, name: str = "
     for k in keys:
         cond = cond & (F.col(k) == F.col(f"_r_{k}"))
     return df.join(ranked, cond).drop("_r_ts", *[f"_r_{k}" for k in keys])
+
+
+def last_known(df: DataFrame, key: str, order: Sequence[str], columns: Sequence[str], before: bool = False) -> DataFrame:
+    """``df`` with each of ``columns`` set to its latest value that isn't null, within ``key`` and in ``order``.
+
+    The row's own value counts unless ``before`` is set. ``key`` must not be null, and ``order``
+    should tell the rows of a key apart. Rows lie in balanced ranges, so a key with a large share of
+    them is spread over tasks. What a range takes over from earlier ones is one row per range.
+    """
+    ranged = written(df.repartitionByRange(key, *order).withColumn("_pid", F.spark_partition_id()), "ordered-ranges")
+    edges = ranged.groupBy("_pid").agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
+    ends = ranged.join(F.broadcast(edges), "_pid").filter(F.col(key) == F.col("_last")).groupBy("_pid", "_first", "_last").agg(
+        *(F.max_by(c, F.when(F.col(c).isNotNull(), F.struct(*order))).alias(f"_end_{c}") for c in columns)
+    )
+    same_key, ranges = Window.partitionBy("_last").orderBy("_pid"), Window.orderBy("_pid")
+    so_far = ends.select("_pid", "_first", "_last", *(F.last(f"_end_{c}", ignorenulls=True).over(same_key).alias(f"_end_{c}") for c in columns))
+    goes_on = F.lag("_last").over(ranges) == F.col("_first")
+    carried = so_far.select("_pid", F.col("_first").alias("_key"), *(F.when(goes_on, F.lag(f"_end_{c}").over(ranges)).alias(f"_from_{c}") for c in columns))
+    here = Window.partitionBy("_pid", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1 if before else Window.currentRow)
+    joined = ranged.withColumns({f"_here_{c}": F.last(c, ignorenulls=True).over(here) for c in columns}).withColumnRenamed("_pid", "_range").join(
+        F.broadcast(carried), (F.col("_range") == F.col("_pid")) & (F.col(key) == F.col("_key")), "left"
+    )
+    return joined.withColumns({c: F.coalesce(f"_here_{c}", f"_from_{c}") for c in columns}).select(*df.columns)

@@ -1,11 +1,11 @@
-"""Jobs: member scoring over one window, over consecutive windows, and the members' latest scores."""
+"""Jobs: member scoring over one window and over consecutive ones, members' latest scores and their active spells."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.functions.columns import ntz
-from strata.operators import scoring
+from strata.operators import day_scores, scoring
 from strata.session import new_run_dir
 from strata.sources import read_tables
 
@@ -57,6 +57,11 @@ def score_windows_incremental(spark: SparkSession, root: str) -> DataFrame:
     return score_windows(spark, root, MONTHLY_WINDOWS, new_run_dir(spark, "score_history"))
 
 
+def activity_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Every member's active spells, parted by at least thirty idle days: who went quiet, and who came back."""
+    return day_scores.activity_spells(day_scores.points(*_sources(spark, root)))
+
+
 def latest_user_scores(spark: SparkSession, root: str) -> DataFrame:
     """Each member's total and idle streak after the three monthly windows."""
     return scoring.latest_scores(score_windows_incremental(spark, root))
@@ -117,3 +122,31 @@ SELECT user_id, creationdate, postid, action, score, tot,
        CASE WHEN action = 'idle' THEN -1 ELSE 0 END AS idle_score, -k AS tot_idle_score, rwn
 FROM run
 """
+
+ACTIVITY_SPELLS_SQL = """
+WITH e AS (
+  SELECT owneruserid AS user_id, id AS postid, creationdate, CASE WHEN parentid = 0 THEN 3
+         WHEN id IN (SELECT acceptedanswerid FROM posts WHERE acceptedanswerid > 0) THEN 10 ELSE 5 END AS points
+  FROM posts WHERE parentid >= 0
+  UNION ALL SELECT userid, postid, creationdate, 1 FROM votes
+  UNION ALL SELECT userid, postid, creationdate, 2 FROM comments
+),
+d AS (
+  SELECT user_id, creationdate::DATE AS day, count(*) AS events, sum(points)::BIGINT AS points
+  FROM e WHERE user_id > 0 AND postid > 0 AND creationdate IS NOT NULL GROUP BY ALL
+),
+-- The number of event days after which thirty idle days follow, counted before each day.
+s AS (
+  SELECT *, 1 + (SELECT count(*) FROM d a WHERE a.user_id = d.user_id AND a.day < d.day AND NOT EXISTS (
+    SELECT 1 FROM d b WHERE b.user_id = a.user_id AND b.day > a.day AND b.day <= a.day + 30)) AS spell
+  FROM d
+),
+g AS (
+  SELECT user_id, spell, min(day) AS first_day, max(day) AS last_day, count(*) AS active_days,
+         sum(events)::BIGINT AS events, sum(points)::BIGINT AS points
+  FROM s GROUP BY ALL
+)
+SELECT g.*, CASE WHEN n.user_id IS NULL THEN (SELECT max(day) FROM d) - g.last_day ELSE n.first_day - g.last_day - 1 END AS idle_days,
+       n.user_id IS NOT NULL AS returned
+FROM g LEFT JOIN g n ON n.user_id = g.user_id AND n.spell = g.spell + 1
+"""

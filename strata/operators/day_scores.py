@@ -96,3 +96,25 @@ def late_changes(before: DataFrame, after: DataFrame, late: DataFrame, rules: Sc
         for days, name in ((before, "tot_before"), (after, "tot_after"))
     )
     return changed.join(was, ["user_id", "day"]).join(now, ["user_id", "day"])
+
+
+def activity_spells(points: DataFrame, idle_days: int = 30) -> DataFrame:
+    """Members' active spells, parted by at least ``idle_days`` days without events.
+
+    Returns user_id, spell (1, 2, ...), first_day, last_day, active_days, events, points, idle_days
+    (until the next spell or, after the last one, up to the last day on which anybody was active)
+    and returned: whether another spell follows. Events are summed by day first, so a member has at
+    most one row per day of the calendar.
+    """
+    days = points.groupBy("user_id", "day").agg(F.sum("events").alias("events"), F.sum("score").alias("points"))
+    in_order = Window.partitionBy("user_id").orderBy("day")
+    starts = F.coalesce(F.datediff("day", F.lag("day").over(in_order)) > idle_days, F.lit(True))
+    spells = days.withColumn("_starts", starts.cast("bigint")).withColumn("spell", F.sum("_starts").over(in_order))
+    found = spells.groupBy("user_id", "spell").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count(F.lit(1)).alias("active_days"),
+        F.sum("events").alias("events"), F.sum("points").alias("points"),
+    )
+    following = F.lead("first_day").over(Window.partitionBy("user_id").orderBy("spell"))
+    end = days.agg(F.max("day")).scalar()
+    idle = F.coalesce(F.datediff(following, "last_day") - 1, F.datediff(end, "last_day"))
+    return found.select("*", idle.cast("bigint").alias("idle_days"), following.isNotNull().alias("returned"))

@@ -12,19 +12,20 @@ pages they touch.
 
 from __future__ import annotations
 
+import fcntl
 import os
-import tempfile
-import uuid
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.parquet import ParquetFile
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.session import written
+from strata.session import new_run_dir, written
 
 ORDER = 5
 _BITS = 6
@@ -191,12 +192,34 @@ def count_grams(docs: DataFrame, lang_col: str = "lang", text_col: str = "text")
 
 
 @lru_cache(maxsize=2)
-def _mapped(name: str, kind: str) -> np.ndarray:
-    return np.memmap(SparkFiles.get(name), kind, "r")
+def _mapped(folder: str, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Runs and logarithms of their chances, mapped from a file that the executor's first task makes of ``folder``."""
+    path = os.path.join(SparkFiles.getRootDirectory(), os.path.basename(folder))
+    with open(f"{path}.lock", "w") as lock:
+        fcntl.flock(lock, fcntl.LOCK_EX)
+        if not os.path.exists(path):
+            table = np.memmap(f"{path}.part", "<i4", "w+", shape=(2, size))
+            store, inside = FileSystem.from_uri(folder)
+            for file in store.get_file_info(FileSelector(inside)):
+                if file.path.endswith(".parquet"):
+                    with store.open_input_file(file.path) as data:
+                        for group in ParquetFile(data).iter_batches(batch_size=1):
+                            start = group.column("start")[0].as_py()
+                            for row, name in zip(table, ("runs", "logs")):
+                                part = np.frombuffer(group.column(name)[0].as_buffer(), "<i4")
+                                row[start : start + len(part)] = part
+            table.flush()
+            os.replace(f"{path}.part", path)
+    runs, logs = np.memmap(path, "<i4", "r", shape=(2, size))
+    return runs, logs.view("<f4")
 
 
 class LanguageModels:
-    """Modified Kneser-Ney models of the languages of ``docs``, in files that every executor fetches."""
+    """Modified Kneser-Ney models of the languages of ``docs``, stored below the shared folder.
+
+    Every executor reads them from there, so that folder must be one that Arrow can open: mounted, or
+    in HDFS or an object store. The session's own process only sees how many runs each group has.
+    """
 
     def __init__(self, docs: DataFrame, lang_col: str = "lang", text_col: str = "text"):
         context = F.shiftright("gram", 3 * _BITS)
@@ -237,25 +260,22 @@ class LanguageModels:
         self._spans: dict[str | None, tuple[int, int]] = {}
         for r, start, end in zip(sizes, ends, ends[1:]):
             self._spans[r[0]] = self._spans.get(r[0], (start, end))[0], end
-        folder, run = tempfile.mkdtemp(prefix="strata-language-"), uuid.uuid4().hex[:12]
-        self._names = f"runs-{run}.bin", f"logs-{run}.bin"
-        files = [np.memmap(os.path.join(folder, n), kind, "w+", shape=max(1, ends[-1])) for n, kind in zip(self._names, ("<i4", "<f4"))]
-        smoothed = written(groups.mapInArrow(smooth, "lang string, context int, runs binary, logs binary"), "language-model")
-        for row in smoothed.toLocalIterator():  # one group of at most 2**18 runs at a time
-            start = starts[row["lang"], row["context"]]
-            for file, data in zip(files, (row["runs"], row["logs"])):
-                part = np.frombuffer(data, file.dtype)
-                file[start : start + len(part)] = part
-        for file, name in zip(files, self._names):
-            file.flush()
-            docs.sparkSession.sparkContext.addFile(os.path.join(folder, name))
+
+        def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for lang, context, runs, counts in unpacked(batches):
+                logs = np.log(_chances(runs, counts, discounts[lang], pairs[lang])).astype("<f4")
+                columns = [pa.array([starts[lang, context]]), *(pa.array([x.tobytes()]) for x in (runs.astype("<i4"), logs))]
+                yield pa.RecordBatch.from_arrays(columns, ["start", "runs", "logs"])
+
+        self._model = new_run_dir(docs.sparkSession, "language-model"), ends[-1]
+        groups.mapInArrow(smooth, "start bigint, runs binary, logs binary").write.parquet(self._model[0])
 
     def surprise(self, lang: str | None, text: str | None) -> float:
         """Negative log-likelihood of a text that the models have counted, per letter or digit; zero if it is empty."""
         found = grams(text)
         if not len(found):
             return 0.0
-        runs, logs = (_mapped(n, kind)[slice(*self._spans[lang])] for n, kind in zip(self._names, ("<i4", "<f4")))
+        runs, logs = (x[slice(*self._spans[lang])] for x in _mapped(*self._model))
         different, n = np.unique(found, return_counts=True)
         last = different & (1 << _BITS) - 1
         letters = int(n[(last < 28) | (last >= 40)].sum())

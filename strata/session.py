@@ -100,8 +100,31 @@ def written(df: DataFrame, name: str, rows: int | None = None) -> DataFrame:
     true size of the table when it chooses a join. ``rows`` is about how many rows a table behind a
     shuffle can have: a small one then goes to few files, not to one per shuffle partition.
     """
+    return _stored(df, new_run_dir(df.sparkSession, name), rows)
+
+
+def _stored(df: DataFrame, path: str, rows: int | None) -> DataFrame:
     if rows is not None:
         df = df.coalesce(max(1, -(-rows // ROWS_PER_FILE)))
-    path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Scratch:
+    """Tables that a job writes as :func:`written` does, and removes once it has read them for the last time."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark, self._folder = spark, new_run_dir(spark, name)
+        self._tables: dict[str, DataFrame] = {}
+
+    def write(self, df: DataFrame, rows: int | None = None) -> DataFrame:
+        path = f"{self._folder}/{uuid.uuid4().hex[:12]}"
+        self._tables[path] = _stored(df, path, rows)
+        return self._tables[path]
+
+    def remove(self, *tables: DataFrame) -> None:
+        """Removes the tables among these that this object has written. Nothing may read them any more."""
+        for path in [p for p, table in self._tables.items() if any(table is t for t in tables)]:
+            del self._tables[path]
+            folder = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

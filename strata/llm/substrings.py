@@ -1,18 +1,16 @@
-"""Removal of long strings that occur more than once in a corpus, by bucket refinement.
+"""Removal of long strings that occur more than once in a corpus, by the smallest hash in a window.
 
 A string of ``depth`` bytes that starts in two places has to be found among as many starts as
-the corpus has bytes. As in bucket-pointer refinement of a suffix array, starts are first put
-into buckets by a short string near them, and buckets are refined by the identifiers of strings
-at later offsets; only buckets that still mix different strings are refined further.
-
-* An identifier of a string is built from the identifiers of its two halves, so each length
-  reuses the last one's.
-* Starts share a bucket through the smallest identifier of a shorter string within a window
-  behind them. Equal strings have the same smallest identifier, and a run of starts with the same
-  one is a single row, which keeps the table far smaller than the text.
+the corpus has bytes. So starts are put into buckets by a shorter string near them, and only buckets
+that mix different strings are looked at again.
+
+* A start's bucket is the smallest hash of a shorter string within a window behind it. Equal strings
+  have the same smallest hash, and a run of starts with the same one is a single row, which keeps the
+  table far smaller than the text.
 * Runs that are equal as a whole occur twice, all their starts included. Runs that share a
   bucket but differ may still share some starts: their text goes on to the next round with a
   smaller window. In the last round each start has its own bucket.
+* Tables of a round are removed once the next one has what it needs.
 """
 
 from __future__ import annotations
@@ -28,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from strata.llm.arrow import in_batches
-from strata.session import written
+from strata.session import Scratch, written
 
 #: Windows of the rounds. The last is 1: a bucket for each string.
 WINDOWS = (256, 16, 1)
@@ -128,29 +126,31 @@ def _cut(pieces: DataFrame, open_runs: DataFrame, depth: int) -> DataFrame:
 
 def repeated_starts(pieces: DataFrame, depth: int, windows: tuple[int, ...] = WINDOWS) -> DataFrame:
     """Runs of places (``doc``, ``size``, ``first``, ``last``) where a string of ``depth`` bytes starts that also starts elsewhere."""
-    found = []
+    found, scratch = [], Scratch(pieces.sparkSession, "substring-rounds")
+    keep = lambda starts: found.append(written(starts.select("doc", "size", "first", "last"), "repeated-starts", count))
     for window in windows:
-        runs = written(_scan(pieces, window, depth), "substring-runs")
+        runs = scratch.write(_scan(pieces, window, depth))
         count = runs.count()
-        buckets = written(
-            runs.groupBy("bucket").agg(
-                F.count(F.lit(1)).alias("n"), F.max("repeats").alias("repeats"), (F.min("whole") != F.max("whole")).alias("mixed")
-            ).filter("n > 1 or repeats").select("bucket", "mixed"),
-            "substring-buckets",
+        shared = runs.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.max("repeats").alias("repeats")).filter("n > 1 or repeats")
+        buckets = scratch.write(shared.select("bucket"), count)
+        live = scratch.write(runs.join(buckets, "bucket"), count)
+        scratch.remove(runs, buckets)
+        classes = scratch.write(
+            live.groupBy("bucket", "whole").agg(
+                F.count(F.lit(1)).alias("n"), F.max("repeats").alias("repeats"), F.min(F.struct("doc", "size", "piece", "first", "last")).alias("one")
+            ),
             count,
         )
-        live = written(runs.join(buckets, "bucket"), "substring-live", count)
-        classes = live.groupBy("bucket", "whole").agg(
-            F.count(F.lit(1)).alias("n"), F.max("repeats").alias("repeats"), F.max("mixed").alias("mixed"),
-            F.min(F.struct("doc", "size", "piece", "first", "last")).alias("one"),
-        )
-        twice = classes.filter("n > 1").select("bucket", "whole")
-        found.append(live.join(twice, ["bucket", "whole"], "left_semi").select("doc", "size", "first", "last"))
+        keep(live.join(classes.filter("n > 1").select("bucket", "whole"), ["bucket", "whole"], "left_semi"))
         if window == 1:
-            found.append(live.filter("repeats").select("doc", "size", "first", "last"))
-            break
-        still = classes.filter("mixed or (n = 1 and repeats)").select("one.*")
-        pieces = written(_cut(pieces, still, depth), "substring-pieces", count)
+            keep(live.filter("repeats"))
+        else:
+            mixed = classes.groupBy("bucket").agg((F.count(F.lit(1)) > 1).alias("mixed"))
+            still = classes.join(mixed, "bucket").filter("mixed or (n = 1 and repeats)").select("one.*")
+            done, pieces = pieces, scratch.write(_cut(pieces, still, depth), count)
+            scratch.remove(done)
+        scratch.remove(live, classes)
+    scratch.remove(pieces)
     return reduce(DataFrame.unionByName, found)
 
 

@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import with_one_row
 from strata.functions.sequences import global_row_number
+from strata.session import written
 from strata.sources.forum import ForeignKey, TableSpec, typed_scan
 
+#: Up to this many repeated keys are sent to every executor: a few dozen megabytes.
+BROADCAST_KEYS = 1_000_000
+
 
 def composite_key_violations(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """The ``key`` columns, null_parts, rows and distinct_rows of every key that is repeated or null in part.
@@ -96,6 +100,19 @@ def row_problems(spec: TableSpec) -> Column:
     return F.filter(F.array(*reasons), lambda r: r.isNotNull())
 
 
+def split_repeated(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` no other row has, and the different rows of every repeated key with their number, ``_copies``.
+
+    Rows with a null key are among the first. Repeated keys are found from the key column alone and,
+    unless there are very many, sent to the rows, so that only rows with a repeated key are shuffled.
+    """
+    repeated = written(df.filter(F.col(key).isNotNull()).groupBy(key).count().filter("count > 1").select(key), "repeated-keys")
+    if repeated.count() <= BROADCAST_KEYS:
+        repeated = F.broadcast(repeated)
+    copies = df.join(repeated, key, "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return df.join(repeated, key, "left_anti"), written(copies, "repeated-rows")
+
+
 def typed_load(spark: SparkSession, raw: DataFrame, spec: TableSpec, out: str) -> DataFrame:
     """Loads one raw table with its declared types, setting bad rows aside.
 
@@ -104,22 +121,19 @@ def typed_load(spark: SparkSession, raw: DataFrame, spec: TableSpec, out: str) -
     ``out/clean/<table>`` and the bad ones, with their reasons, to ``out/quarantine/<table>``.
     Returns table_name, rows_read, rows_loaded, rows_quarantined, rows_repeated.
     """
-    key = spec.key[0]
     typed = typed_scan(raw, spec)
-    multi = typed.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(
-        (F.col("_n") > 1) & F.col(key).isNotNull()
+    alone, copies = split_repeated(typed, spec.key[0])
+    conflicting = copies.groupBy(spec.key[0]).count().filter("count > 1").select(
+        spec.key[0], F.array(F.lit("rows with this id differ")).alias("_conflict")
     )
-    whole = F.struct(*[F.col(c) for c in typed.columns])
-    candidates = typed.join(multi.select(key), key, "left_semi")
-    conflicting = candidates.groupBy(key).agg(F.count_distinct(whole).alias("_d")).filter(F.col("_d") > 1) \
-        .select(F.col(key).alias("_ck"), F.lit("rows with this id differ").alias("_conflict"))
-    checked = typed.join(conflicting, typed[key] == conflicting["_ck"], "left").drop("_ck")
-    reasons = F.concat(row_problems(spec), F.filter(F.array(F.col("_conflict")), lambda r: r.isNotNull()))
-    checked = checked.withColumn("_reasons", reasons).drop("_conflict")
-    good = checked.filter(F.size("_reasons") == 0).drop("_reasons").distinct()
-    bad = checked.filter(F.size("_reasons") > 0).select(
-        F.lit(spec.name).alias("table_name"), *typed.columns, F.concat_ws("; ", "_reasons").alias("reason")
+    several = copies.join(conflicting, spec.key[0], "left")
+    none = F.array().cast("array<string>")
+    checked = alone.withColumns({"_copies": F.lit(1).cast("bigint"), "_reasons": row_problems(spec)}).unionByName(
+        several.withColumn("_reasons", F.concat(row_problems(spec), F.coalesce("_conflict", none))).drop("_conflict")
     )
+    good = checked.filter(F.size("_reasons") == 0).select(*typed.columns)
+    each_copy = checked.filter(F.size("_reasons") > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "_copies")))
+    bad = each_copy.select(F.lit(spec.name).alias("table_name"), *typed.columns, F.concat_ws("; ", "_reasons").alias("reason"))
     clean_path, quarantine_path = f"{out}/clean/{spec.name}", f"{out}/quarantine/{spec.name}"
     good.write.parquet(clean_path)
     bad.write.parquet(quarantine_path)

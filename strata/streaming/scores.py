@@ -1,8 +1,9 @@
 """Member scores kept current while posts, votes and comments arrive as streams.
 
-Each member's days with events are held in Spark's keyed state. New events change only the
-members they belong to, from the earliest day they fall on: those days are appended to the stored
-history as a new revision. So late events need no special care, and neither the order nor the
+Members' days with events are held in Spark's keyed state, those of up to 32 members with
+neighbouring ids together, as every key costs a call of Python. New events change only the members
+they belong to, from the earliest day they fall on: those days are appended to the stored history as
+a new revision. So late events need no special care, and neither the order nor the
 size of the batches matters. State, progress and files are committed together by Spark: a
 stopped run resumes without losing or repeating anything.
 """
@@ -46,18 +47,23 @@ def running_totals(days: np.ndarray, scores: np.ndarray, rules: ScoreRules) -> n
 def _update(rules: ScoreRules):
     def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         held, revision = state.get if state.exists else (b"", 0)
-        parts = [np.frombuffer(held, np.int64).reshape(3, -1)]
-        parts += [f[["day", "events", "score"]].to_numpy(np.int64).T for f in frames]
-        rows = np.concatenate(parts, axis=1)
-        days, at = np.unique(rows[0], return_inverse=True)
-        sums = np.zeros((2, len(days)), np.int64)
-        for total, new in zip(sums, rows[1:]):
-            np.add.at(total, at, new)
-        state.update((np.vstack([days, sums]).tobytes(), revision + 1))
-        changed = np.searchsorted(days, min(p[0].min() for p in parts[1:] if p.size))
+        new = np.concatenate([f[["user_id", "day", "events", "score"]].to_numpy(np.int64).T for f in frames], axis=1)
+        rows = np.concatenate([np.frombuffer(held, np.int64).reshape(4, -1), new], axis=1)
+        rows = rows[:, np.lexsort((rows[1], rows[0]))]
+        starts = np.flatnonzero(np.diff(rows[:2], prepend=-1).any(axis=0))
+        (member, day), (events, score) = rows[:2, starts], np.add.reduceat(rows[2:], starts, axis=1)
+        state.update((np.vstack([member, day, events, score]).tobytes(), revision + 1))
+        new = new[:, np.lexsort((new[1], new[0]))]
+        changed, totals = [], []
+        for user, since in new[:2, np.flatnonzero(np.diff(new[0], prepend=-1))].T:
+            start, end = np.searchsorted(member, (user, user + 1))
+            kept = np.searchsorted(day[start:end], since)
+            changed.append(np.arange(start + kept, end))
+            totals.append(running_totals(day[start:end], score[start:end], rules)[kept:])
+        at = np.concatenate(changed)
         yield pd.DataFrame({
-            "user_id": key[0], "day": days, "events": sums[0], "tot": running_totals(days, sums[1], rules), "revision": revision + 1,
-        })[changed:]
+            "user_id": member[at], "day": day[at], "events": events[at], "tot": np.concatenate(totals), "revision": revision + 1,
+        })
 
     return update
 
@@ -74,7 +80,8 @@ def score_stream(
     streams = {name: file_stream(spark, path, schema, max_files) for name, (path, schema) in sources.items()}
     earned = points(streams["posts"], streams["votes"], streams["comments"], rules)
     changes = (
-        earned.withColumn("day", F.unix_date("day")).mapInArrow(_summed, _SUMS).groupBy("user_id")
+        earned.withColumn("day", F.unix_date("day")).mapInArrow(_summed, _SUMS)
+        .withColumn("members", F.shiftright("user_id", 5)).groupBy("members")
         .applyInPandasWithState(_update(rules), _CHANGES, "days binary, revision bigint", "append", GroupStateTimeout.NoTimeout)
     )
     query = (

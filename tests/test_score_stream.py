@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,3 +110,20 @@ def test_running_totals(gaps):
         tot = max(0, tot - lost) + n
         want.append(tot)
     assert scores.running_totals(days, earned, ScoreRules()).tolist() == want
+
+
+class _State:
+    """Stands in for Spark's state of one key."""
+
+    exists, get = False, None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_members_that_share_a_state_are_scored_apart():
+    state, update = _State(), scores._update(ScoreRules())
+    frame = lambda *rows: pd.DataFrame(rows, columns=["user_id", "day", "events", "score"])
+    changed = lambda *frames: [tuple(map(int, r)) for f in update((0,), iter(frames), state) for r in f.itertuples(index=False)]
+    assert changed(frame((2, 9, 1, 5), (1, 7, 1, 3)), frame((2, 5, 1, 1), (2, 9, 2, 2))) == [(1, 7, 1, 3, 1), (2, 5, 1, 1, 1), (2, 9, 3, 8, 1)]
+    assert changed(frame((2, 6, 1, 10))) == [(2, 6, 1, 11, 2), (2, 9, 3, 18, 2)]

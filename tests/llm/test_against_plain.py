@@ -8,6 +8,7 @@ import random
 import time
 
 import plain
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -278,6 +279,13 @@ def test_tokens(spark, docs):
         assert got[doc]["decoded"] == reference.decode(ids, skip_special_tokens=False) == (text or "")
 
 
+def test_workers_convert_a_batch_in_parts():
+    texts = pa.array(["a" * 700_000, None, "b" * 700_000, "", "c" * 2_500_000, "d"])
+    parts = list(bpe._parts(pa.record_batch({"text": texts}), 0))
+    assert pa.Table.from_batches(parts)["text"].to_pylist() == texts.to_pylist()
+    assert [len(p) for p in parts] == [3, 2, 1]
+
+
 def test_archives(spark, tmp_path):
     # Made-up pages: equal ones, an oversized one, some that quote a record's first line, also at their end or a chunk's.
     pages = [

@@ -24,9 +24,9 @@ def _without(docs: DataFrame, rows: DataFrame, name: str) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the quality rules reject."""
-    rows = _with_row(docs)
-    rejected = quality.assess(rows, id_col="__row").filter("not kept")
-    return _without(rows, rejected, "rejected").select(*docs.columns)
+    facts = docs.withColumn("__facts", F.struct(*(c for c in docs.columns if c != "text")))
+    good = quality.assess(facts, id_col="__facts", with_text=True).filter("kept")
+    return good.select("id.*", "text").select(*docs.columns)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

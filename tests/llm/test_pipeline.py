@@ -28,6 +28,20 @@ def test_stages(spark):
     assert any(texts[r["doc_id"]] != r["text"] for r in clean)
 
 
+def test_good_documents_are_not_shuffled(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    rows = [(1, text, "en", "a", 9), (1, text, "en", "b", 9), (None, text, None, None, None), (2, "too short", "en", "a", 9), (3, None, "en", "a", 0)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the rejected ones were many
+    try:
+        good = corpus_pipeline.keep_good(spark, docs, "")
+        assert "SortMergeJoin" not in good._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, good.collect()), key=repr) == sorted(rows[:3], key=repr)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_empty(spark):
     schema = "doc_id bigint, text string, lang string, source string, n_chars bigint"
     docs = spark.createDataFrame([], schema)
